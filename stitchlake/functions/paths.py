@@ -24,6 +24,10 @@ def _child_type(dtype: DataType, part: str) -> DataType | None:
     return None
 
 
+def _field_getter(name: str):
+    return lambda x: x[name]
+
+
 def resolve(schema: StructType, path: str) -> tuple[Column, DataType | None]:
     """Column and type at a dot path; a numeric part indexes a list from 0.
 
@@ -44,7 +48,7 @@ def resolve(schema: StructType, path: str) -> tuple[Column, DataType | None]:
             elem = _child_type(dtype.elementType, part)
             if elem is None:
                 return F.lit(None), None
-            column = F.transform(column, lambda x, p=part: x[p])
+            column = F.transform(column, _field_getter(part))
             dtype = ArrayType(elem)
             continue
         child = _child_type(dtype, part)
