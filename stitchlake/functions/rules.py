@@ -80,6 +80,15 @@ def _value_checks(rule: FieldRule, v: Column) -> list[tuple[str, Column]]:
     return checks
 
 
+def _element_check(rule: FieldRule, name: str, field: str, is_struct: bool):
+    """Predicate on one list element: true when the element breaks check ``name``."""
+    def broken(x):
+        value = x[field] if field and is_struct else x
+        return dict(_value_checks(rule, value))[name]
+
+    return broken
+
+
 def rule_checks(df: DataFrame, rules: list[FieldRule]) -> list[tuple[str, Column]]:
     """(``path:rule`` name, column true when broken) for every attribute of every rule."""
     out = []
@@ -93,10 +102,7 @@ def rule_checks(df: DataFrame, rules: list[FieldRule]) -> list[tuple[str, Column
                 continue
             elem_type = dtype.elementType
             for name, _ in _value_checks(rule, F.lit(None)):
-                def broken(x, n=name, field=rest, et=elem_type, r=rule):
-                    value = x[field] if field and isinstance(et, StructType) else x
-                    return dict(_value_checks(r, value))[n]
-
+                broken = _element_check(rule, name, rest, isinstance(elem_type, StructType))
                 out.append((f"{rule.path}:{name}", F.coalesce(F.exists(arr, broken), F.lit(False))))
             continue
         value, dtype = resolve(df.schema, rule.path)

@@ -360,3 +360,44 @@ def union_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = entity_fields(decode_messages(t.stream_messages)).filter("valid")
     stream = msgs.select(F.lit("stream").alias("source"), "event_id", "ts", "event_type", "inlet_id")
     return batch.unionByName(stream, allowMissingColumns=True).select("source", "event_id", "ts", "event_type", "device_id", "inlet_id")
+
+
+AUDIT_REPORT_SQL = """
+SELECT event_type AS action, json_keys(props)[1] AS asset_type, count(*) AS entries FROM events
+WHERE event_type IN ('signup', 'purchase', 'error') GROUP BY ALL
+"""
+
+
+def audit_report(spark: SparkSession, base_dir: str, actions: list[str] | None = None,
+                 asset_types: list[str] | None = None, log_table: str = "events") -> DataFrame:
+    """Change-log entries filtered by action and asset type, counted per pair.
+
+    The log is read as action = event_type and asset type = the first key of the
+    JSON ``props`` document.
+    """
+    actions = actions if actions is not None else ["signup", "purchase", "error"]
+    log = Tables(spark, base_dir).__getattr__(log_table)
+    entries = log.select(F.col("event_type").alias("action"), F.get(F.json_object_keys("props"), 0).alias("asset_type"))
+    if actions:
+        entries = entries.filter(F.col("action").isin(actions))
+    if asset_types:
+        entries = entries.filter(F.col("asset_type").isin(asset_types))
+    return entries.groupBy("action", "asset_type").agg(F.count(F.lit(1)).alias("entries"))
+
+
+QUERY_REPORT_SQL = """
+SELECT event_id AS query_id, user_id AS client, ts, event_type, props FROM events
+WHERE user_id IN (1, 2, 3, 5, 8, 13, 21, 34, 55, 89) AND ts > TIMESTAMP '2024-01-15 00:00:00'
+ORDER BY ts DESC, event_id LIMIT 10
+"""
+
+
+def query_report(spark: SparkSession, base_dir: str, clients: list[int] | None = None, since: str = "2024-01-15 00:00:00",
+                 top: int = 10, log_table: str = "events") -> DataFrame:
+    """The newest ``top`` entries of chosen clients after ``since`` from a query log (a top-n report)."""
+    clients = clients or [1, 2, 3, 5, 8, 13, 21, 34, 55, 89]
+    log = Tables(spark, base_dir).__getattr__(log_table)
+    recent = log.filter(F.col("user_id").isin(clients) & (F.col("ts") > F.lit(since).cast("timestamp_ntz")))
+    return recent.orderBy(F.col("ts").desc(), "event_id").limit(top).select(
+        F.col("event_id").alias("query_id"), F.col("user_id").alias("client"), "ts", "event_type", "props"
+    )
