@@ -278,7 +278,7 @@ AUDIENCE_USAGE_SQL = """
 WITH f AS (SELECT flow_id, schedule_hours, unnest(audiences) AS audience_id FROM dataflows
            WHERE target_kind = 'destination' AND state = 'enabled'),
 g AS (SELECT audience_id, list_sort(list_distinct(list(flow_id))) AS flows, max(flow_id) AS last_flow,
-             arg_max(schedule_hours, flow_id) AS schedule_hours FROM f GROUP BY audience_id)
+             arg_max({'v': schedule_hours}, flow_id).v AS schedule_hours FROM f GROUP BY audience_id)
 SELECT d.audience_id, coalesce(len(g.flows), 0) > 0 AS activated, coalesce(g.flows, []) AS flows, g.last_flow, g.schedule_hours
 FROM audience_definitions d LEFT JOIN g USING (audience_id)
 """

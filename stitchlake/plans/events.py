@@ -74,7 +74,7 @@ c AS (SELECT list_filter(identities, lambda x: x.namespace = 'CRMID')[1].id AS c
 SELECT crm_id, count(*) AS events, count(*) FILTER (WHERE event_type = 'commerce.purchases') AS purchases,
        sum(commerce.revenue) FILTER (WHERE event_type = 'commerce.purchases') AS revenue_sum,
        max(commerce.revenue) FILTER (WHERE event_type = 'commerce.purchases') AS revenue_max,
-       min(ts) AS first_ts, max(ts) AS last_ts, arg_max(event_type, (ts, event_id)) AS last_event_type
+       min(ts) AS first_ts, max(ts) AS last_ts, arg_max({'v': event_type}, (ts, event_id)).v AS last_event_type
 FROM c WHERE crm_id IS NOT NULL GROUP BY crm_id
 """
 

@@ -98,7 +98,7 @@ def delete_batch(spark: SparkSession, base_dir: str, batch_ids: list[int] | None
 
 
 LAST_BATCHES_SQL = """
-SELECT dataset_id, arg_max(batch_id, (created_at, batch_id)) AS batch_id, arg_max(status, (created_at, batch_id)) AS status,
+SELECT dataset_id, arg_max(batch_id, (created_at, batch_id)) AS batch_id, arg_max({'v': status}, (created_at, batch_id)).v AS status,
        max(created_at) AS created_at
 FROM ingest_batches GROUP BY dataset_id
 """

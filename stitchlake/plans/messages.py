@@ -127,3 +127,9 @@ def apply_mapping_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parsed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return entity_fields(decode_messages(Tables(spark, base_dir).stream_messages))
+
+
+STREAM_INGEST_MESSAGES_SQL = "WITH " + MESSAGES_CTE + """
+SELECT message_id, inlet_id, received_at, event_id, ts, event_type, device_id, crm_id, TRY_CAST(price_text AS DOUBLE) AS revenue
+FROM msg WHERE usable
+"""
