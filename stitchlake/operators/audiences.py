@@ -225,3 +225,17 @@ def as_timestamp(value) -> dt.datetime:
     if isinstance(value, dt.datetime):
         return value
     return dt.datetime.fromisoformat(str(value).replace("Z", "+00:00"))
+
+
+def external_audience(lines: DataFrame, start, end) -> DataFrame:
+    """Membership from an externally built audience file.
+
+    ``lines`` has (identity, ts, delete). Lines with ts in [start, end) count;
+    per identity the newest counted line decides (at equal ts a delete line wins);
+    identities whose deciding line is not a delete are members, with last_seen = its ts.
+    """
+    counted = lines.filter((F.col("ts") >= F.lit(start).cast("timestamp")) & (F.col("ts") < F.lit(end).cast("timestamp")))
+    last = counted.groupBy("identity").agg(
+        F.max_by(F.struct("ts", "delete"), F.struct("ts", F.coalesce("delete", F.lit(False)))).alias("_l")
+    )
+    return last.filter(~F.coalesce(F.col("_l.delete"), F.lit(False))).select("identity", F.col("_l.ts").alias("last_seen"))
