@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stitchlake.functions import paths
 from stitchlake.functions.identity import first_id, normalize_email
@@ -406,15 +405,6 @@ def flatten_profiles(spark: SparkSession, base_dir: str, max_items: int = 3) ->
     return paths.flatten_row(Tables(spark, base_dir).profile_fragments, max_items=max_items, sep="_")
 
 
-def unflatten_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flatten fragments to dotted columns (``identities.[i].id``), then rebuild the nested records."""
-    f = Tables(spark, base_dir).profile_fragments.select("fragment_id", "person", "contact", "identities")
-    width = f.select(F.max(F.size("identities"))).first()[0] or 0  # longest list: one number
-    flat = paths.flatten_row(f, max_items=int(width), sep=".", index_fmt="[{i}]")
-    target = StructType([f.schema[c] for c in ("fragment_id", "person", "contact", "identities")])
-    return paths.unflatten(flat, target)
-
-
 def profile_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON document of each fragment (dates as YYYY-MM-DD, timestamps ISO-8601)."""
     f = Tables(spark, base_dir).profile_fragments
