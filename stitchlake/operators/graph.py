@@ -60,9 +60,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
         # pointer jumping: adopt the label of the label
         hop = lowered.select(F.col("node").alias("l_node"), F.col("label").alias("l_label"))
         jumped = lowered.join(hop, lowered["label"] == hop["l_node"], "left").select(
-            "node",
-            F.least("label", F.coalesce("l_label", "label")).alias("label"),
-            "prev",
+            "node", F.least("label", F.coalesce("l_label", "label")).alias("label"), "prev"
         )
         nxt = jumped.select("node", "label", (F.col("label") != F.col("prev")).alias("changed"))
         rnd += 1

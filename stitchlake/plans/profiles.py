@@ -163,7 +163,7 @@ GROUP BY crm_id
 """
 
 
-def upsert_profiles(spark: SparkSession, base_dir: str, state_dir: str | None = None, batches_per_step: int = 16) -> DataFrame:
+def upsert_profiles(spark: SparkSession, base_dir: str, state_dir: str | None = None, batches_per_step: int = 64) -> DataFrame:
     """Apply fragments of upsert-enabled datasets batch by batch to a stored profile table.
 
     Batches run in (created_at, batch_id) order, ``batches_per_step`` at a time;

@@ -91,9 +91,9 @@ def ingest_batches(spark: SparkSession, events: DataFrame, schema_fields: DataFr
     report = spark.read.parquet(report_path)
     passed = report.filter(F.col("status") == "success").select("batch_id")
     good = validated.filter(~is_bad).drop("broken").join(passed, "batch_id", "left_semi")
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+    (good.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
      .parquet(f"{table_dir}/events"))
-    (validated.filter(is_bad).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+    (validated.filter(is_bad).hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
      .parquet(f"{table_dir}/quarantine"))
     return report.select("batch_id", "rows_in", "rows_bad", "bad_pct", "status")
 

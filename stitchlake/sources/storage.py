@@ -54,6 +54,9 @@ def write_keyed(df: DataFrame, path: str, key: str | list[str] | None = None, pa
     out = df
     if keys:
         out = out.repartition(*keys).sortWithinPartitions(*keys)
+    elif partition_by:
+        # one task per partition value where it fits; adaptive execution splits hot values
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
