@@ -8,6 +8,8 @@ long, and a stopped job restarts from the last saved round.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,33 +22,49 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def _last_round(spark: SparkSession, state_dir: str) -> int:
-    done = [
-        int(name.split("=", 1)[1])
-        for name in list_dir(spark, state_dir)
-        if name.startswith("round=") and path_exists(spark, f"{state_dir}/{name}/_SUCCESS")
-    ]
-    return max(done) if done else -1
+def _completed_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """Round number -> folder of each completed round (a folder counts once its _SUCCESS marker exists)."""
+    done = {}
+    for name in list_dir(spark, state_dir):
+        if name.startswith("round=") and path_exists(spark, f"{state_dir}/{name}/_SUCCESS"):
+            done[int(name.split("=", 1)[1].split(".", 1)[0])] = f"{state_dir}/{name}"
+    return done
+
 
+def _fresh(spark: SparkSession, path: str) -> str:
+    """``path``, or a new sibling attempt folder when an interrupted run left a partial one there."""
+    return path if not path_exists(spark, path) else f"{path}.attempt-{uuid.uuid4().hex[:8]}"
 
-def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str, max_rounds: int = 200) -> DataFrame:
+
+def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str, max_rounds: int = 200,
+                         src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, cluster_id) for every node of ``edges(src, dst)``; cluster_id = smallest node in its component.
 
     State under ``state_dir``: ``edges`` (the undirected edge table) and
     ``round=N`` (labels after round N). A rerun on the same folder resumes.
     """
-    edge_path = f"{state_dir}/edges"
-    if not path_exists(spark, f"{edge_path}/_SUCCESS"):
-        undirected_edges(edges).repartition("src").write.mode("overwrite").parquet(edge_path)
+    edge_done = [f"{state_dir}/{n}" for n in list_dir(spark, state_dir)
+                 if n.startswith("edges") and path_exists(spark, f"{state_dir}/{n}/_SUCCESS")]
+    if edge_done:
+        edge_path = edge_done[0]
+    else:
+        edge_path = _fresh(spark, f"{state_dir}/edges")
+        undirected_edges(edges, src, dst).repartition("src").write.parquet(edge_path)
     e = spark.read.parquet(edge_path)
 
-    start = _last_round(spark, state_dir)
+    rounds = _completed_rounds(spark, state_dir)
+    start = max(rounds) if rounds else -1
     if start < 0:
-        init = e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
-        init = init.select("node", F.least("node", "m").alias("label"), F.lit(True).alias("changed"))
-        init.write.parquet(f"{state_dir}/round=0")
+        # every endpoint is a node, also one seen only in a self link
+        nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
+        nearest = e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
+        init = nodes.join(nearest, "node", "left").select(
+            "node", F.least("node", F.coalesce("m", "node")).alias("label"), F.lit(True).alias("changed")
+        )
+        rounds[0] = _fresh(spark, f"{state_dir}/round=0")
+        init.write.parquet(rounds[0])
         start = 0
-    labels = spark.read.parquet(f"{state_dir}/round={start}")
+    labels = spark.read.parquet(rounds[start])
     rnd = start
     while rnd < max_rounds:
         if labels.filter("changed").limit(1).count() == 0:
@@ -64,8 +82,9 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
         )
         nxt = jumped.select("node", "label", (F.col("label") != F.col("prev")).alias("changed"))
         rnd += 1
-        nxt.write.parquet(f"{state_dir}/round={rnd}")
-        labels = spark.read.parquet(f"{state_dir}/round={rnd}")
+        out = _fresh(spark, f"{state_dir}/round={rnd}")
+        nxt.write.parquet(out)
+        labels = spark.read.parquet(out)
     return labels.select("node", F.col("label").alias("cluster_id"))
 
 

@@ -314,6 +314,8 @@ def export_incremental(spark: SparkSession, df: DataFrame, target: str, file_typ
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     folder = f"{target}/{stamp}-{uuid.uuid4().hex[:8]}"
     fmt = {"delimited": "csv"}.get(file_type, file_type)
+    # default codecs: zstd for parquet, gzip for text formats
+    compression = compression or {"parquet": "zstd"}.get(fmt, "gzip")
     out = rows
     if fmt == "csv":
         # delimited text has no nested types: lists and structs travel as JSON text
@@ -340,7 +342,7 @@ def export_incremental(spark: SparkSession, df: DataFrame, target: str, file_typ
                          "bytes_written", "seconds")
 
 
-def export_events_incremental(spark: SparkSession, base_dir: str, file_type: str = "parquet", compression: str | None = "zstd",
+def export_events_incremental(spark: SparkSession, base_dir: str, file_type: str = "parquet", compression: str | None = None,
                               watermark=None, target: str | None = None) -> DataFrame:
     """First run exports every event; later runs on the same target only rows that arrived after the last watermark."""
     ev = Tables(spark, base_dir).experience_events
