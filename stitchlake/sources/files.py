@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Options of the delimited files the platform exchanges: header line, comma, double quotes doubled inside values.
-DELIMITED_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+DELIMITED_OPTIONS = {"header": "true", "sep": ",", "quote": "\"", "escape": "\"", "multiLine": "true", "encoding": "UTF-8",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_landing(spark: SparkSession, path: str, file_type: str = "delimited", recursive: bool = True,
