@@ -48,11 +48,12 @@ def merge_precedence(fragments: DataFrame, ranks: DataFrame, attributes=PROFILE_
     """Dataset-precedence merge: smallest rank first, then newest ts, dataset_id, fragment_id.
 
     ``ranks`` is (dataset_id, precedence); datasets without one rank after all
-    ranked datasets. It holds one row per dataset, a small side.
+    ranked datasets. It holds one row per dataset; adaptive execution broadcasts
+    it when its measured size is small.
     """
     unranked = 2**31
     ranked = fragments.filter(F.col(key).isNotNull()).join(
-        F.broadcast(ranks.select("dataset_id", F.col("precedence").alias("_rank"))), "dataset_id", "left"
+        ranks.select("dataset_id", F.col("precedence").alias("_rank")), "dataset_id", "left"
     )
     order = F.struct(
         (-F.coalesce(F.col("_rank").cast("bigint"), F.lit(unranked))).alias("r"),

@@ -88,7 +88,7 @@ def apply_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     cdc = t.dataset_registry.filter((F.col("primary_key") == "crm_id") & (F.col("version_column") == "ts"))
     f = t.profile_fragments.filter(F.col("crm_id").isNotNull()).join(
-        F.broadcast(cdc.select("dataset_id")), "dataset_id", "left_semi"
+        cdc.select("dataset_id"), "dataset_id", "left_semi"
     )
     latest = prof.latest_per_key(f.select("fragment_id", "dataset_id", "crm_id", "ts"), ["dataset_id", "crm_id"], ["ts", "fragment_id"])
     return latest.select("fragment_id", "dataset_id", "crm_id", "ts")
@@ -120,7 +120,7 @@ def require_version_keys(spark: SparkSession, base_dir: str) -> DataFrame:
         if pk not in frags.columns or vc not in frags.columns:
             continue
         ids = reg.filter((F.col("primary_key") == pk) & (F.col("version_column") == vc)).select("dataset_id")
-        f = frags.join(F.broadcast(ids), "dataset_id", "left_semi").select("dataset_id", F.col(pk).alias("k"), F.col(vc).alias("v"))
+        f = frags.join(ids, "dataset_id", "left_semi").select("dataset_id", F.col(pk).alias("k"), F.col(vc).alias("v"))
         pairs = f.groupBy("dataset_id", "k", "v").agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             pairs.groupBy("dataset_id").agg(
@@ -173,7 +173,7 @@ def upsert_profiles(spark: SparkSession, base_dir: str, state_dir: str | None =
     t = Tables(spark, base_dir)
     state_dir = state_dir or new_run_dir(spark, "upsert_profiles")
     enabled = t.dataset_registry.filter("upsert_enabled").select("dataset_id")
-    frags = t.profile_fragments.join(F.broadcast(enabled), "dataset_id", "left_semi").filter(F.col("crm_id").isNotNull())
+    frags = t.profile_fragments.join(enabled, "dataset_id", "left_semi").filter(F.col("crm_id").isNotNull())
     order = (
         frags.select("batch_id").distinct()
         .join(t.ingest_batches.select("batch_id", "created_at"), "batch_id", "left")
