@@ -93,31 +93,69 @@ def stream_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes",
     return spark.read.parquet(sink).drop("epoch")
 
 
-def stream_dedupe_events(spark: SparkSession, base_dir: str, delay: str = "30 days", run_dir: str | None = None) -> DataFrame:
-    """One row per event_id: repeated deliveries within ``delay`` of arrival time are dropped (file sink, exactly once)."""
+def stream_dedupe_events(spark: SparkSession, base_dir: str, delay: str = "366 days", run_dir: str | None = None) -> DataFrame:
+    """One row per event_id: of repeated deliveries the first to arrive (smallest received_at) is kept.
+
+    Each micro-batch is reduced to the earliest arrival of every event id it holds
+    (a partial ``min_by`` aggregate, so a hot id is combined map-side), and ids
+    already written by earlier micro-batches within ``delay`` of the batch's
+    arrivals are dropped with an anti join. The filter on ``received_at`` reaches
+    the parquet scan of the written table, so only files of that time range are
+    read. Micro-batch N is written to ``epoch=N``; a replayed batch overwrites
+    itself and compares only against earlier epochs.
+    """
     run = run_dir or new_run_dir(spark, "stream_dedupe_events")
-    ev = stream_table(spark, base_dir, "experience_events").select("event_id", "ts", "received_at", "device_id", "event_type")
-    unique = ev.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
-    run_available_now(unique, f"{run}/checkpoint", "append", sink=f"{run}/events")
-    return spark.read.parquet(f"{run}/events")
+    cols = ["ts", "received_at", "device_id", "event_type"]
+    ev = stream_table(spark, base_dir, "experience_events").select("event_id", *cols)
+    sink = f"{run}/events"
+
+    def append_first_arrivals(batch: DataFrame, epoch: int) -> None:
+        arrival = F.struct(F.col("received_at").isNull(), F.col("received_at"))
+        first = batch.groupBy("event_id").agg(F.min_by(F.struct(*cols), arrival).alias("_r")).select("event_id", "_r.*")
+        if path_exists(spark, sink):
+            earliest = batch.agg(F.min("received_at")).first()[0]
+            if earliest is not None:
+                written = spark.read.parquet(sink).filter(F.col("epoch") < epoch)
+                seen = written.filter(F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {delay}"))
+                first = first.join(seen.select("event_id"), first["event_id"].eqNullSafe(seen["event_id"]), "left_anti")
+        first.write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+
+    run_available_now(ev, f"{run}/checkpoint", "append", append_first_arrivals)
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], "event_id string, ts timestamp, received_at timestamp, device_id string, "
+                                         "event_type string")
+    return spark.read.parquet(sink).drop("epoch")
 
 
 def stream_profile_state(spark: SparkSession, base_dir: str, delay: str = "30 days", run_dir: str | None = None) -> DataFrame:
-    """Running per-customer attributes: repeats dropped, then an update-mode aggregate upserted by crm_id."""
+    """Running per-customer attributes, upserted by crm_id from an update-mode aggregate.
+
+    Every event row yields up to three facts, each deduplicated on its own key
+    before the aggregate: ``event`` once per (crm_id, event_id) counts events,
+    ``purchase`` once per (crm_id, event_id) of a purchase row counts purchases and
+    revenue, and ``latest`` once per distinct (crm_id, event_id, ts, event_type)
+    feeds the newest event (a maximum is unchanged by repeats, and a repeated
+    event id with another time still counts toward it).
+    """
     run = run_dir or new_run_dir(spark, "stream_profile_state")
     ev = stream_table(spark, base_dir, "experience_events")
     rows = ev.select(
         first_id("identities", "CRMID").alias("crm_id"), "event_id", "event_type", "ts", "received_at",
         F.col("commerce.revenue").alias("revenue"),
     ).filter(F.col("crm_id").isNotNull())
-    unique = rows.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["crm_id", "event_id"])
     purchase = F.col("event_type") == "commerce.purchases"
+    latest_key = F.concat_ws("|", F.lit("latest"), F.col("ts").cast("string"), F.col("event_type"))
+    facts = rows.withColumn(
+        "fact", F.explode(F.array(F.lit("event"), F.when(purchase, F.lit("purchase")), latest_key))
+    ).filter(F.col("fact").isNotNull())
+    unique = facts.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["crm_id", "event_id", "fact"])
+    is_latest = F.col("fact").startswith("latest")
     state = unique.groupBy("crm_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(purchase).alias("purchases"),
-        F.sum(F.when(purchase, F.col("revenue"))).alias("revenue"),
-        F.max("ts").alias("last_event_ts"),
-        F.max(F.struct("ts", "event_id", "event_type")).alias("_last"),
+        F.count_if(F.col("fact") == "event").alias("events"),
+        F.count_if(F.col("fact") == "purchase").alias("purchases"),
+        F.sum(F.when(F.col("fact") == "purchase", F.col("revenue"))).alias("revenue"),
+        F.max(F.when(is_latest, F.col("ts"))).alias("last_event_ts"),
+        F.max(F.when(is_latest, F.struct("ts", "event_id", "event_type"))).alias("_last"),
     ).select("crm_id", "events", "purchases", "revenue", "last_event_ts", F.col("_last.event_type").alias("last_event_type"))
     run_available_now(state, f"{run}/checkpoint", "update", epoch_writer(f"{run}/state"))
     return latest_by_epoch(spark, f"{run}/state", ["crm_id"],
@@ -281,11 +319,14 @@ SELECT event_id, r.ts, r.received_at, r.device_id, r.event_type FROM (
 
 STREAM_PROFILE_STATE_SQL = """
 WITH r AS (SELECT DISTINCT list_filter(identities, lambda x: x.namespace = 'CRMID')[1].id AS crm_id, event_id, event_type, ts,
-                  commerce.revenue AS revenue FROM experience_events)
-SELECT crm_id, count(*) AS events, count(*) FILTER (WHERE event_type = 'commerce.purchases') AS purchases,
-       sum(revenue) FILTER (WHERE event_type = 'commerce.purchases') AS revenue, max(ts) AS last_event_ts,
+                  commerce.revenue AS revenue FROM experience_events),
+p AS (SELECT crm_id, sum(revenue) AS revenue FROM (
+        SELECT DISTINCT crm_id, event_id, revenue FROM r WHERE event_type = 'commerce.purchases') GROUP BY crm_id)
+SELECT crm_id, count(DISTINCT event_id) AS events,
+       count(DISTINCT event_id) FILTER (WHERE event_type = 'commerce.purchases') AS purchases,
+       any_value(p.revenue) AS revenue, max(ts) AS last_event_ts,
        arg_max({'v': event_type}, (ts, event_id)).v AS last_event_type
-FROM r WHERE crm_id IS NOT NULL GROUP BY crm_id
+FROM r LEFT JOIN p USING (crm_id) WHERE crm_id IS NOT NULL GROUP BY crm_id
 """
 
 STREAM_AUDIENCE_EVALUATION_SQL = """

@@ -1,5 +1,6 @@
 """Streaming jobs on an event folder that grows between runs (files split from the stored events)."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from stitchlake.streaming import jobs as streaming
@@ -14,6 +15,19 @@ def split_events(spark, sf001, base, months):
     return ev.filter(F.month("ts").isin(months))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dedupe_keeps_one_earliest_arrival_per_event(spark, data_root, folder, scratch):
+    base = f"{data_root}/{folder}"
+    got = rows_of(streaming.stream_dedupe_events(spark, base, run_dir=f"{scratch}/run"))
+    # rows tied on the earliest arrival are all acceptable, so the check is membership, not equality
+    earliest = set(sql_rows(duck(base), """
+        SELECT event_id, ts, received_at, device_id, event_type FROM experience_events
+        QUALIFY received_at = min(received_at) OVER (PARTITION BY event_id)"""))
+    ids = sql_rows(duck(base), "SELECT DISTINCT event_id FROM experience_events")
+    assert sorted(r[0] for r in got) == [r[0] for r in ids]
+    assert all(r in earliest for r in got)
+
+
 def test_dedupe_restart_adds_only_new_events(spark, sf001, scratch):
     base, run = f"{scratch}/tables", f"{scratch}/run"
     split_events(spark, sf001, base, [1, 2])
