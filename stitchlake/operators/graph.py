@@ -1,7 +1,8 @@
 """Graph operators: connected components of identity links, and reachability.
 
-Connected components use min-label propagation with pointer jumping. Every round
-is a join of the edge table with the current labels plus an aggregate, and the
+Connected components use minimum-label hooking with shortcuts (in the manner of
+the Shiloach-Vishkin family of algorithms). Every round is one join of the edge
+table with the current labels plus node-sized joins and aggregates, and the
 labels of each round are written to shared storage: the lineage stays one round
 long, and a stopped job restarts from the last saved round.
 """
@@ -9,6 +10,7 @@ long, and a stopped job restarts from the last saved round.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,29 +38,46 @@ def _fresh(spark: SparkSession, path: str) -> str:
     return path if not path_exists(spark, path) else f"{path}.attempt-{uuid.uuid4().hex[:8]}"
 
 
+def _saved(spark: SparkSession, state_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Table ``name`` of the state folder: read when a finished copy exists, else built and written once."""
+    done = [f"{state_dir}/{n}" for n in list_dir(spark, state_dir)
+            if (n == name or n.startswith(f"{name}.attempt-")) and path_exists(spark, f"{state_dir}/{n}/_SUCCESS")]
+    if not done:
+        done = [_fresh(spark, f"{state_dir}/{name}")]
+        build().write.parquet(done[0])
+    return spark.read.parquet(done[0])
+
+
 def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str, max_rounds: int = 200,
                          src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, cluster_id) for every node of ``edges(src, dst)``; cluster_id = smallest node in its component.
 
-    State under ``state_dir``: ``edges`` (the undirected edge table) and
-    ``round=N`` (labels after round N). A rerun on the same folder resumes.
+    Nodes are first numbered in their sort order: a range-partitioned sort
+    followed by ``monotonically_increasing_id`` gives every node a 64-bit id whose
+    order is the order of the node values, so the rounds join and aggregate longs
+    instead of strings, and the smallest id of a component names its smallest node.
+
+    State under ``state_dir``: ``nodes`` (node -> id), ``edges`` (undirected edges
+    of ids) and ``round=N`` (labels after round N). A rerun on the same folder resumes.
     """
-    edge_done = [f"{state_dir}/{n}" for n in list_dir(spark, state_dir)
-                 if n.startswith("edges") and path_exists(spark, f"{state_dir}/{n}/_SUCCESS")]
-    if edge_done:
-        edge_path = edge_done[0]
-    else:
-        edge_path = _fresh(spark, f"{state_dir}/edges")
-        undirected_edges(edges, src, dst).repartition("src").write.parquet(edge_path)
-    e = spark.read.parquet(edge_path)
+    ends = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node")))
+    ids = _saved(spark, state_dir, "nodes", lambda: ends.filter(F.col("node").isNotNull()).distinct()
+                 .orderBy("node").withColumn("nid", F.monotonically_increasing_id()))
+
+    def id_edges() -> DataFrame:
+        und = undirected_edges(edges, src, dst)
+        a = ids.select(F.col("node").alias("src"), F.col("nid").alias("s"))
+        b = ids.select(F.col("node").alias("dst"), F.col("nid").alias("d"))
+        return und.join(a, "src").join(b, "dst").select(F.col("s").alias("src"), F.col("d").alias("dst"))
+
+    e = _saved(spark, state_dir, "edges", id_edges)
 
     rounds = _completed_rounds(spark, state_dir)
     start = max(rounds) if rounds else -1
     if start < 0:
         # every endpoint is a node, also one seen only in a self link
-        nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
         nearest = e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
-        init = nodes.join(nearest, "node", "left").select(
+        init = ids.select(F.col("nid").alias("node")).join(nearest, "node", "left").select(
             "node", F.least("node", F.coalesce("m", "node")).alias("label"), F.lit(True).alias("changed")
         )
         rounds[0] = _fresh(spark, f"{state_dir}/round=0")
@@ -69,23 +88,39 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
     while rnd < max_rounds:
         if labels.filter("changed").limit(1).count() == 0:
             break
-        cur = labels.select("node", "label")
-        # each node takes the smallest label among its neighbours
-        cand = e.join(cur, e["src"] == cur["node"]).groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("cand"))
-        lowered = cur.join(cand, "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("prev")
-        )
-        # pointer jumping: adopt the label of the label
-        hop = lowered.select(F.col("node").alias("l_node"), F.col("label").alias("l_label"))
-        jumped = lowered.join(hop, lowered["label"] == hop["l_node"], "left").select(
-            "node", F.least("label", F.coalesce("l_label", "label")).alias("label"), "prev"
-        )
-        nxt = jumped.select("node", "label", (F.col("label") != F.col("prev")).alias("changed"))
         rnd += 1
         out = _fresh(spark, f"{state_dir}/round={rnd}")
-        nxt.write.parquet(out)
+        hooking_round(e, labels.select("node", "label")).write.parquet(out)
         labels = spark.read.parquet(out)
-    return labels.select("node", F.col("label").alias("cluster_id"))
+    names = ids.select(F.col("nid").alias("node"), F.col("node").alias("text"))
+    cluster_names = ids.select(F.col("nid").alias("label"), F.col("node").alias("cluster_id"))
+    return labels.join(names, "node").join(cluster_names, "label").select(F.col("text").alias("node"), "cluster_id")
+
+
+def hooking_round(e: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round of minimum-label hooking with shortcuts (labels always name a node of the same component).
+
+    With ``gp`` the label of a node's label, every node ``u`` lowers its label to
+    the smallest of its own ``gp`` and the ``gp`` of its neighbours, and hooks its
+    label (its parent) onto that same smallest neighbour value. Parents and
+    children move together, so chains shrink by halves and the number of rounds
+    grows with the logarithm of the component size, not its diameter. The edge
+    table is joined once per round; everything else is node sized. The hook rows
+    of a huge component all target one node, but they meet in a min aggregate,
+    which combines them map-side.
+    """
+    parent = labels.select(F.col("node").alias("p"), F.col("label").alias("gp"))
+    n = labels.join(parent, labels["label"] == parent["p"]).select("node", "label", "gp")
+    gv = n.select(F.col("node").alias("v"), F.col("gp").alias("gpv"))
+    near = e.join(gv, e["dst"] == gv["v"]).groupBy("src").agg(F.min("gpv").alias("m"))
+    step = n.join(near, n["node"] == near["src"], "left")
+    own = F.struct(F.col("node").alias("node"), F.least("label", "gp", F.coalesce("m", "gp")).alias("c"),
+                   F.col("label").alias("prev"))
+    hook = F.when(F.col("m").isNotNull(), F.struct(F.col("label").alias("node"), F.col("m").alias("c"),
+                                                    F.lit(None).cast(labels.schema["label"].dataType).alias("prev")))
+    cand = step.select(F.explode(F.array(own, hook)).alias("x")).filter(F.col("x").isNotNull()).select("x.*")
+    nxt = cand.groupBy("node").agg(F.min("c").alias("label"), F.max("prev").alias("prev"))
+    return nxt.select("node", "label", (F.col("label") != F.col("prev")).alias("changed"))
 
 
 def with_cluster_size(clusters: DataFrame) -> DataFrame:
