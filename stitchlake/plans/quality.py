@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stitchlake.functions.rules import broken_rules, rules_from_catalog
 from stitchlake.session import new_run_dir
-from stitchlake.sources.storage import path_exists
+from stitchlake.sources.storage import path_exists, write_and_read
 from stitchlake.sources.tables import Tables
 
 
@@ -74,10 +74,14 @@ def ingest_batches(spark: SparkSession, events: DataFrame, schema_fields: DataFr
                    max_bad_pct: float = 5.0, schema_id: str = "sch_event") -> DataFrame:
     """Validate a set of batches; store good rows of passing batches, quarantine bad rows, report per batch.
 
-    ``<table_dir>/events`` and ``<table_dir>/quarantine`` are partitioned by
-    batch_id and written with dynamic partition overwrite, so rerunning a batch
-    replaces its earlier output. A batch fails when its bad share exceeds
-    ``max_bad_pct``; failed batches add no rows to the event table.
+    All rows go to one table, ``<table_dir>/batches``, partitioned by batch_id and
+    written with dynamic partition overwrite; the column ``kind`` says where a row
+    belongs: 'event' (good row of a passing batch), 'quarantine' (bad row, with its
+    ``broken`` rule names) or 'rejected' (good row of a failed batch). Every batch
+    of the input writes rows, so a rerun replaces the whole earlier output of that
+    batch, also when its status changed. :func:`event_table` and
+    :func:`quarantine_table` read the two tables. The rules run in two passes over
+    the input: one for the per-batch counts, one for the write.
     """
     rules = rules_from_catalog(schema_fields, schema_id)
     validated = events.withColumn("broken", broken_rules(events, rules))
@@ -86,18 +90,25 @@ def ingest_batches(spark: SparkSession, events: DataFrame, schema_fields: DataFr
     stats = stats.withColumn("bad_pct", F.lit(100.0) * F.col("rows_bad") / F.col("rows_in")).withColumn(
         "status", F.when(F.col("bad_pct") > F.lit(float(max_bad_pct)), "failed").otherwise("success")
     )
-    report_path = f"{table_dir}/batch_report"
-    stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("status").parquet(report_path)
-    report = spark.read.parquet(report_path)
-    passed = report.filter(F.col("status") == "success").select("batch_id")
-    good = validated.filter(~is_bad).drop("broken").join(passed, "batch_id", "left_semi")
-    (good.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(f"{table_dir}/events"))
-    (validated.filter(is_bad).hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(f"{table_dir}/quarantine"))
+    # one row per batch of this run, kept as the run's report
+    report = write_and_read(spark, stats, new_run_dir(spark, "ingest_report"))
+    kind = F.when(is_bad, "quarantine").when(F.col("status") == "success", "event").otherwise("rejected")
+    rows = validated.join(report.select("batch_id", "status"), "batch_id").withColumn("kind", kind).drop("status")
+    (rows.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(f"{table_dir}/batches"))
     return report.select("batch_id", "rows_in", "rows_bad", "bad_pct", "status")
 
 
+def event_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Good rows of every passing batch stored under ``table_dir``."""
+    return spark.read.parquet(f"{table_dir}/batches").filter(F.col("kind") == "event").drop("kind", "broken")
+
+
+def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Bad rows of every batch stored under ``table_dir``, with the names of the rules they break."""
+    return spark.read.parquet(f"{table_dir}/batches").filter(F.col("kind") == "quarantine").drop("kind")
+
+
 def ingest_event_batch(spark: SparkSession, base_dir: str, max_bad_pct: float = 5.0, table_dir: str | None = None) -> DataFrame:
     """Validate the stored events batch by batch against the event schema rules (tolerance ``max_bad_pct`` %)."""
     t = Tables(spark, base_dir)
@@ -156,7 +167,8 @@ def rule_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_rule.select("rule", "fragments", (F.lit(100.0) * F.col("fragments") / total).alias("share_pct"))
 
 
-def stored_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    if not path_exists(spark, f"{table_dir}/events"):
-        return []
-    return [r[0] for r in spark.read.parquet(f"{table_dir}/events").select("batch_id").distinct().collect()]
+def stored_batches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Batch ids with rows in the event table under ``table_dir``."""
+    if not path_exists(spark, f"{table_dir}/batches"):
+        return spark.createDataFrame([], "batch_id bigint")
+    return event_table(spark, table_dir).select("batch_id").distinct()
