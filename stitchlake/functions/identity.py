@@ -36,3 +36,28 @@ def match_value(namespace: Column, value: Column) -> Column:
 
 def sha256_or_null(text: Column) -> Column:
     return F.when(text.isNotNull(), F.sha2(text, 256))
+
+
+def remove_primary(identities: str | Column, namespace: str | None = None, ident: str | None = None) -> Column:
+    """Clear the primary flag of the entries of ``namespace`` and/or ``ident``; with neither, of every entry.
+
+    Order and other fields of the list stay as they are.
+    """
+    arr = F.col(identities) if isinstance(identities, str) else identities
+
+    def chosen(x: Column) -> Column:
+        cond = F.lit(True)
+        if namespace is not None:
+            cond = cond & (x["namespace"] == F.lit(namespace))
+        if ident is not None:
+            cond = cond & (x["id"] == F.lit(ident))
+        return cond
+
+    return F.transform(arr, lambda x: F.when(chosen(x), x.withField("is_primary", F.lit(False))).otherwise(x))
+
+
+def primary_namespace(identities: str | Column) -> Column:
+    """Namespace of the single entry flagged primary; null when none or several are flagged."""
+    arr = F.col(identities) if isinstance(identities, str) else identities
+    flagged = F.filter(arr, lambda x: F.coalesce(x["is_primary"], F.lit(False)))
+    return F.when(F.size(flagged) == 1, flagged[0]["namespace"])
