@@ -129,6 +129,32 @@ def with_cluster_size(clusters: DataFrame) -> DataFrame:
     return clusters.join(sizes, "cluster_id").select("node", "cluster_id", "cluster_size")
 
 
+def cluster_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two clusterings ``(node, cluster_id)`` of a graph at two times, per cluster of ``after``.
+
+    nodes = its nodes now, nodes_before = those of them already clustered before,
+    clusters_before = distinct earlier clusters among them, and change: 'split'
+    when an earlier cluster of its nodes is now spread over several clusters,
+    else 'new' (no node seen before), 'merged' (two or more earlier clusters),
+    'grown' (one earlier cluster, more nodes) or 'unchanged'. All counts are
+    partial aggregates, so a cluster holding a large share of all nodes is
+    combined map-side.
+    """
+    j = after.join(before.select("node", F.col("cluster_id").alias("before_id")), "node", "left")
+    spread = (j.filter(F.col("before_id").isNotNull()).groupBy("before_id")
+              .agg(F.count_distinct("cluster_id").alias("parts")))
+    per = j.join(spread, "before_id", "left").groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("nodes"),
+        F.count("before_id").alias("nodes_before"),
+        F.count_distinct("before_id").alias("clusters_before"),
+        F.max("parts").alias("_parts"),
+    )
+    change = (F.when(F.col("_parts") > 1, "split").when(F.col("nodes_before") == 0, "new")
+              .when(F.col("clusters_before") > 1, "merged").when(F.col("nodes") > F.col("nodes_before"), "grown")
+              .otherwise("unchanged"))
+    return per.select("cluster_id", "nodes", "nodes_before", "clusters_before", change.alias("change"))
+
+
 def reachable(edges: DataFrame, roots: DataFrame, max_depth: int = 50) -> DataFrame:
     """(root, node, depth): nodes reachable from each root by one or more edges, shortest depth.
 

@@ -52,3 +52,18 @@ def test_reachable_shortest_depth_and_cycles(spark):
     roots = spark.createDataFrame([("a",)], "root string")
     got = {(r.node, r.depth) for r in graph.reachable(edges, roots).collect()}
     assert got == {("b", 1), ("c", 1), ("a", 2)}
+
+
+def test_cluster_changes_cover_every_kind(spark):
+    before = spark.createDataFrame(
+        [("a", "a"), ("b", "a"), ("c", "c"), ("d", "c"), ("e", "e"), ("f", "f"), ("g", "f"), ("h", "h")],
+        "node string, cluster_id string")
+    # a+b and c+d merge; e keeps alone and gains x; f+g split apart; h unchanged; y is new
+    after = spark.createDataFrame(
+        [("a", "a"), ("b", "a"), ("c", "a"), ("d", "a"), ("e", "e"), ("x", "e"), ("f", "f"), ("g", "g"),
+         ("h", "h"), ("y", "y")],
+        "node string, cluster_id string")
+    got = {r["cluster_id"]: (r["nodes"], r["nodes_before"], r["clusters_before"], r["change"])
+           for r in graph.cluster_changes(before, after).collect()}
+    assert got == {"a": (4, 4, 2, "merged"), "e": (2, 1, 1, "grown"), "f": (1, 1, 1, "split"),
+                   "g": (1, 1, 1, "split"), "h": (1, 1, 1, "unchanged"), "y": (1, 0, 0, "new")}
