@@ -1,4 +1,4 @@
-"""File sources and sinks: landing folders of delimited, JSON or parquet files."""
+"""File sources and sinks: uploaded delimited and JSON files, landing folders of delimited, JSON or parquet files."""
 
 from __future__ import annotations
 
@@ -32,6 +32,29 @@ def read_landing(spark: SparkSession, path: str, file_type: str = "delimited", r
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
+def read_delimited(spark: SparkSession, path: str | list[str], delimiter: str = ",", quote: str = "\"",
+                   escape: str = "\"", charset: str = "UTF-8", header: bool = True, schema=None) -> DataFrame:
+    """Uploaded delimited files as a table; without ``schema`` every column is text.
+
+    Values may span lines inside quotes; blanks around values are kept.
+    """
+    reader = spark.read.options(**{**DELIMITED_OPTIONS, "sep": delimiter, "quote": quote, "escape": escape,
+                                   "encoding": charset, "header": "true" if header else "false"})
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def read_json(spark: SparkSession, path: str | list[str], multi_line: bool = False, schema=None,
+              charset: str = "UTF-8") -> DataFrame:
+    """JSON files as a table: one record per line, or with ``multi_line`` one document per file
+    (a record or an array of records)."""
+    reader = spark.read.option("multiLine", "true" if multi_line else "false").option("encoding", charset)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
 def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write delimited text with a header line (lists and structs as JSON text)."""
     out = df

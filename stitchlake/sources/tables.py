@@ -32,6 +32,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_dataset(spark: SparkSession, paths: str | list[str], merge_schema: bool = False) -> DataFrame:
+    """Many parquet files or folders read as one table.
+
+    With ``merge_schema`` the schemas of all files are merged, so a column that
+    only some files carry is null in the rows of the others.
+    """
+    ensure_utc(spark)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.option("mergeSchema", "true" if merge_schema else "false").parquet(*paths)
+
+
 class Tables:
     """Lazy access to the tables of one base folder: ``Tables(spark, d).profile_fragments``."""
 
