@@ -17,7 +17,7 @@ from stitchlake.operators.audiences import crm_events
 from stitchlake.plans.common import DEFAULT_AS_OF
 from stitchlake.plans.ingestion import lookback_minutes
 from stitchlake.session import new_run_dir
-from stitchlake.sources.storage import dir_size, list_dir, path_exists, write_and_read
+from stitchlake.sources.storage import create_dataset, dir_size, insert_into_dataset, list_dir, path_exists, write_and_read
 from stitchlake.sources.tables import Tables
 
 EVENT_SUMMARY_SQL = """
@@ -282,6 +282,28 @@ def sql_template(spark: SparkSession, base_dir: str, start: str = "2025-01-01 00
                         target or new_run_dir(spark, "saved_query"))
 
 
+DAILY_EVENT_COUNTS_SQL = """
+SELECT CAST(ts AS DATE) AS day, event_type, count(*) AS events FROM experience_events GROUP BY ALL
+"""
+
+
+def daily_event_counts(spark: SparkSession, base_dir: str, split: str = "2025-04-01 00:00:00",
+                       target: str | None = None) -> DataFrame:
+    """Events per day and type kept as a dataset: created from the days before ``split`` (a day start), then the
+    later days (and rows without a time) appended to it by column name."""
+    ev = Tables(spark, base_dir).experience_events
+    path = target or new_run_dir(spark, "daily_event_counts")
+    cut = F.lit(split).cast("timestamp")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.to_date("ts").alias("day"), "event_type").agg(F.count(F.lit(1)).alias("events"))
+
+    create_dataset(counts(ev.filter(F.col("ts") < cut)), path)
+    later = counts(ev.filter(~(F.col("ts") < cut) | F.col("ts").isNull()))
+    insert_into_dataset(spark, later.select("events", "event_type", "day"), path)
+    return spark.read.parquet(path)
+
+
 def save_csv(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Save a query result (daily purchases per channel) as delimited files with a header; return the saved rows."""
     ev = Tables(spark, base_dir).experience_events

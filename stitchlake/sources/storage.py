@@ -68,3 +68,28 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, key: str | lis
     """Materialise a result as a stored table and return the stored rows (lineage cut)."""
     write_keyed(df, path, key, partition_by)
     return spark.read.parquet(path)
+
+
+def create_dataset(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Save a query result as a new dataset; fails when ``path`` already holds one."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def insert_into_dataset(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append rows to a stored dataset, columns matched by name and cast to the stored types.
+
+    A column missing on either side is an error rather than a silent null.
+    """
+    stored = spark.read.parquet(path).schema
+    missing = [f.name for f in stored.fields if f.name not in df.columns]
+    extra = [c for c in df.columns if c not in stored.fieldNames()]
+    if missing or extra:
+        raise ValueError(f"columns differ from the dataset at {path}: missing {missing}, extra {extra}")
+    aligned = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in stored.fields])
+    writer = aligned.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

@@ -188,3 +188,18 @@ def test_artifact_diff_matches_field_changes(spark, sf001):
     want |= {p: "changed" for p in a.keys() & b.keys() if a[p] != b[p]}
     got = {r.id: r.change for r in catalog.artifact_diff(spark, sf001).collect() if r.kind == "field"}
     assert got == want
+
+
+def test_insert_into_dataset_matches_names_and_refuses_other_columns(spark, scratch):
+    import pytest as _pytest
+
+    from stitchlake.sources.storage import create_dataset, insert_into_dataset
+
+    path = f"{scratch}/ds"
+    create_dataset(spark.createDataFrame([(1, "a")], "n long, s string"), path)
+    insert_into_dataset(spark, spark.createDataFrame([("b", 2)], "s string, n int"), path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "b")]
+    with _pytest.raises(ValueError):
+        insert_into_dataset(spark, spark.createDataFrame([(3, "c", 1.0)], "n long, s string, x double"), path)
+    with _pytest.raises(Exception):
+        create_dataset(spark.createDataFrame([(1, "a")], "n long, s string"), path)
