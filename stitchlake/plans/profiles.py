@@ -163,25 +163,36 @@ GROUP BY crm_id
 """
 
 
-def upsert_profiles(spark: SparkSession, base_dir: str, state_dir: str | None = None, batches_per_step: int = 64) -> DataFrame:
+def upsert_profiles(spark: SparkSession, base_dir: str, state_dir: str | None = None, min_step_rows: int = 1_000_000) -> DataFrame:
     """Apply fragments of upsert-enabled datasets batch by batch to a stored profile table.
 
-    Batches run in (created_at, batch_id) order, ``batches_per_step`` at a time;
-    after each step the table is written as ``step=N`` with the list of applied
-    batches, so a rerun on the same ``state_dir`` resumes after the last step.
+    Batches run in (created_at, batch_id) order, grouped into steps; after each
+    step the table is written as ``step=N``, so a rerun on the same
+    ``state_dir`` resumes after the last step. A step takes batches until its
+    change rows reach the rows applied so far (at least ``min_step_rows``), so
+    steps grow geometrically and the stored table is rewritten a logarithmic
+    number of times, not once per batch. The merge does not depend on batch order
+    or repeats, so grouping batches leaves the result unchanged.
     """
     t = Tables(spark, base_dir)
     state_dir = state_dir or new_run_dir(spark, "upsert_profiles")
     enabled = t.dataset_registry.filter("upsert_enabled").select("dataset_id")
     frags = t.profile_fragments.join(enabled, "dataset_id", "left_semi").filter(F.col("crm_id").isNotNull())
     order = (
-        frags.select("batch_id").distinct()
+        frags.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
         .join(t.ingest_batches.select("batch_id", "created_at"), "batch_id", "left")
         .orderBy(F.col("created_at").asc_nulls_last(), "batch_id")
         .collect()
-    )  # one row per batch: the apply order of the run
-    batch_ids = [r["batch_id"] for r in order]
-    steps = [batch_ids[i:i + batches_per_step] for i in range(0, len(batch_ids), batches_per_step)]
+    )  # one row per batch: the apply order of the run and its size
+    steps: list[list] = []
+    applied = step_rows = 0
+    for r in order:
+        if not steps or step_rows >= max(min_step_rows, applied):
+            steps.append([])
+            applied += step_rows
+            step_rows = 0
+        steps[-1].append(r["batch_id"])
+        step_rows += r["rows"]
     stored = None
     done = -1
     for i in range(len(steps)):

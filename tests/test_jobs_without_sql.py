@@ -203,3 +203,22 @@ def test_insert_into_dataset_matches_names_and_refuses_other_columns(spark, scra
         insert_into_dataset(spark, spark.createDataFrame([(3, "c", 1.0)], "n long, s string, x double"), path)
     with _pytest.raises(Exception):
         create_dataset(spark.createDataFrame([(1, "a")], "n long, s string"), path)
+
+
+def test_upsert_in_growing_steps_equals_one_merge_and_resumes(spark, data_root, scratch):
+    import os
+
+    from stitchlake.plans import profiles
+
+    from .compare import duck, rows_of, sql_rows
+
+    base = f"{data_root}/odd"
+    state = f"{scratch}/upsert"
+    got = profiles.upsert_profiles(spark, base, state_dir=state, min_step_rows=20)
+    steps = sorted(int(n.split("=")[1]) for n in os.listdir(state) if n.startswith("step="))
+    assert len(steps) > 2 and steps == list(range(len(steps)))
+    want = sql_rows(duck(base), profiles.UPSERT_PROFILES_SQL)
+    assert rows_of(got) == want
+    again = profiles.upsert_profiles(spark, base, state_dir=state, min_step_rows=20)
+    assert sorted(n for n in os.listdir(state) if n.startswith("step=")) == [f"step={i}" for i in steps]
+    assert rows_of(again) == want
