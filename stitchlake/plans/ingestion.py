@@ -369,3 +369,41 @@ SELECT schema_id, list_sort(list_distinct(list(dataset_id))) AS datasets FROM da
 def enabled_members(spark: SparkSession, base_dir: str) -> DataFrame:
     r = Tables(spark, base_dir).dataset_registry
     return r.filter("profile_enabled").groupBy("schema_id").agg(F.array_sort(F.collect_set("dataset_id")).alias("datasets"))
+
+
+DATASET_FRESHNESS_SQL = """
+WITH s AS (SELECT dataset_id, max(coalesce(completed_at, created_at)) AS last_success_at FROM ingest_batches
+           WHERE coalesce(lower(trim(status)), 'unknown') = 'success'
+             AND coalesce(completed_at, created_at) <= TIMESTAMPTZ '2025-07-01 00:00:00+00' GROUP BY dataset_id),
+f AS (SELECT target_dataset_id AS dataset_id, min(schedule_hours) AS schedule_hours FROM dataflows
+      WHERE state = 'enabled' AND target_dataset_id IS NOT NULL GROUP BY target_dataset_id),
+r AS (SELECT DISTINCT dataset_id FROM dataset_registry)
+SELECT r.dataset_id, s.last_success_at,
+       (epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') - epoch_us(s.last_success_at)) / 3600000000.0 AS hours_since,
+       f.schedule_hours,
+       CASE WHEN s.last_success_at IS NULL THEN 'never'
+            WHEN f.schedule_hours IS NULL THEN 'unscheduled'
+            WHEN (epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') - epoch_us(s.last_success_at)) / 3600000000.0 > f.schedule_hours THEN 'stale'
+            ELSE 'fresh' END AS status
+FROM r LEFT JOIN s USING (dataset_id) LEFT JOIN f USING (dataset_id)
+"""
+
+
+def dataset_freshness(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per registered dataset: its last successful batch before ``as_of``, the hours since, the
+    shortest schedule of the enabled flows feeding it, and whether it is fresh, stale, never
+    loaded or unscheduled."""
+    t = Tables(spark, base_dir)
+    end = F.lit(as_of).cast("timestamp")
+    done_at = F.coalesce("completed_at", "created_at")
+    last = (t.ingest_batches.filter((bops.normalized_status() == "success") & (done_at <= end))
+            .groupBy("dataset_id").agg(F.max(done_at).alias("last_success_at")))
+    schedule = (t.dataflows.filter((F.col("state") == "enabled") & F.col("target_dataset_id").isNotNull())
+                .groupBy(F.col("target_dataset_id").alias("dataset_id")).agg(F.min("schedule_hours").alias("schedule_hours")))
+    hours = (F.unix_micros(end) - F.unix_micros("last_success_at")) / F.lit(3_600_000_000.0)
+    out = (t.dataset_registry.select("dataset_id").distinct()
+           .join(last, "dataset_id", "left").join(schedule, "dataset_id", "left")
+           .withColumn("hours_since", hours))
+    status = (F.when(F.col("last_success_at").isNull(), "never").when(F.col("schedule_hours").isNull(), "unscheduled")
+              .when(F.col("hours_since") > F.col("schedule_hours"), "stale").otherwise("fresh"))
+    return out.select("dataset_id", "last_success_at", "hours_since", "schedule_hours", status.alias("status"))

@@ -473,3 +473,35 @@ def drop_path(spark: SparkSession, base_dir: str) -> DataFrame:
     out = paths.drop_field(f, "person.birth_date")
     out = out.withColumn("identities", paths.drop_list_values("identities", lambda x: x["namespace"] == "Phone"))
     return out.select("fragment_id", "person", "identities")
+
+
+CONSENT_REPORT_SQL = """
+WITH m AS (SELECT crm_id,
+             arg_max(consents.email_marketing, (ts, dataset_id, fragment_id)) FILTER (WHERE consents.email_marketing IS NOT NULL) AS email_marketing,
+             arg_max(consents.data_sharing, (ts, dataset_id, fragment_id)) FILTER (WHERE consents.data_sharing IS NOT NULL) AS data_sharing
+           FROM profile_fragments WHERE crm_id IS NOT NULL GROUP BY crm_id),
+d AS (SELECT DISTINCT crm_id, dataset_id FROM profile_fragments WHERE crm_id IS NOT NULL),
+c AS (SELECT crm_id, 'email_marketing' AS consent, email_marketing AS value FROM m
+      UNION ALL SELECT crm_id, 'data_sharing', data_sharing FROM m)
+SELECT d.dataset_id, c.consent, c.value, count(*) AS profiles FROM d JOIN c USING (crm_id) GROUP BY ALL
+"""
+
+
+def consent_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unified profiles per consent, consent value and contributing dataset.
+
+    Consents are taken from the timestamp merge (newest non-null value per
+    customer), so the report shows the consent each profile carries now; a
+    profile counts once for every dataset holding one of its fragments. A null
+    value means no fragment of the customer states that consent.
+    """
+    f = Tables(spark, base_dir).profile_fragments
+    merged = prof.merge_timestamp(f, attributes=(("email_marketing", "consents.email_marketing"),
+                                                 ("data_sharing", "consents.data_sharing")))
+    consents = merged.select("crm_id", F.explode(F.array(
+        F.struct(F.lit("email_marketing").alias("consent"), F.col("email_marketing").alias("value")),
+        F.struct(F.lit("data_sharing").alias("consent"), F.col("data_sharing").alias("value")),
+    )).alias("c")).select("crm_id", "c.consent", "c.value")
+    sources = f.filter(F.col("crm_id").isNotNull()).select("crm_id", "dataset_id").distinct()
+    return sources.join(consents, "crm_id").groupBy("dataset_id", "consent", "value").agg(
+        F.count(F.lit(1)).alias("profiles"))
