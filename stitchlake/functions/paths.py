@@ -178,6 +178,47 @@ def explode_list(df: DataFrame, path: str, keep: list[str], sep: str = "_") -> D
     return exploded.select(*keep, F.col("_pos").alias(path), *fields)
 
 
+def _is_record_list(dtype: DataType) -> bool:
+    return isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType)
+
+
+def _flat_keep_lists(col: Column, dtype: DataType, name: str, sep: str) -> list[Column]:
+    """Struct leaves as path-named columns; lists of records are kept whole under their path name."""
+    if isinstance(dtype, StructType):
+        return [c for f in dtype.fields for c in _flat_keep_lists(col[f.name], f.dataType, f"{name}{sep}{f.name}", sep)]
+    return [col.alias(name)]
+
+
+def explode_rows(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Full expansion of a nested record: structs become path-named columns and every list of
+    records is exploded, its column holding the 0-based element index and ``list_field``
+    columns the element's fields.
+
+    Sibling lists multiply (a row with lists of 2 and 3 records gives 6 rows);
+    a row whose list is empty or null stays, with null index and fields; lists
+    inside list elements are exploded in turn. Lists of plain values stay lists.
+    """
+    cols: list[Column] = []
+    for f in df.schema.fields:
+        cols.extend(_flat_keep_lists(F.col(f"`{f.name}`"), f.dataType, f.name, sep))
+    out = df.select(*cols)
+    while True:
+        lists = [f for f in out.schema.fields if _is_record_list(f.dataType)]
+        if not lists:
+            return out
+        target = lists[0]
+        exploded = out.select("*", F.posexplode_outer(F.col(f"`{target.name}`")).alias("_pos", "_elem"))
+        chosen: list[Column] = []
+        for name in out.columns:
+            if name == target.name:
+                chosen.append(F.col("_pos").alias(name))
+                for fld in target.dataType.elementType.fields:
+                    chosen.extend(_flat_keep_lists(F.col("_elem")[fld.name], fld.dataType, f"{name}{sep}{fld.name}", sep))
+            else:
+                chosen.append(F.col(f"`{name}`"))
+        out = exploded.select(*chosen)
+
+
 def unflatten(df: DataFrame, target: StructType, sep: str = ".") -> DataFrame:
     """Rebuild nested columns of ``target`` from flat path-named columns.
 

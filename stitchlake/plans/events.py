@@ -239,6 +239,27 @@ def explode_event_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("event_id", "event_type", F.col("products").cast("int"), "products_sku", "products_quantity", "products_price")
 
 
+EXPLODE_EVENT_LISTS_SQL = """
+WITH x AS (SELECT event_id, identities, products,
+                  unnest(CASE WHEN coalesce(len(identities), 0) = 0 THEN [NULL] ELSE range(len(identities)) END) AS ii
+           FROM experience_events),
+y AS (SELECT *, unnest(CASE WHEN coalesce(len(products), 0) = 0 THEN [NULL] ELSE range(len(products)) END) AS pi FROM x)
+SELECT event_id, CAST(ii AS INT) AS identities, identities[ii + 1].namespace AS identities_namespace,
+       identities[ii + 1].id AS identities_id, identities[ii + 1].is_primary AS identities_is_primary,
+       identities[ii + 1].auth_state AS identities_auth_state,
+       CAST(pi AS INT) AS products, products[pi + 1].sku AS products_sku, products[pi + 1].quantity AS products_quantity,
+       products[pi + 1].price AS products_price
+FROM y
+"""
+
+
+def explode_event_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every event expanded over both its identity and product lists (one row per pair of
+    elements; an empty list keeps the row with null fields), for flat exports of nested events."""
+    ev = Tables(spark, base_dir).experience_events.select("event_id", "identities", "products")
+    return paths.explode_rows(ev)
+
+
 RELATE_EVENTS_DATASET_SQL = """
 SELECT e.event_id, e.dataset_id, r.name AS dataset_name, r.ttl_days FROM experience_events e LEFT JOIN dataset_registry r USING (dataset_id)
 """

@@ -79,3 +79,22 @@ def test_deep_merge_right_wins_and_lists_concatenate(spark):
     dtype = df.schema["l"].dataType
     m = df.select(paths.deep_merge(F.col("l"), F.col("r"), dtype).alias("m")).first().m
     assert m.p.x == "a" and m.p.y == "B" and m.ids == ["1", "2"]
+
+
+def test_explode_rows_multiplies_siblings_and_keeps_empty_lists(spark):
+    from stitchlake.functions.paths import explode_rows
+
+    df = spark.createDataFrame(
+        [(1, [("a", [("x",), ("y",)]), ("b", [])], [(10,), (20,), (30,)], {"k": "v"}),
+         (2, [], None, {"k": None}),
+         (3, None, [(40,)], None)],
+        "id int, a array<struct<n:string, inner:array<struct<t:string>>>>, b array<struct<q:int>>, s struct<k:string>")
+    out = explode_rows(df)
+    assert out.columns == ["id", "a", "a_n", "a_inner", "a_inner_t", "b", "b_q", "s_k"]
+    rows = sorted(tuple(r) for r in out.filter("id = 1").collect())
+    # a: element 0 has 2 inner records, element 1 none (kept) -> 3 rows; times 3 records of b -> 9
+    assert len(rows) == 9
+    assert sorted({(r[1], r[3], r[4]) for r in rows}, key=str) == sorted(
+        {(0, 0, "x"), (0, 1, "y"), (1, None, None)}, key=str)
+    assert sorted(tuple(r) for r in out.filter("id > 1").collect()) == [
+        (2, None, None, None, None, None, None, None), (3, None, None, None, None, 0, 40, None)]
