@@ -22,7 +22,7 @@ from stitchlake.plans.common import DEFAULT_AS_OF
 from stitchlake.session import new_run_dir
 from stitchlake.sources.storage import dir_size, path_exists
 from stitchlake.sources.tables import Tables, table_path
-from stitchlake.streaming.common import epoch_writer, last_epoch, latest_by_epoch, run_available_now, stream_folder, stream_table
+from stitchlake.streaming.common import epoch_writer, latest_by_epoch, run_available_now, stream_folder, stream_table
 
 
 def stream_event_metrics(spark: SparkSession, base_dir: str, delay: str = "10 days", run_dir: str | None = None) -> DataFrame:
@@ -169,7 +169,9 @@ MEMBERSHIP_SCHEMA = "audience_id string, crm_id string, qualified_at timestamp"
 def stream_audience_evaluation(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, delay: str = "30 days",
                                run_dir: str | None = None) -> DataFrame:
     """Streaming audiences: qualifying events are collected from the stream; after each micro-batch the
-    membership of every streaming audience is recomputed and upserted as a snapshot."""
+    memberships of the customers that batch touched are recomputed from their collected events and
+    upserted by customer (a touched customer's rows replace its earlier ones), so a micro-batch costs
+    in proportion to the customers it carries, not to everything seen so far."""
     run = run_dir or new_run_dir(spark, "stream_audience_evaluation")
     t = Tables(spark, base_dir)
     auds = [a for a in load_audiences(t.audience_definitions)
@@ -198,27 +200,42 @@ def stream_audience_evaluation(spark: SparkSession, base_dir: str, as_of: str =
     events_log = f"{run}/qualifying_events"
     membership = f"{run}/membership"
 
+    needed = sorted({max(int(a.min_events or 0), 1) for a in auds})
+
     def upsert(batch: DataFrame, epoch: int) -> None:
         batch.drop("received_at").write.mode("overwrite").parquet(f"{events_log}/epoch={epoch}")
-        seen = spark.read.parquet(events_log).drop("epoch")
-        members = _stream_members(seen, rules, excludes, end)
-        members.write.mode("overwrite").parquet(f"{membership}/epoch={epoch}")
+        touched = batch.select("crm_id").distinct()
+        seen = spark.read.parquet(events_log).filter(F.col("epoch") <= epoch).drop("epoch").join(touched, "crm_id", "left_semi")
+        members = _stream_members(seen, rules, excludes, end, needed)
+        # a row for every touched customer, so one left without memberships replaces its earlier rows
+        cleared = touched.select(F.lit(None).cast("string").alias("audience_id"), "crm_id",
+                                 F.lit(None).cast("timestamp").alias("qualified_at"))
+        members.unionByName(cleared).write.mode("overwrite").parquet(f"{membership}/epoch={epoch}")
 
     run_available_now(qualifying, f"{run}/checkpoint", "append", upsert)
-    return last_epoch(spark, membership, MEMBERSHIP_SCHEMA)
+    if not path_exists(spark, membership):
+        return spark.createDataFrame([], MEMBERSHIP_SCHEMA)
+    log = spark.read.parquet(membership)
+    newest = log.groupBy("crm_id").agg(F.max("epoch").alias("epoch"))
+    return log.join(newest, ["crm_id", "epoch"]).filter(F.col("audience_id").isNotNull()).select(
+        "audience_id", "crm_id", "qualified_at")
 
 
-def _stream_members(seen: DataFrame, rules: DataFrame, excludes: DataFrame, end) -> DataFrame:
+def _stream_members(seen: DataFrame, rules: DataFrame, excludes: DataFrame, end, needed: list[int]) -> DataFrame:
     # per audience: distinct qualifying events inside its own lookback
-    q = seen.dropDuplicates(["crm_id", "event_id", "event_type"]).join(rules, "event_type").filter(
+    # rules hold one row per streaming audience definition (built on the driver): a proven size bound,
+    # so they are broadcast instead of shuffling events on their few event types
+    q = seen.dropDuplicates(["crm_id", "event_id", "event_type"]).join(F.broadcast(rules), "event_type").filter(
         F.col("ts") >= end - F.make_interval(days=F.col("lookback_days"))
-    )
-    # the min_events-th event in time order; rank <= k lets Spark keep only k rows per key map-side
+    ).withColumn("_k", F.greatest(F.col("min_events"), F.lit(1)))
+    # the k-th event in time order, one window per distinct k: with a literal rank bound Spark
+    # keeps at most k rows per (audience, customer) before the shuffle, so a hot customer stays small
     w = Window.partitionBy("audience_id", "crm_id").orderBy("ts", "event_id")
-    ranked = q.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= F.greatest(F.col("min_events"), F.lit(1)))
-    base = ranked.filter(F.col("_n") == F.greatest(F.col("min_events"), F.lit(1))).select(
-        "audience_id", "crm_id", F.col("ts").alias("qualified_at")
-    )
+    base = None
+    for k in needed:
+        ranked = q.filter(F.col("_k") == k).withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k)
+        kth = ranked.filter(F.col("_n") == k).select("audience_id", "crm_id", F.col("ts").alias("qualified_at"))
+        base = kth if base is None else base.unionByName(kth)
     blocked = excludes.join(base.select(F.col("audience_id").alias("excluded"), "crm_id"), "excluded").select("audience_id", "crm_id")
     return base.join(blocked, ["audience_id", "crm_id"], "left_anti")
 

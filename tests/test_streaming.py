@@ -61,3 +61,17 @@ def test_sessions_over_growing_folder_equal_batch_result(spark, sf001, scratch):
     con = duck(base)
     con.execute(f"CREATE OR REPLACE VIEW experience_events AS SELECT * FROM read_parquet('{base}/experience_events.parquet/*.parquet')")
     assert rows_of(got) == sql_rows(con, streaming.STREAM_SESSIONS_SQL)
+
+
+def test_audiences_over_growing_folder_equal_batch_result(spark, sf001, scratch):
+    base, run = f"{scratch}/tables", f"{scratch}/run"
+    for name in ("audience_definitions", "profile_fragments"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    split_events(spark, sf001, base, [1, 2, 3, 4])
+    first = streaming.stream_audience_evaluation(spark, base, run_dir=run)
+    assert first.count() >= 0
+    split_events(spark, sf001, base, [5, 6])
+    got = streaming.stream_audience_evaluation(spark, base, run_dir=run)
+    con = duck(base)
+    con.execute(f"CREATE OR REPLACE VIEW experience_events AS SELECT * FROM read_parquet('{base}/experience_events.parquet/*.parquet')")
+    assert rows_of(got) == sql_rows(con, streaming.STREAM_AUDIENCE_EVALUATION_SQL)
