@@ -67,3 +67,17 @@ def test_cluster_changes_cover_every_kind(spark):
            for r in graph.cluster_changes(before, after).collect()}
     assert got == {"a": (4, 4, 2, "merged"), "e": (2, 1, 1, "grown"), "f": (1, 1, 1, "split"),
                    "g": (1, 1, 1, "split"), "h": (1, 1, 1, "unchanged"), "y": (1, 0, 0, "new")}
+
+
+def test_components_on_shuffled_chains_trees_and_non_ascii_names(spark, tmp_path):
+    rng = random.Random(11)
+    names = [f"X:{i}" for i in range(120)]
+    rng.shuffle(names)
+    edges = [(names[i], names[i + 1]) for i in range(59)]  # a chain whose labels are in random order
+    edges += [(names[60 + (i - 1) // 2], names[60 + i]) for i in range(1, 60)]  # a binary tree
+    # code point order: 'Z' < 'z' < 'é' < '中'
+    edges += [("E:中", "E:é"), ("E:é", "E:z"), ("E:z", "E:Z")]
+    want = brute_force(edges)
+    got = components(spark, edges, str(tmp_path / "c"))
+    assert got == want
+    assert got["E:中"] == "E:Z"
