@@ -93,17 +93,20 @@ def customer_features(fragments: DataFrame, events: DataFrame, audiences: list[A
             & (F.col("ts") >= as_of_ts - F.make_interval(days=F.lit(longest)))
         )
     )
-    counts = [
-        F.count_distinct(
-            F.when(
-                (F.col("event_type") == a.event_type)
-                & (F.col("ts") >= as_of_ts - F.make_interval(days=F.lit(int(a.lookback_days or 0)))),
-                F.col("event_id"),
-            )
-        ).alias(_event_name(a))
+    # distinct qualifying events per audience in two plain aggregates: one flag per audience for each
+    # (customer, event), then the flags summed per customer; count_distinct per audience would copy
+    # every event row once per audience before the shuffle
+    qualifies = {
+        _event_name(a): (F.col("event_type") == a.event_type)
+        & (F.col("ts") >= as_of_ts - F.make_interval(days=F.lit(int(a.lookback_days or 0))))
         for a in event_auds
-    ]
-    per_customer = ev.groupBy("crm_id").agg(*counts)
+    }
+    per_event = ev.filter(F.col("event_id").isNotNull()).groupBy("crm_id", "event_id").agg(
+        *[F.max(cond.cast("int")).alias(name) for name, cond in qualifies.items()]
+    )
+    per_customer = per_event.groupBy("crm_id").agg(
+        *[F.sum(F.col(name)).cast("bigint").alias(name) for name in qualifies]
+    )
     joined = profiles.join(per_customer, "crm_id", "left")
     return joined.fillna(0, subset=[_event_name(a) for a in event_auds])
 
