@@ -94,7 +94,8 @@ def stream_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes",
 
 
 def stream_dedupe_events(spark: SparkSession, base_dir: str, delay: str = "366 days", run_dir: str | None = None) -> DataFrame:
-    """One row per event_id: of repeated deliveries the first to arrive (smallest received_at) is kept.
+    """One row per event_id: of repeated deliveries the first to arrive (smallest received_at) is kept;
+    rows tied on arrival are decided by known fields first, then the smallest values, so reruns agree.
 
     Each micro-batch is reduced to the earliest arrival of every event id it holds
     (a partial ``min_by`` aggregate, so a hot id is combined map-side), and ids
@@ -110,7 +111,12 @@ def stream_dedupe_events(spark: SparkSession, base_dir: str, delay: str = "366 d
     sink = f"{run}/events"
 
     def append_first_arrivals(batch: DataFrame, epoch: int) -> None:
-        arrival = F.struct(F.col("received_at").isNull(), F.col("received_at"))
+        # earliest arrival first; among rows of the same arrival, known fields first, then the smallest values
+        arrival = F.struct(
+            F.col("received_at").isNull(), F.col("received_at"),
+            F.col("event_type").isNull(), F.col("event_type"), F.col("device_id").isNull(), F.col("device_id"),
+            F.col("ts").isNull(), F.col("ts"),
+        )
         first = batch.groupBy("event_id").agg(F.min_by(F.struct(*cols), arrival).alias("_r")).select("event_id", "_r.*")
         if path_exists(spark, sink):
             earliest = batch.agg(F.min("received_at")).first()[0]
@@ -330,7 +336,9 @@ SELECT device_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS sess
 
 STREAM_DEDUPE_EVENTS_SQL = """
 SELECT event_id, r.ts, r.received_at, r.device_id, r.event_type FROM (
-  SELECT event_id, arg_min({'ts': ts, 'received_at': received_at, 'device_id': device_id, 'event_type': event_type}, received_at) AS r
+  SELECT event_id, arg_min({'ts': ts, 'received_at': received_at, 'device_id': device_id, 'event_type': event_type},
+                           (received_at, event_type IS NULL, coalesce(event_type, ''), device_id IS NULL,
+                            coalesce(device_id, ''), ts IS NULL, coalesce(ts, TIMESTAMPTZ '1970-01-01 00:00:00+00'))) AS r
   FROM experience_events GROUP BY event_id)
 """
 
