@@ -81,3 +81,20 @@ def test_components_on_shuffled_chains_trees_and_non_ascii_names(spark, tmp_path
     got = components(spark, edges, str(tmp_path / "c"))
     assert got == want
     assert got["E:中"] == "E:Z"
+
+
+def test_cluster_jobs_reuse_the_rounds_of_a_finished_run(spark, data_root, tmp_path):
+    import os
+
+    from stitchlake.plans import identity
+
+    base = f"{data_root}/odd"
+    state = str(tmp_path / "state")
+    first = {r.node: r.cluster_id for r in identity.identity_clusters(spark, base, state_dir=state).collect()}
+    folders = sorted(os.listdir(state))
+    mapped = identity.map_identities(spark, base, state_dir=state)
+    assert mapped.count() > 0
+    # the second job found every round finished and wrote nothing new
+    assert sorted(os.listdir(state)) == folders
+    again = {r.node: r.cluster_id for r in identity.clusters(spark, base, state).collect()}
+    assert again == first
