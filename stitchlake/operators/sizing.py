@@ -1,0 +1,19 @@
+"""Broadcasting a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a per-key side table (one row per batch, per audience, ...) is broadcast.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    Meant for side tables that are written already or cheap to count. Beyond
+    the bound the join stays a shuffle join, and adaptive execution splits skewed
+    keys, so a hot key of the large side never lands whole in one task either way.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -14,6 +14,7 @@ from stitchlake.functions.identity import first_id
 from stitchlake.functions.messages import decode_messages, entity_fields
 from stitchlake.plans.messages import MESSAGES_CTE
 from stitchlake.operators.audiences import crm_events
+from stitchlake.operators.sizing import broadcast_if_small
 from stitchlake.plans.common import DEFAULT_AS_OF
 from stitchlake.plans.ingestion import lookback_minutes
 from stitchlake.session import new_run_dir
@@ -269,7 +270,7 @@ def relate_events_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Many-to-one lookup of dataset attributes; the registry side is unique on dataset_id."""
     t = Tables(spark, base_dir)
     reg = t.dataset_registry.select("dataset_id", F.col("name").alias("dataset_name"), "ttl_days")
-    return t.experience_events.select("event_id", "dataset_id").join(reg, "dataset_id", "left").select(
+    return t.experience_events.select("event_id", "dataset_id").join(broadcast_if_small(reg), "dataset_id", "left").select(
         "event_id", "dataset_id", "dataset_name", "ttl_days"
     )
 

@@ -1,0 +1,22 @@
+"""Size-checked broadcast: small sides are broadcast, larger ones stay shuffle joins."""
+
+from stitchlake.operators.sizing import broadcast_if_small
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_only_within_the_bound(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        side = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
+        small = big.join(broadcast_if_small(side, max_rows=3), "k")
+        assert "BroadcastHashJoin" in plan_of(small)
+        assert sorted(r.v for r in small.collect()) == ["a", "b", "c"]
+        large = big.join(broadcast_if_small(side, max_rows=2), "k")
+        assert "BroadcastHashJoin" not in plan_of(large)
+        assert sorted(r.v for r in large.collect()) == ["a", "b", "c"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
