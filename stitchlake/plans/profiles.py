@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stitchlake.functions import paths
 from stitchlake.functions.identity import first_id, normalize_email
 from stitchlake.operators import profiles as prof
+from stitchlake.plans.common import DEFAULT_AS_OF
 from stitchlake.session import new_run_dir
 from stitchlake.sources.storage import path_exists, write_and_read
 from stitchlake.sources.tables import Tables
@@ -505,3 +506,46 @@ def consent_report(spark: SparkSession, base_dir: str) -> DataFrame:
     sources = f.filter(F.col("crm_id").isNotNull()).select("crm_id", "dataset_id").distinct()
     return sources.join(consents, "crm_id").groupBy("dataset_id", "consent", "value").agg(
         F.count(F.lit(1)).alias("profiles"))
+
+
+def _profile_changes_sql() -> str:
+    cut = "TIMESTAMPTZ '2025-06-01 00:00:00+00'"
+    end = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
+    aggs = ",\n".join(
+        f"  CAST(arg_max({path}, (ts, dataset_id, fragment_id)) FILTER (WHERE {path} IS NOT NULL AND ts < {cut}) AS VARCHAR) AS b_{name},\n"
+        f"  CAST(arg_max({path}, (ts, dataset_id, fragment_id)) FILTER (WHERE {path} IS NOT NULL AND ts < {end}) AS VARCHAR) AS a_{name}"
+        for name, path in prof.PROFILE_ATTRIBUTES
+    )
+    unpivot = "\nUNION ALL ".join(
+        f"SELECT crm_id, '{name}' AS attribute, b_{name} AS before, a_{name} AS after FROM m" for name, _ in prof.PROFILE_ATTRIBUTES
+    )
+    return (f"WITH m AS (SELECT crm_id,\n{aggs}\nFROM profile_fragments WHERE crm_id IS NOT NULL GROUP BY crm_id),\n"
+            f"u AS ({unpivot})\nSELECT crm_id, attribute, before, after FROM u WHERE before IS DISTINCT FROM after")
+
+
+PROFILE_CHANGES_SQL = _profile_changes_sql()
+
+
+def profile_changes(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, days_back: int = 30) -> DataFrame:
+    """Merged profile attributes that changed over ``days_back`` days before ``as_of``, for profile audit.
+
+    One row per (crm_id, attribute) whose timestamp-merged value from fragments
+    before ``as_of - days_back`` differs from the value from fragments before
+    ``as_of`` (values as text; null before means the attribute is new). Both
+    snapshots come from one aggregate over the fragments, so the table is read
+    and shuffled once.
+    """
+    f = Tables(spark, base_dir).profile_fragments.filter(F.col("crm_id").isNotNull())
+    end = F.lit(as_of).cast("timestamp")
+    cut = end - F.make_interval(days=F.lit(days_back))
+    order = F.struct("ts", "dataset_id", "fragment_id")
+    aggs = []
+    for name, path in prof.PROFILE_ATTRIBUTES:
+        value = paths.resolve(f.schema, path)[0].cast("string")
+        aggs.append(prof.newest_non_null(F.when(F.col("ts") < cut, value), order).alias(f"b_{name}"))
+        aggs.append(prof.newest_non_null(F.when(F.col("ts") < end, value), order).alias(f"a_{name}"))
+    snapshots = f.groupBy("crm_id").agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(f"b_{name}").alias("before"),
+                               F.col(f"a_{name}").alias("after")) for name, _ in prof.PROFILE_ATTRIBUTES])
+    return snapshots.select("crm_id", F.explode(pairs).alias("c")).select("crm_id", "c.*").filter(
+        ~F.col("before").eqNullSafe(F.col("after")))
