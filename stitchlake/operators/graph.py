@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stitchlake.sources.storage import list_dir, path_exists
@@ -85,12 +85,15 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
         start = 0
     labels = spark.read.parquet(rounds[start])
     rnd = start
-    while rnd < max_rounds:
-        if labels.filter("changed").limit(1).count() == 0:
-            break
+    # a round read back from storage is checked once; written rounds count their changes while writing
+    changed = labels.filter("changed").limit(1).count()
+    while rnd < max_rounds and changed > 0:
         rnd += 1
         out = _fresh(spark, f"{state_dir}/round={rnd}")
-        hooking_round(e, labels.select("node", "label")).write.parquet(out)
+        seen = Observation(f"round-{rnd}")
+        hooking_round(e, labels.select("node", "label")).observe(
+            seen, F.count_if(F.col("changed")).alias("changed")).write.parquet(out)
+        changed = seen.get["changed"]
         labels = spark.read.parquet(out)
     names = ids.select(F.col("nid").alias("node"), F.col("node").alias("text"))
     cluster_names = ids.select(F.col("nid").alias("label"), F.col("node").alias("cluster_id"))
