@@ -48,12 +48,21 @@ def dir_size(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def write_keyed(df: DataFrame, path: str, key: str | list[str] | None = None, partition_by: list[str] | None = None,
-                mode: str = "errorifexists") -> None:
-    """Write parquet, clustered by ``key`` so later joins and lookups on it read few files."""
+                mode: str = "errorifexists", hot_keys: bool = False) -> None:
+    """Write parquet, clustered by ``key`` so later joins and lookups on it read few files.
+
+    With ``hot_keys`` (one key may hold a large share of the rows, such as a
+    cluster holding a third of all nodes) rows are placed with the ``rebalance``
+    hint: rows of a key stay together, but adaptive execution splits a partition
+    a hot key makes too large. Otherwise ``repartition`` is used, which Spark
+    drops when the rows already arrive partitioned by the key (after an
+    aggregate on it), so a result with one row per key is not shuffled twice.
+    """
     keys = [key] if isinstance(key, str) else (key or [])
     out = df
     if keys:
-        out = out.repartition(*keys).sortWithinPartitions(*keys)
+        placed = out.hint("rebalance", *keys) if hot_keys else out.repartition(*keys)
+        out = placed.sortWithinPartitions(*keys)
     elif partition_by:
         # one task per partition value where it fits; adaptive execution splits hot values
         out = out.hint("rebalance", *partition_by)
@@ -64,9 +73,9 @@ def write_keyed(df: DataFrame, path: str, key: str | list[str] | None = None, pa
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, key: str | list[str] | None = None,
-                   partition_by: list[str] | None = None) -> DataFrame:
+                   partition_by: list[str] | None = None, hot_keys: bool = False) -> DataFrame:
     """Materialise a result as a stored table and return the stored rows (lineage cut)."""
-    write_keyed(df, path, key, partition_by)
+    write_keyed(df, path, key, partition_by, hot_keys=hot_keys)
     return spark.read.parquet(path)
 
 
