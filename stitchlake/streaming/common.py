@@ -30,21 +30,28 @@ def stream_folder(spark: SparkSession, path: str, schema) -> DataFrame:
 def run_available_now(stream: DataFrame, checkpoint: str, mode: str = "append",
                       batch_fn: Callable[[DataFrame, int], None] | None = None, sink: str | None = None,
                       fmt: str = "parquet", options: dict | None = None, name: str | None = None,
-                      watermark_policy: str | None = None) -> None:
+                      watermark_policy: str | None = None, settings: dict | None = None) -> None:
     """Process everything available, then stop. The checkpoint makes a rerun continue where the last run ended.
 
     ``watermark_policy`` ('min' or 'max') chooses how the watermarks of several
     inputs combine; the query records it in its checkpoint on first start.
+    ``settings`` are session settings applied while the query runs and restored after.
     """
     spark = stream.sparkSession
-    previous = spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy", "min")
+    wanted = dict(settings or {})
     if watermark_policy:
-        spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", watermark_policy)
+        wanted["spark.sql.streaming.multipleWatermarkPolicy"] = watermark_policy
+    previous = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         _start(stream, checkpoint, mode, batch_fn, sink, fmt, options, name)
     finally:
-        if watermark_policy:
-            spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def _start(stream, checkpoint, mode, batch_fn, sink, fmt, options, name) -> None:

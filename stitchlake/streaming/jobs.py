@@ -46,6 +46,10 @@ def stream_event_metrics(spark: SparkSession, base_dir: str, delay: str = "10 da
 
 SESSION_SCHEMA = "device_id string, session_start timestamp, session_end timestamp, events bigint, purchases bigint"
 
+# sessions are merged inside each partition before the shuffle, so a device with a large share of
+# the events reaches the shuffle as a few partial sessions rather than all of its rows
+SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 def stream_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes", delay: str = "1 hour",
                     run_dir: str | None = None) -> DataFrame:
@@ -79,7 +83,7 @@ def stream_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes",
         # marker sessions are dropped here: a filter in the stream would be pushed below the watermark
         write_epoch(batch.filter(F.col("device_id").isNotNull()), epoch)
 
-    run_available_now(sessions, checkpoint, "append", write_sessions, watermark_policy="max")
+    run_available_now(sessions, checkpoint, "append", write_sessions, watermark_policy="max", settings=SESSION_SETTINGS)
     # end of input: a marker beyond the last event time closes every open session
     last = spark.read.parquet(table_path(base_dir, "experience_events")).agg(F.max("ts")).first()[0]
     if last is not None:
@@ -87,7 +91,7 @@ def stream_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes",
         for step in (1, 2):
             far = last + dt.timedelta(days=3650 + step)
             spark.createDataFrame([(None, far, None)], schema).write.mode("append").parquet(markers_path)
-            run_available_now(sessions, checkpoint, "append", write_sessions, watermark_policy="max")
+            run_available_now(sessions, checkpoint, "append", write_sessions, watermark_policy="max", settings=SESSION_SETTINGS)
     if not path_exists(spark, sink):
         return spark.createDataFrame([], SESSION_SCHEMA)
     return spark.read.parquet(sink).drop("epoch")
