@@ -107,7 +107,8 @@ def stream_dedupe_events(spark: SparkSession, base_dir: str, delay: str = "366 d
     arrivals are dropped with an anti join. The filter on ``received_at`` reaches
     the parquet scan of the written table, so only files of that time range are
     read. Micro-batch N is written to ``epoch=N``; a replayed batch overwrites
-    itself and compares only against earlier epochs.
+    itself and compares only against earlier epochs. Each epoch is partitioned by
+    arrival day, so the lookback reads only the folders of days within ``delay``.
     """
     run = run_dir or new_run_dir(spark, "stream_dedupe_events")
     cols = ["ts", "received_at", "device_id", "event_type"]
@@ -125,16 +126,19 @@ def stream_dedupe_events(spark: SparkSession, base_dir: str, delay: str = "366 d
         if path_exists(spark, sink):
             earliest = batch.agg(F.min("received_at")).first()[0]
             if earliest is not None:
-                written = spark.read.parquet(sink).filter(F.col("epoch") < epoch)
-                seen = written.filter(F.col("received_at") >= F.lit(earliest) - F.expr(f"INTERVAL {delay}"))
+                since = F.lit(earliest) - F.expr(f"INTERVAL {delay}")
+                # arrival_day prunes whole folders; the received_at filter trims the first day
+                written = spark.read.parquet(sink).filter((F.col("epoch") < epoch) & (F.col("arrival_day") >= F.to_date(since)))
+                seen = written.filter(F.col("received_at") >= since)
                 first = first.join(seen.select("event_id"), first["event_id"].eqNullSafe(seen["event_id"]), "left_anti")
-        first.write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+        (first.withColumn("arrival_day", F.to_date("received_at")).write.mode("overwrite").partitionBy("arrival_day")
+         .parquet(f"{sink}/epoch={epoch}"))
 
     run_available_now(ev, f"{run}/checkpoint", "append", append_first_arrivals)
     if not path_exists(spark, sink):
         return spark.createDataFrame([], "event_id string, ts timestamp, received_at timestamp, device_id string, "
                                          "event_type string")
-    return spark.read.parquet(sink).drop("epoch")
+    return spark.read.parquet(sink).drop("epoch", "arrival_day")
 
 
 def stream_profile_state(spark: SparkSession, base_dir: str, delay: str = "30 days", run_dir: str | None = None) -> DataFrame:
