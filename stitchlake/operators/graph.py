@@ -49,7 +49,7 @@ def _saved(spark: SparkSession, state_dir: str, name: str, build: Callable[[], D
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str, max_rounds: int = 200,
-                         src: str = "src", dst: str = "dst") -> DataFrame:
+                         src: str = "src", dst: str = "dst", initial: DataFrame | None = None) -> DataFrame:
     """(node, cluster_id) for every node of ``edges(src, dst)``; cluster_id = smallest node in its component.
 
     Nodes are first numbered in their sort order: a range-partitioned sort
@@ -59,6 +59,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
 
     State under ``state_dir``: ``nodes`` (node -> id), ``edges`` (undirected edges
     of ids) and ``round=N`` (labels after round N). A rerun on the same folder resumes.
+
+    ``initial`` (node, cluster_id) may hold the clustering of an earlier graph whose
+    links are all still present, such as yesterday's links: every earlier cluster
+    id is the smallest node of a part of its component, so it is a valid starting
+    label, and the rounds only have to join the earlier clusters that new links
+    connect.
     """
     ends = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node")))
     ids = _saved(spark, state_dir, "nodes", lambda: ends.filter(F.col("node").isNotNull()).distinct()
@@ -77,8 +83,17 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
     if start < 0:
         # every endpoint is a node, also one seen only in a self link
         nearest = e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
-        init = ids.select(F.col("nid").alias("node")).join(nearest, "node", "left").select(
-            "node", F.least("node", F.coalesce("m", "node")).alias("label"), F.lit(True).alias("changed")
+        start_labels = ids.select(F.col("nid").alias("node")).join(nearest, "node", "left")
+        if initial is not None:
+            seeds = (initial.join(ids.select(F.col("node"), F.col("nid").alias("_n")), "node")
+                     .join(ids.select(F.col("node").alias("cluster_id"), F.col("nid").alias("seed")), "cluster_id")
+                     .select(F.col("_n").alias("node"), "seed"))
+            start_labels = start_labels.join(seeds, "node", "left")
+        else:
+            start_labels = start_labels.withColumn("seed", F.lit(None).cast("long"))
+        init = start_labels.select(
+            "node", F.least("node", F.coalesce("m", "node"), F.coalesce("seed", "node")).alias("label"),
+            F.lit(True).alias("changed"),
         )
         rounds[0] = _fresh(spark, f"{state_dir}/round=0")
         init.write.parquet(rounds[0])

@@ -98,3 +98,14 @@ def test_cluster_jobs_reuse_the_rounds_of_a_finished_run(spark, data_root, tmp_p
     assert sorted(os.listdir(state)) == folders
     again = {r.node: r.cluster_id for r in identity.clusters(spark, base, state).collect()}
     assert again == first
+
+
+def test_components_seeded_with_an_earlier_clustering_give_the_same_result(spark, tmp_path):
+    rng = random.Random(5)
+    nodes = [f"N:{i:03d}" for i in range(80)]
+    old = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(40)]
+    new = old + [(rng.choice(nodes), rng.choice(nodes)) for _ in range(25)] + [("Z:1", "N:000")]
+    earlier = graph.connected_components(spark, spark.createDataFrame(old, "src string, dst string"), str(tmp_path / "old"))
+    seeded = graph.connected_components(spark, spark.createDataFrame(new, "src string, dst string"), str(tmp_path / "new"),
+                                        initial=earlier)
+    assert {r.node: r.cluster_id for r in seeded.collect()} == brute_force(new)
