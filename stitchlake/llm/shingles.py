@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 PIECE_BYTES = 1 << 20  # bytes hashed at once; a longer word is hashed in one piece of its own length
-GROUP_BYTES = 4 << 20  # texts handled together
+GROUP_BYTES = 2 << 20  # texts handled together
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
