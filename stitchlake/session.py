@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +38,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for written tables and job state.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``; a job that
-    writes tables refuses to run without it rather than fall back to a
-    machine-local folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``; on a cluster a job
+    that writes tables refuses to run without it. A session that runs in one process
+    (master ``local[...]``) gets a new temporary folder instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by all executors")
     return root.rstrip("/")
