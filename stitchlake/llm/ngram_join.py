@@ -10,7 +10,7 @@ pair of an index list:
    ``(1 - t) * |set| + 1`` in that order, so only these enter the index lists, with their position.
 3. Each list's leader is the set that holds the shingle earliest: the member with the fewest
    rarer shingles of its own, usually the text the others were copied from. Only
-   (leader, member) pairs are compared, a number linear in the lists.
+   (leader, member) pairs of similar size are compared, a number linear in the lists.
 4. Sets that now hang together need no further comparison. For the other members of a list
    the answers follow from the leader's: Jaccard distance is a metric, so a member at distance
    d from the leader can link only with members at distance d - (1 - t) or more, and only
@@ -197,13 +197,16 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
      .select("set_id", "text").write.parquet(f"{work}/texts"))
     texts = spark.read.parquet(f"{work}/texts")
 
-    first = lists.filter("leader <> set_id").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
+    sizes = lists.select("set_id", "n").distinct()
+    first = (lists.filter("leader <> set_id").select(F.col("leader").alias("a"), F.col("set_id").alias("b"), "n").distinct()
+             .join(sizes.select(F.col("set_id").alias("a"), F.col("n").alias("a_n")), "a")
+             .filter(f"100 * least(a_n, n) >= {threshold} * greatest(a_n, n)").select("a", "b"))
     compare_sets(first, texts, size).distinct().write.parquet(f"{work}/with-leaders")
     answers = spark.read.parquet(f"{work}/with-leaders")
     is_link = F.expr(f"100 * shared >= {threshold} * united")
     groups = _groups(spark, answers.filter(is_link), f"{work}/leader-groups")
 
-    second = _open_pairs(lists, answers, groups, threshold)
+    second = _open_pairs(lists, sizes, answers, groups, threshold)
     compare_sets(second, texts, size).filter(is_link).select("a", "b").distinct().write.parquet(f"{work}/others")
     both = answers.filter(is_link).select("a", "b").unionByName(spark.read.parquet(f"{work}/others"))
     groups = _groups(spark, both, f"{work}/groups")
@@ -215,32 +218,35 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     F.coalesce("smallest", "id").alias("component_id")))
 
 
-def _open_pairs(lists: DataFrame, answers: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
+def _open_pairs(lists: DataFrame, sizes: DataFrame, answers: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
     """Pairs of one list whose answer the leader's answers leave open.
 
     Both sides of a link between two groups stand in a common list, and at most one of them
     belongs to the group of that list's leader. So every member outside the leader's
     group is paired with the members that size, position and distance to the leader allow.
+    A member too unlike the leader in size was not compared with it: its distance is known
+    from below only.
     """
     far = 1 - threshold / 100
     known = answers.select(F.col("a").alias("leader"), F.col("b").alias("set_id"),
                            (1 - F.col("shared") / F.col("united")).alias("distance"))
     labels = groups.select("set_id", "label")
-    leader_labels = groups.select(F.col("set_id").alias("leader"), F.col("label").alias("leader_label"))
-    members = (lists.join(known, ["leader", "set_id"], "left").join(labels, "set_id", "left")
-               .join(leader_labels, "leader", "left")
-               .select("token", "set_id", "n", "pos", F.coalesce("label", "set_id").alias("label"),
-                       F.coalesce("leader_label", "leader").alias("leader_label"),
-                       F.coalesce("distance", F.lit(0.0)).alias("distance")))
+    of_leader = (sizes.join(labels, "set_id", "left")
+                 .select(F.col("set_id").alias("leader"), F.coalesce("label", "set_id").alias("leader_label"), F.col("n").alias("leader_n")))
+    low = F.when(F.col("leader") == F.col("set_id"), 0.0).otherwise(1 - F.least("n", "leader_n") / F.greatest("n", "leader_n"))
+    high = F.when(F.col("leader") == F.col("set_id"), 0.0).otherwise(1.0)
+    members = (lists.join(known, ["leader", "set_id"], "left").join(labels, "set_id", "left").join(of_leader, "leader")
+               .select("token", "set_id", "n", "pos", F.coalesce("label", "set_id").alias("label"), "leader_label",
+                       F.coalesce("distance", low).alias("low"), F.coalesce("distance", high).alias("high")))
     outside = members.filter("label <> leader_label")
-    x = outside.select("token", *[F.col(c).alias(f"x_{c}") for c in ("set_id", "n", "pos", "label", "distance")])
+    x = outside.select("token", *[F.col(c).alias(f"x_{c}") for c in ("set_id", "n", "pos", "label", "low", "high")])
     # members that no outside member of the list can reach are dropped before the join
-    reach = outside.groupBy("token").agg(F.min("distance").alias("nearest"))
-    y = members.join(reach, "token").filter(f"label <> leader_label OR distance >= nearest - {far} - 1e-9")
+    reach = outside.groupBy("token").agg(F.min("low").alias("nearest"))
+    y = members.join(reach, "token").filter(f"label <> leader_label OR high >= nearest - {far} - 1e-9")
     share = threshold / (100 + threshold)  # of both sizes together, the least that must be shared
     return (x.join(y, "token")
             .filter("x_label <> label AND (label = leader_label OR x_set_id < set_id)")
-            .filter(f"abs(x_distance - distance) <= {far} + 1e-9")
+            .filter(f"x_low - high <= {far} + 1e-9 AND low - x_high <= {far} + 1e-9")
             .filter(f"100 * least(x_n, n) >= {threshold} * greatest(x_n, n)")
             # at the first shingle two sets share, all else they share stands behind it in both
             .filter(f"least(x_n - x_pos, n - pos) >= {share} * (x_n + n) - 1e-6")
