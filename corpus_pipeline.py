@@ -44,7 +44,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
     folder = new_run_dir(spark, "near-duplicates")
     linked_documents(docs).write.parquet(folder)
     found = spark.read.parquet(folder)
-    groups = found.filter("n_shingles > 0").groupBy("component_id").agg(
+    groups = found.filter("n_shingles > 0").groupBy("group_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"))
     kept = groups.select("first.*").withColumn("rows_kept", F.lit(1))
     # the kept row itself may be repeated in the table

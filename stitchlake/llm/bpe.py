@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from stitchlake.sources.tables import read_table
 
-KEPT = 300_000  # words whose ids a worker keeps
+KEPT = 800_000  # words whose ids a worker keeps
 ROWS = 256  # documents sent back to Spark at once
 # White space of the vocabulary's patterns; Python's own also holds the separators \x1c to \x1f.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -47,7 +48,8 @@ class WordBpe:
         self.ids.update({t["content"]: t["id"] for t in parts["added_tokens"]})
         self.suffix: str = model["end_of_word_suffix"] or ""
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a.removesuffix(self.suffix) + b]) for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {self.ids[a] << 20 | self.ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [self.ids[a + b] for a, b in pairs]
         self.pattern: str = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.marks: list[str] = [t["content"] for t in parts["added_tokens"]]
         letters = _byte_letters()
@@ -61,10 +63,11 @@ class WordBpe:
         self.tokens = np.full(max(self.ids.values()) + 1, "", dtype=object)
         for token, i in self.ids.items():
             self.tokens[i] = token
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by white-space separated word
+        self.pieces: dict[str, bytes] = {}  # by run of letters, digit or run of marks in it
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("words", "special", "tokens", "known")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("words", "special", "tokens", "known", "pieces")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -72,55 +75,63 @@ class WordBpe:
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply merges, lowest rank first and leftmost among equals, until no pair can merge."""
-        n, merges = len(symbols), self.merges
+        n, rank = len(symbols), self.ranks.get
         if n < 2:
             return symbols
-        width = 1 << (n - 2).bit_length() if n > 2 else 1
-        tree = [_NONE] * (2 * width)  # leaf i: rank of the pair that starts at symbol i, with i to break ties
+        width = 1
+        while width < n - 1:
+            width *= 2
+        tree = [_NONE] * (2 * width)  # leaf i: rank of the pair that starts at symbol i, then i to break ties
         for i in range(n - 1):
-            found = merges.get((symbols[i], symbols[i + 1]))
-            if found:
-                tree[width + i] = found[0] * n + i
+            found = rank(symbols[i] << 20 | symbols[i + 1])
+            if found is not None:
+                tree[width + i] = found << 32 | i
         for k in range(width - 1, 0, -1):
-            tree[k] = min(tree[2 * k], tree[2 * k + 1])
+            a, b = tree[2 * k], tree[2 * k + 1]
+            tree[k] = a if a < b else b
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-        def put(i: int, value: int) -> None:
-            k = width + i
-            tree[k] = value
-            while k > 1:
-                k >>= 1
-                tree[k] = min(tree[2 * k], tree[2 * k + 1])
-
-        def rank(i: int) -> int:
-            j = after[i]
-            found = merges.get((symbols[i], symbols[j])) if j < n else None
-            return found[0] * n + i if found else _NONE
-
-        gone = set()
         while tree[1] != _NONE:
-            i = tree[1] % n
+            i = tree[1] & 0xFFFFFFFF
             j = after[i]
-            symbols[i] = merges[symbols[i], symbols[j]][1]
-            gone.add(j)
-            after[i] = after[j]
-            if after[i] < n:
-                before[after[i]] = i
+            symbols[i] = new = self.merged[tree[1] >> 32]
+            symbols[j] = -1
+            after[i] = k = after[j]
+            here = left = None
+            if k < n:
+                before[k] = i
+                here = rank(new << 20 | symbols[k])
+            changes = [(i, _NONE if here is None else here << 32 | i)]
             if j < n - 1:
-                put(j, _NONE)
-            put(i, rank(i)) if i < n - 1 else None
-            if before[i] >= 0:
-                put(before[i], rank(before[i]))
-        return [s for i, s in enumerate(symbols) if i not in gone]
+                changes.append((j, _NONE))
+            h = before[i]
+            if h >= 0:
+                left = rank(symbols[h] << 20 | new)
+                changes.append((h, _NONE if left is None else left << 32 | h))
+            for leaf, value in changes:
+                k = width + leaf
+                tree[k] = value
+                while k > 1:
+                    other = tree[k ^ 1]
+                    if other < value:
+                        value = other
+                    k >>= 1
+                    if tree[k] == value:
+                        break
+                    tree[k] = value
+        return [x for x in symbols if x >= 0]
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a run without white space, as little-endian 32-bit integers."""
         text = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        out: list[int] = []
+        out = []
         for piece in self.words.findall(text):
-            data = piece.encode("utf-8", "replace")
-            out += self.merge([self.inner[b] for b in data[:-1]] + [self.last[data[-1]]])
-        return np.array(out, dtype="<u4").tobytes()
+            ids = self.pieces.get(piece)
+            if ids is None:
+                data = piece.encode("utf-8", "replace")
+                merged = self.merge([self.inner[b] for b in data[:-1]] + [self.last[data[-1]]])
+                ids = self.pieces[piece] = struct.pack(f"<{len(merged)}I", *merged)
+            out.append(ids)
+        return b"".join(out)
 
     def _encode_plain(self, text: str) -> bytes:
         split = regex.split(f"[{_SPACE}]+", text) if re.search("[\x1c-\x1f]", text) else text.split()
@@ -128,6 +139,7 @@ class WordBpe:
         new = set(split).difference(known)
         if len(known) + len(new) > KEPT:
             known.clear()
+            self.pieces.clear()
             new = set(split)
         for word in new:
             known[word] = self.encode_word(word)

@@ -166,10 +166,11 @@ def _groups(spark: SparkSession, links: DataFrame, work: str) -> DataFrame:
 
 def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                      threshold: int = 80) -> DataFrame:
-    """(id, text_key, n_shingles, component_id) for every row of ``docs``.
+    """(id, text_key, n_shingles, component_id, group_id) for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links, the row's own included;
-    ``text_key`` (xxhash64 of the text) tells apart rows that repeat an id with another text.
+    ``text_key`` (xxhash64 of the text) tells apart rows that repeat an id with another text, and
+    ``group_id`` their groups, which may then have the same smallest id.
     Null, empty and blank texts have no shingles and link with nothing: their component is
     their own id. Texts of fewer than ``size`` words are one shingle. Repeated rows appear as
     often as they are in ``docs``. A null id is passed over when a group's smallest id is
@@ -215,7 +216,7 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     smallest = labelled.filter("label IS NOT NULL").groupBy("label").agg(F.min("id").alias("smallest"))
     return (labelled.join(smallest, "label", "left")
             .select(F.col("id").alias(id_col), "text_key", F.col("n").alias("n_shingles"),
-                    F.coalesce("smallest", "id").alias("component_id")))
+                    F.coalesce("smallest", "id").alias("component_id"), F.col("label").alias("group_id")))
 
 
 def _open_pairs(lists: DataFrame, sizes: DataFrame, answers: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
