@@ -15,19 +15,12 @@ from pyspark.sql import functions as F
 def is_single_json(text: Column) -> Column:
     """True when the text is exactly one JSON value, white space around it allowed.
 
-    ``try_parse_json`` accepts text after a complete value, so the closing
-    character must also match the opening one.
+    ``try_parse_json`` accepts text after a complete value, so the text is parsed as the first
+    of two list items: only a single value leaves the second item, a mark, in its place.
     """
-    t = F.trim(text)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(t) > 1))
-        .otherwise(~t.rlike(r"\s"))
-    )
-    return F.try_parse_json(text).isNotNull() & F.coalesce(closes, F.lit(False))
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end-mark"]'))), "$", "array<variant>")
+    mark = F.try_variant_get(F.get(items, F.lit(1)), "$", "string")
+    return F.coalesce((F.size(items) == 2) & (mark == "end-mark"), F.lit(False))
 
 
 def _kind(v: Column) -> Column:
@@ -41,9 +34,9 @@ def _decoded(v: Column, path: str) -> Column:
 
 
 def parse_ts(text: Column) -> Column:
-    """Event time given as ISO-8601 text (UTC) or epoch milliseconds."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), F.timestamp_millis(text.try_cast("bigint"))).otherwise(
-        text.try_cast("timestamp")
+    """Event time given as ISO-8601 text (UTC) or epoch milliseconds; a time without a date is null."""
+    return F.when(text.rlike(r"^-?[0-9]+$"), F.timestamp_millis(text.try_cast("bigint"))).when(
+        text.rlike(r"^\s*[+-]?[0-9]{4,}"), text.try_cast("timestamp")
     )
 
 

@@ -8,6 +8,9 @@ whole-stage code generation, never as per-row Python.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
@@ -236,7 +239,7 @@ def unflatten(df: DataFrame, target: StructType, sep: str = ".") -> DataFrame:
             if not entries:
                 return F.array().cast(dtype)
             filled = [
-                F.when(F.coalesce(*[F.col(f"`{prefix}{sep}[{i}]{sep}{f.name}`").isNotNull() for f in dtype.elementType.fields]), F.lit(i + 1))
+                F.when(reduce(or_, [F.col(f"`{prefix}{sep}[{i}]{sep}{f.name}`").isNotNull() for f in dtype.elementType.fields]), F.lit(i + 1))
                 for i in idx
             ]
             keep = F.greatest(F.lit(0), *filled) if filled else F.lit(0)

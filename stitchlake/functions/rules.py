@@ -74,9 +74,9 @@ def _value_checks(rule: FieldRule, v: Column) -> list[tuple[str, Column]]:
     if rule.max_length is not None:
         checks.append(("max_length", v.isNotNull() & (F.char_length(v.cast("string")) > F.lit(rule.max_length))))
     if rule.minimum is not None:
-        checks.append(("minimum", v.isNotNull() & (v.cast("double") < F.lit(float(rule.minimum)))))
+        checks.append(("minimum", v.isNotNull() & (v.cast("string").try_cast("double") < F.lit(float(rule.minimum)))))
     if rule.maximum is not None:
-        checks.append(("maximum", v.isNotNull() & (v.cast("double") > F.lit(float(rule.maximum)))))
+        checks.append(("maximum", v.isNotNull() & (v.cast("string").try_cast("double") > F.lit(float(rule.maximum)))))
     return checks
 
 

@@ -118,54 +118,66 @@ def _condition(path: str, op: str, value: str) -> Column:
     elif op == "in":
         cond = attr.cast("string").isin([v for v in value.split(",")])
     elif op == ">=":
-        cond = attr.cast("double") >= F.lit(float(value))
+        cond = attr.cast("string").try_cast("double") >= F.lit(float(value))
     else:
         raise ValueError(f"unknown condition operator {op!r}")
     return F.coalesce(cond, F.lit(False))
 
 
-def membership_columns(audiences: list[Audience]) -> dict[str, Column]:
-    """Boolean column per audience, built with references resolved depth-first.
+def with_memberships(features: DataFrame, audiences: list[Audience]) -> tuple[DataFrame, dict[str, Column]]:
+    """``features`` with a boolean column per audience, and the column of each audience.
 
-    A reference to an unknown audience, or one closing a cycle, is false.
+    An audience's column comes after those it refers to, so a reference is a column and not a copy of
+    its condition. A reference to an unknown audience, or one closing a cycle, is false; an
+    audience on a cycle has a condition of its own for each way that leads there.
     """
     by_id = {a.audience_id: a for a in audiences}
-    built: dict[str, Column] = {}
-
-    def build(aid: str, stack: tuple) -> Column:
-        if aid in built:
-            return built[aid]
-        if aid not in by_id or aid in stack:
-            return F.lit(False)
-        a = by_id[aid]
-        cond = F.lit(True)
+    columns: dict[str, Column] = {}
+
+    def build(aid: str, stack: tuple) -> tuple[Column, bool]:
+        """The condition, and whether it holds wherever the audience is referred to."""
+        nonlocal features
+        if aid in columns:
+            return columns[aid], True
+        if aid not in by_id:
+            return F.lit(False), True
+        if aid in stack:
+            return F.lit(False), False
+        a, cond, whole = by_id[aid], F.lit(True), True
         for p, op, v in a.conditions:
             cond = cond & _condition(p, op, v)
         if a.event_type is not None:
             n = F.col(_event_name(a))
             cond = cond & ((n == 0) if int(a.min_events or 0) == 0 else (n >= int(a.min_events)))
-        for inc in a.include:
-            cond = cond & build(inc, stack + (aid,))
-        for exc in a.exclude:
-            cond = cond & ~build(exc, stack + (aid,))
-        if not stack:
-            built[aid] = cond
-        return cond
-
+        for refs, member in ((a.include, True), (a.exclude, False)):
+            for ref in refs:
+                found, known = build(ref, stack + (aid,))
+                cond, whole = cond & (found if member else ~found), whole and known
+        if whole or not stack:
+            name = f"in__{aid}"
+            features = features.withColumn(name, cond)
+            columns[aid] = F.col(f"`{name}`")
+            if not whole:  # holds for this audience itself, not for references that start elsewhere on the cycle
+                own[aid] = columns.pop(aid)
+                return own[aid], False
+            return columns[aid], True
+        return cond, False
+
+    own: dict[str, Column] = {}
     for a in audiences:
         build(a.audience_id, ())
-    return built
+    return features, columns | own
 
 
 def evaluate(fragments: DataFrame, events: DataFrame, audiences: list[Audience], as_of,
              chosen: list[str] | None = None) -> DataFrame:
-    """Members (audience_id, crm_id, status='realized') of the chosen audiences
-    (default: every active one), all evaluated in one pass."""
-    if chosen is None:
-        chosen = [a.audience_id for a in audiences if a.status == "active"]
+    """Members (audience_id, crm_id, status='realized') of the active audiences, or of those chosen
+    among them, all evaluated in one pass. An unknown audience has no members."""
+    active = [a.audience_id for a in audiences if a.status == "active"]
+    chosen = active if chosen is None else [a for a in chosen if a in active]
     features = customer_features(fragments, events, audiences, as_of)
-    cols = membership_columns(audiences)
-    members = F.array_compact(F.array(*[F.when(cols[aid], F.lit(aid)) for aid in chosen])) if chosen else F.array()
+    features, cols = with_memberships(features, audiences)
+    members = F.array_compact(F.array(*[F.when(cols[aid], F.lit(aid)) for aid in chosen])) if chosen else F.array().cast("array<string>")
     return features.select(
         F.explode(members).alias("audience_id"), "crm_id"
     ).withColumn("status", F.lit("realized"))

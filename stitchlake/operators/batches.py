@@ -5,54 +5,72 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stitchlake.session import storage_root
+
 
 def normalized_status(col: str = "status") -> Column:
     return F.coalesce(F.lower(F.trim(F.col(col))), F.lit("unknown"))
 
 
-def follow_successors(batches: DataFrame, max_hops: int = 1000, checkpoint_every: int = 5) -> DataFrame:
+def _doubled(steps: DataFrame, most: int) -> DataFrame:
+    """Walks ``(node, at, before, hops)`` extended to their ends, each round by the length reached so far.
+
+    A walk that runs into a cycle has no end; it is on the cycle after ``most`` steps or more.
+    """
+    walks, length = steps.checkpoint(), 1
+    while length <= most:
+        ahead = walks.select(F.col("node").alias("at"), F.col("at").alias("at2"), F.col("before").alias("before2"), F.col("hops").alias("hops2"))
+        walks = walks.join(ahead, "at").select("node", F.col("at2").alias("at"), F.coalesce("before2", "before").alias("before"),
+                                               (F.col("hops") + F.col("hops2")).alias("hops"), (F.col("hops2") > 0).alias("moved")).checkpoint()
+        length *= 2
+        if not walks.filter("moved").limit(1).count():
+            break
+    return walks.select("node", "at", "before", "hops")
+
+
+def follow_successors(batches: DataFrame) -> DataFrame:
     """(batch_id, active_batch_id, hops) by walking each batch's successor chain.
 
     The walk ends at a batch without successor, or whose successor is not in the
     table, or at the first batch seen twice (a cycle). When that last batch is a
     consolidation and the chain has more than one batch, the one before it is active.
-    Each step is a join of the unfinished walks with the batch table; walks carry
-    their visited list, and lineage is cut with a reliable checkpoint.
+    Walks double their length each round, so the number of joins grows with the logarithm of
+    the longest chain, and every round is a reliable checkpoint.
     """
-    links = batches.select("batch_id", "successor_id", "replay_reason")
-    ids = batches.select(F.col("batch_id").alias("_sid"))
-    walks = links.select(F.col("batch_id").alias("start"), F.array("batch_id").alias("path"), F.lit(False).alias("done"))
-    step = 0
-    finished = None
-    while True:
-        open_walks = walks.filter(~F.col("done"))
-        closed = walks.filter(F.col("done"))
-        finished = closed if finished is None else finished.unionByName(closed)
-        step += 1
-        if step > max_hops or open_walks.limit(1).count() == 0:
-            finished = finished.unionByName(open_walks)
-            break
-        cur = open_walks.withColumn("_last", F.element_at("path", -1))
-        nxt = cur.join(links.select(F.col("batch_id").alias("_last"), "successor_id"), "_last", "left")
-        nxt = nxt.join(ids, nxt["successor_id"] == ids["_sid"], "left")
-        ends = F.col("successor_id").isNull() | F.col("_sid").isNull()
-        repeat = F.array_contains("path", F.col("successor_id"))
-        walks = nxt.select(
-            "start",
-            F.when(ends, F.col("path")).otherwise(F.array_append("path", F.col("successor_id"))).alias("path"),
-            (ends | repeat).alias("done"),
-        )
-        if step % checkpoint_every == 0:
-            walks = walks.checkpoint()
-            finished = finished.checkpoint()
-    last = finished.withColumn("_last", F.element_at("path", -1))
-    last = last.join(links.select(F.col("batch_id").alias("_last"), F.col("replay_reason").alias("_reason")), "_last", "left")
-    back = (F.col("_reason") == "consolidation") & (F.size("path") > 1)
-    return last.select(
-        F.col("start").alias("batch_id"),
-        F.when(back, F.element_at("path", -2)).otherwise(F.col("_last")).alias("active_batch_id"),
-        (F.when(back, F.size("path") - 2).otherwise(F.size("path") - 1)).cast("int").alias("hops"),
-    )
+    storage_root(batches.sparkSession)
+    links = batches.groupBy("batch_id").agg(F.max("successor_id").alias("successor_id"), F.max("replay_reason").alias("reason")).checkpoint()
+    known = links.select(F.col("batch_id").alias("next"))
+    after = links.join(known, F.col("successor_id") == F.col("next"), "left").select(F.col("batch_id").alias("node"), "next")
+    count = links.count()
+
+    def steps(df: DataFrame) -> DataFrame:
+        return df.select("node", F.coalesce("next", "node").alias("at"), F.when(F.col("next").isNotNull(), F.col("node")).alias("before"),
+                         F.col("next").isNotNull().cast("int").alias("hops"))
+
+    walks = _doubled(steps(after), count)
+    ends = after.filter("next IS NULL").select(F.col("node").alias("at"))
+    finished = walks.join(ends, "at", "left_semi").select("node", "at", "before", "hops")
+    endless = walks.join(ends, "at", "left_anti")
+    if endless.limit(1).count():
+        cycle = endless.select(F.col("at").alias("node")).distinct()
+        on_cycle = after.join(cycle, "node", "left_semi").checkpoint()
+        # the cycle's smallest batch names it: walk on, keeping the smallest batch passed
+        lap, length = on_cycle.select("node", F.col("next").alias("at"), F.col("node").alias("low")), 1
+        while length <= count:
+            ahead = lap.select(F.col("node").alias("at"), F.col("at").alias("at2"), F.col("low").alias("low2"))
+            lap = lap.join(ahead, "at").select("node", F.col("at2").alias("at"), F.least("low", "low2").alias("low")).checkpoint()
+            length *= 2
+        sizes = lap.groupBy("low").agg(F.count("*").cast("int").alias("size"))
+        entry = (lap.join(sizes, "low").select(F.col("node").alias("at"), "size")
+                 .join(on_cycle.select(F.col("next").alias("at"), F.col("node").alias("behind")), "at"))
+        stop = after.join(endless.select("node"), "node", "left_semi").join(cycle.withColumn("stop", F.lit(True)), "node", "left")
+        to_cycle = _doubled(steps(stop.select("node", F.when(F.col("stop").isNull(), F.col("next")).alias("next"))), count)
+        finished = finished.unionByName(to_cycle.join(entry, "at").select("node", "at", F.col("behind").alias("before"),
+                                                                          (F.col("hops") + F.col("size")).alias("hops")))
+    last = finished.join(links.select(F.col("batch_id").alias("at"), "reason"), "at")
+    back = F.coalesce(F.col("reason") == "consolidation", F.lit(False)) & (F.col("hops") > 0)
+    return last.select(F.col("node").alias("batch_id"), F.when(back, F.col("before")).otherwise(F.col("at")).alias("active_batch_id"),
+                       (F.col("hops") - back.cast("int")).cast("int").alias("hops"))
 
 
 def _between(text: Column, pattern: str) -> Column:

@@ -128,14 +128,27 @@ def name_similarity(sources: DataFrame, destinations: DataFrame) -> DataFrame:
     )
 
 
-def diff_artifacts(base: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """Artifacts added (target only), missing (base only) or changed (same key, different content)."""
-    def hashed(df: DataFrame, name: str) -> DataFrame:
-        rest = [c for c in df.columns if c not in keys]
-        return df.select(*keys, F.sha2(F.to_json(F.struct(*rest)), 256).alias(name))
+def diff_environments(artifacts: DataFrame, base: str, targets: list[str] | None = None) -> DataFrame:
+    """(target, kind, name, change, differing_paths) for artifacts that differ from the base environment.
 
-    both = hashed(base, "_b").join(hashed(target, "_t"), keys, "full")
-    change = (
-        F.when(F.col("_b").isNull(), "added").when(F.col("_t").isNull(), "missing").when(F.col("_b") != F.col("_t"), "changed")
-    )
-    return both.select(*keys, change.alias("change")).filter(F.col("change").isNotNull())
+    Artifacts correspond by kind and name; of several in one environment the one modified last
+    counts. Properties are compared as sets of (path, value), entries without a path left out.
+    """
+    named = F.filter(F.coalesce("properties", F.array().cast("array<struct<path:string,value:string>>")), lambda p: p["path"].isNotNull())
+    pairs = F.array_distinct(F.transform(named, lambda p: F.struct(p["path"].alias("path"), p["value"].cast("string").alias("value"))))
+    newest = (artifacts.filter(F.col("environment").isNotNull()).groupBy("environment", "kind", "name")
+              .agg(F.max_by(F.struct("description", pairs.alias("properties")), F.struct("modified_at", "artifact_id")).alias("d")))
+    there = newest.filter(F.col("environment") != base if targets is None else F.col("environment").isin(targets))
+    environments = there.select(F.col("environment").alias("target")).distinct()
+    ours = newest.filter(F.col("environment") == base).select("kind", "name", F.col("d").alias("b")).crossJoin(F.broadcast(environments))
+    theirs = there.select(F.col("environment").alias("t_target"), F.col("kind").alias("t_kind"), F.col("name").alias("t_name"), F.col("d").alias("t"))
+    same = (F.col("target") == F.col("t_target")) & F.col("kind").eqNullSafe(F.col("t_kind")) & F.col("name").eqNullSafe(F.col("t_name"))
+    both = ours.join(theirs, same, "full")
+    one_side = F.concat(F.array_except("b.properties", "t.properties"), F.array_except("t.properties", "b.properties"))
+    paths = F.array_sort(F.array_distinct(F.transform(one_side, lambda p: p["path"])))
+    differs = (F.size(paths) > 0) | ~F.col("b.description").eqNullSafe(F.col("t.description"))
+    change = F.when(F.col("t").isNull(), "missing").when(F.col("b").isNull(), "added").when(differs, "changed")
+    in_base = F.col("b").isNotNull()
+    return both.select(F.coalesce("target", "t_target").alias("target"), F.when(in_base, F.col("kind")).otherwise(F.col("t_kind")).alias("kind"),
+                       F.when(in_base, F.col("name")).otherwise(F.col("t_name")).alias("name"), change.alias("change"),
+                       F.when(change == "changed", paths).alias("differing_paths")).filter("change IS NOT NULL")

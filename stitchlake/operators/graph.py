@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stitchlake.session import storage_root
 from stitchlake.sources.storage import list_dir, path_exists
 
 
@@ -48,7 +49,7 @@ def _saved(spark: SparkSession, state_dir: str, name: str, build: Callable[[], D
     return spark.read.parquet(done[0])
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str, max_rounds: int = 200,
+def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str, max_rounds: int | None = None,
                          src: str = "src", dst: str = "dst", initial: DataFrame | None = None) -> DataFrame:
     """(node, cluster_id) for every node of ``edges(src, dst)``; cluster_id = smallest node in its component.
 
@@ -60,6 +61,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
     State under ``state_dir``: ``nodes`` (node -> id), ``edges`` (undirected edges
     of ids) and ``round=N`` (labels after round N). A rerun on the same folder resumes.
 
+    ``max_rounds`` stops a run early, to be resumed on the same folder; its labels are not final then.
+
     ``initial`` (node, cluster_id) may hold the clustering of an earlier graph whose
     links are all still present, such as yesterday's links: every earlier cluster
     id is the smallest node of a part of its component, so it is a valid starting
@@ -102,7 +105,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
     rnd = start
     # a round read back from storage is checked once; written rounds count their changes while writing
     changed = labels.filter("changed").limit(1).count()
-    while rnd < max_rounds and changed > 0:
+    while changed > 0 and (max_rounds is None or rnd < max_rounds):
         rnd += 1
         out = _fresh(spark, f"{state_dir}/round={rnd}")
         seen = Observation(f"round-{rnd}")
@@ -173,25 +176,25 @@ def cluster_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return per.select("cluster_id", "nodes", "nodes_before", "clusters_before", change.alias("change"))
 
 
-def reachable(edges: DataFrame, roots: DataFrame, max_depth: int = 50) -> DataFrame:
+def reachable(edges: DataFrame, roots: DataFrame, max_depth: int | None = None) -> DataFrame:
     """(root, node, depth): nodes reachable from each root by one or more edges, shortest depth.
 
     Breadth-first: each level joins the frontier with the edges and drops pairs
     already reached (the visited set), so cycles end. ``edges(src, dst)``,
     ``roots(root)``; a root reached again through a cycle appears with the cycle length.
     """
-    e = edges.select("src", "dst").distinct()
+    storage_root(edges.sparkSession)
+    e = edges.select("src", "dst").distinct().checkpoint()
     frontier = roots.select(F.col("root"), F.col("root").alias("node"))
     visited = None
     depth = 0
-    while depth < max_depth:
+    while max_depth is None or depth < max_depth:
         depth += 1
         step = frontier.join(e, frontier["node"] == e["src"]).select("root", F.col("dst").alias("node")).distinct()
         if visited is not None:
             step = step.join(visited.select("root", "node"), ["root", "node"], "left_anti")
-        step = step.cache()
+        step = step.checkpoint()
         if step.limit(1).count() == 0:
-            step.unpersist()
             break
         level = step.withColumn("depth", F.lit(depth))
         visited = level if visited is None else visited.unionByName(level)

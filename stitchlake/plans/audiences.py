@@ -198,7 +198,7 @@ def audience_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audiences reachable through include/exclude references, with shortest depth."""
     d = Tables(spark, base_dir).audience_definitions
     roots = d.select(F.col("audience_id").alias("root"))
-    reach = graph.reachable(_audience_edges(d), roots, max_depth=50)
+    reach = graph.reachable(_audience_edges(d), roots)
     return reach.select(F.col("root").alias("audience_id"), F.col("node").alias("depends_on"), F.col("depth").cast("int"))
 
 

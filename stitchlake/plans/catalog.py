@@ -42,7 +42,7 @@ def observed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 FIELD_AVAILABILITY_SQL = "WITH obs AS (" + OBSERVED_FIELDS_SQL + """)
-SELECT r.dataset_id, s.path, CASE WHEN coalesce(o.filled, 0) > 0 THEN 'schema_dataset' ELSE 'schema_only' END AS availability
+SELECT DISTINCT r.dataset_id, s.path, CASE WHEN coalesce(o.filled, 0) > 0 THEN 'schema_dataset' ELSE 'schema_only' END AS availability
 FROM dataset_registry r JOIN schema_fields s ON s.schema_id = r.schema_id
 LEFT JOIN obs o ON o.dataset_id = r.dataset_id AND o.path = s.path
 WHERE r.kind = 'record' AND s.type NOT IN ('object', 'array')
@@ -58,7 +58,7 @@ def field_availability(spark: SparkSession, base_dir: str) -> DataFrame:
     reg = t.dataset_registry.filter(F.col("kind") == "record").join(present, "dataset_id", "left_semi")
     declared = reg.select("dataset_id", "schema_id").join(
         t.schema_fields.filter(~F.col("type").isin("object", "array")).select("schema_id", "path"), "schema_id"
-    )
+    ).select("dataset_id", "path").distinct()
     out = declared.join(obs, ["dataset_id", "path"], "left")
     avail = F.when(F.coalesce(F.col("filled"), F.lit(0)) > 0, "schema_dataset").otherwise("schema_only")
     return out.select("dataset_id", "path", avail.alias("availability"))
@@ -108,24 +108,25 @@ FROM sc LEFT JOIN ds USING (path) LEFT JOIN fl USING (path) LEFT JOIN au USING (
 """
 
 SEARCH_FIELDS_SQL = """
-SELECT schema_id, path, title FROM schema_fields
+SELECT schema_id, path, min(title) AS title FROM schema_fields
 WHERE contains(lower(string_split(path, '.')[-1]), 'name') OR contains(lower(path), 'name') OR contains(lower(title), 'name')
+GROUP BY schema_id, path
 """
 
 
 def search_fields(spark: SparkSession, base_dir: str, text: str = "name", partial: bool = True, case_sensitive: bool = False) -> DataFrame:
     c = Tables(spark, base_dir).schema_fields
-    return cat.search_fields(c, text, partial, case_sensitive).select("schema_id", "path", "title")
+    return cat.search_fields(c, text, partial, case_sensitive).groupBy("schema_id", "path").agg(F.min("title").alias("title"))
 
 
-SEARCH_ATTRIBUTES_SQL = "SELECT schema_id, path FROM schema_fields WHERE type = 'string' AND field_group = 'contact'"
+SEARCH_ATTRIBUTES_SQL = "SELECT DISTINCT schema_id, path FROM schema_fields WHERE type = 'string' AND field_group = 'contact'"
 
 
 def search_attributes(spark: SparkSession, base_dir: str, attrs: dict | None = None, regex: bool = False,
                       join: str = "inner") -> DataFrame:
     attrs = attrs or {"type": "string", "field_group": "contact"}
     c = Tables(spark, base_dir).schema_fields
-    return cat.search_attributes(c, attrs, regex, join).select("schema_id", "path")
+    return cat.search_attributes(c, attrs, regex, join).select("schema_id", "path").distinct()
 
 
 UNION_SCHEMA_SQL = """
@@ -165,7 +166,7 @@ FROM schema_fields
 
 def query_path(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog paths as data paths: '[]{}' and '[]' removed, '/' as '.', with depth = dots."""
-    c = Tables(spark, base_dir).schema_fields
+    c = Tables(spark, base_dir).schema_fields.select("schema_id", "path").distinct()
     q = F.regexp_replace(F.regexp_replace(F.col("path"), r"\[\]\{\}|\[\]", ""), "/", ".")
     return c.select("schema_id", "path", q.alias("query_path")).withColumn(
         "depth", (F.length("query_path") - F.length(F.regexp_replace("query_path", r"\.", ""))).cast("int")
@@ -211,31 +212,13 @@ def retarget_mapping(spark: SparkSession, base_dir: str, tenant: str = "acme") -
     ).distinct()
 
 
-def artifact_diff(spark: SparkSession, base_dir: str, target_dir: str | None = None,
-                  base_schema: str = "sch_profile", target_schema: str = "sch_profile_v2") -> DataFrame:
-    """Artifacts added, missing or changed between a base and a target environment.
+def artifact_diff(spark: SparkSession, base_dir: str, base: str = "dev", targets: list[str] | None = None) -> DataFrame:
+    """Artifacts that differ between a base environment and each target (default: all others), for syncing them.
 
-    Artifacts are catalog rows: datasets, dataflows, audiences, policies and
-    schema fields, each keyed by kind and id with a hash of its definition. With
-    ``target_dir`` the same tables of another environment are compared; without
-    it, the profile schema and its next version stand for the two environments.
+    'missing' stands in the base only, 'added' in the target only, 'changed' in both with another
+    description or other properties; ``differing_paths`` are the paths of properties found on one side only.
     """
-    base = _artifacts(Tables(spark, base_dir), base_schema)
-    target = _artifacts(Tables(spark, target_dir or base_dir), base_schema if target_dir else target_schema)
-    return cat.diff_artifacts(base, target, ["kind", "id"])
-
-
-def _artifacts(t: Tables, schema_id: str) -> DataFrame:
-    def rows(df: DataFrame, kind: str, key: str) -> DataFrame:
-        return df.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), F.to_json(F.struct(*df.columns)).alias("definition"))
-
-    fields = t.schema_fields.filter(F.col("schema_id") == schema_id).drop("schema_id")
-    out = rows(fields, "field", "path")
-    if schema_id == "sch_profile":
-        for df, kind, key in ((t.dataset_registry, "dataset", "dataset_id"), (t.dataflows, "dataflow", "flow_id"),
-                              (t.audience_definitions, "audience", "audience_id"), (t.usage_policies, "policy", "policy_id")):
-            out = out.unionByName(rows(df, kind, key))
-    return out
+    return cat.diff_environments(Tables(spark, base_dir).environment_artifacts, base, targets)
 
 
 NAME_CONTAINS_SQL = """

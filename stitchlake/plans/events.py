@@ -18,6 +18,7 @@ from stitchlake.operators.sizing import broadcast_if_small
 from stitchlake.plans.common import DEFAULT_AS_OF
 from stitchlake.plans.ingestion import lookback_minutes
 from stitchlake.session import new_run_dir
+from stitchlake.sources.files import DELIMITED_OPTIONS
 from stitchlake.sources.storage import create_dataset, dir_size, insert_into_dataset, list_dir, path_exists, write_and_read
 from stitchlake.sources.tables import Tables
 
@@ -104,8 +105,9 @@ def computed_attributes(spark: SparkSession, base_dir: str, as_of: str = DEFAULT
 PROFILE_EVENTS_SQL = """
 WITH cust AS (SELECT DISTINCT crm_id FROM profile_fragments WHERE crm_id IS NOT NULL),
 ev AS (SELECT DISTINCT * FROM experience_events WHERE ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2025-07-01 00:00:00+00'),
-ce AS (SELECT DISTINCT c.id AS crm_id, event_id, ts, event_type FROM (
-        SELECT unnest(list_filter(identities, lambda x: x.namespace = 'CRMID')) AS c, event_id, ts, event_type FROM ev)),
+ce AS (SELECT c.id AS crm_id, event_id, ts, event_type FROM (
+        SELECT unnest(list_filter(identities, lambda x: x.namespace = 'CRMID')) AS c, event_id, ts, event_type FROM ev)
+       QUALIFY row_number() OVER (PARTITION BY c.id, event_id ORDER BY ts DESC, event_type DESC NULLS LAST) = 1),
 r AS (SELECT ce.*, row_number() OVER (PARTITION BY crm_id ORDER BY ts DESC, event_id) AS rank FROM ce JOIN cust USING (crm_id))
 SELECT crm_id, event_id, ts, event_type, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 1000
 """
@@ -121,7 +123,9 @@ def profile_events(spark: SparkSession, base_dir: str, start: str = "2025-01-01
     t = Tables(spark, base_dir)
     cust = t.profile_fragments.filter(F.col("crm_id").isNotNull()).select("crm_id").distinct()
     ev = t.experience_events.filter((F.col("ts") >= F.lit(start).cast("timestamp")) & (F.col("ts") < F.lit(end).cast("timestamp")))
-    ce = crm_events(ev.distinct()).distinct().join(cust, "crm_id")
+    # copies of an event count once, with the newest time
+    ce = (crm_events(ev).groupBy("crm_id", "event_id").agg(F.max(F.struct("ts", "event_type")).alias("e"))
+          .select("crm_id", "event_id", "e.*").join(cust, "crm_id"))
     w = Window.partitionBy("crm_id").orderBy(F.col("ts").desc(), F.col("event_id").asc())
     ranked = ce.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select("crm_id", "event_id", "ts", "event_type", F.col("rank").cast("int"))
@@ -341,22 +345,32 @@ def export_incremental(spark: SparkSession, df: DataFrame, target: str, file_typ
                        compression: str | None = None, watermark=None, watermark_col: str = "received_at") -> DataFrame:
     """Export rows newer than the watermark into a new dated folder, then record the new watermark.
 
-    The watermark is read from ``<target>/_watermarks`` when not given; it is
-    written only after the data folder is committed, so a stopped run is redone
-    from the previous watermark and committed rows are never exported twice.
+    Each export first notes its folder and the newest arrival it will hold in ``<target>/_watermarks``; the
+    note counts once that folder is committed. So a run that stopped at any point is redone from the
+    watermark before it, and committed rows are never exported twice. Watermarks are microseconds
+    since 1970 in UTC, whatever the time zone of the machine; text files keep microseconds and quoted line breaks.
     Returns one row: rows_exported, new_watermark, files_written, bytes_written, seconds.
     """
     started = time.time()
     marks = f"{target}/_watermarks"
-    if watermark is None and path_exists(spark, marks):
-        stored = spark.read.json(marks)
-        if stored.head(1):
-            watermark = stored.agg(F.max(F.col("watermark").cast("timestamp"))).first()[0]
-    rows = df if watermark is None else df.filter(F.col(watermark_col) > F.lit(watermark).cast("timestamp"))
-    obs = Observation("export")
-    rows = rows.observe(obs, F.count(F.lit(1)).alias("n"), F.max(watermark_col).alias("hi"))
+    mark = None
+    if watermark is not None:
+        mark = spark.range(1).select(F.unix_micros(F.lit(watermark).cast("timestamp"))).first()[0]
+    elif path_exists(spark, marks):
+        notes = spark.read.schema("folder string, micros long").json(marks).orderBy(F.desc("micros")).toLocalIterator()
+        mark = next((n.micros for n in notes if path_exists(spark, f"{target}/{n.folder}/_SUCCESS")), None)
+    arrived = F.unix_micros(watermark_col)
+    rows = df if mark is None else df.filter(F.col(watermark_col) > F.timestamp_micros(F.lit(mark)))
+    newest = rows.agg(F.max(arrived)).first()[0]
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    folder = f"{target}/{stamp}-{uuid.uuid4().hex[:8]}"
+    name = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    folder = f"{target}/{name}"
+    if newest is not None:
+        spark.createDataFrame([(name, newest)], "folder string, micros long").write.mode("append").json(marks)
+        rows = rows.filter(F.col(watermark_col).isNull() | (F.col(watermark_col) <= F.timestamp_micros(F.lit(newest))))
+        mark = newest
+    obs = Observation("export")
+    rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
     fmt = {"delimited": "csv"}.get(file_type, file_type)
     # default codecs: zstd for parquet, gzip for text formats
     compression = compression or {"parquet": "zstd"}.get(fmt, "gzip")
@@ -368,22 +382,18 @@ def export_incremental(spark: SparkSession, df: DataFrame, target: str, file_typ
                 out = out.withColumn(f.name, F.to_json(f.name))
     writer = out.write.format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**DELIMITED_OPTIONS)
+    if fmt in ("csv", "json"):
+        writer = writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if compression:
         writer = writer.option("compression", compression)
     writer.save(folder)
-    got = obs.get
-    n, hi = got.get("n", 0), got.get("hi")
-    new_mark = hi if hi is not None else watermark
-    if new_mark is not None:
-        spark.createDataFrame([(str(new_mark),)], "watermark string").write.mode("append").json(marks)
     files, size = dir_size(spark, folder)
     result = spark.createDataFrame(
-        [(int(n), files, size, float(time.time() - started))],
-        "rows_exported bigint, files_written bigint, bytes_written bigint, seconds double",
+        [(int(obs.get.get("n", 0)), mark, files, size, float(time.time() - started))],
+        "rows_exported bigint, micros bigint, files_written bigint, bytes_written bigint, seconds double",
     )
-    return result.select("rows_exported", F.lit(new_mark).cast("timestamp").alias("new_watermark"), "files_written",
-                         "bytes_written", "seconds")
+    return result.select("rows_exported", F.timestamp_micros("micros").alias("new_watermark"), "files_written", "bytes_written", "seconds")
 
 
 def export_events_incremental(spark: SparkSession, base_dir: str, file_type: str = "parquet", compression: str | None = None,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from stitchlake.functions.identity import first_id, normalize_email
 from stitchlake.operators import profiles as prof
 from stitchlake.plans.common import DEFAULT_AS_OF
 from stitchlake.session import new_run_dir
-from stitchlake.sources.storage import path_exists, write_and_read
+from stitchlake.sources.storage import list_dir, path_exists, write_and_read
 from stitchlake.sources.tables import Tables
 
 _MERGED_COLUMNS = """
@@ -164,50 +166,30 @@ GROUP BY crm_id
 """
 
 
-def upsert_profiles(spark: SparkSession, base_dir: str, state_dir: str | None = None, min_step_rows: int = 1_000_000) -> DataFrame:
-    """Apply fragments of upsert-enabled datasets batch by batch to a stored profile table.
+def upsert_profiles(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the fragments of upsert-enabled datasets into a stored profile table, batch by batch.
 
-    Batches run in (created_at, batch_id) order, grouped into steps; after each
-    step the table is written as ``step=N``, so a rerun on the same
-    ``state_dir`` resumes after the last step. A step takes batches until its
-    change rows reach the rows applied so far (at least ``min_step_rows``), so
-    steps grow geometrically and the stored table is rewritten a logarithmic
-    number of times, not once per batch. The merge does not depend on batch order
-    or repeats, so grouping batches leaves the result unchanged.
+    Each version of the table stands in a folder of its own beside the ids of the batches it holds, which
+    are written last and so complete it. A run merges the batches that the newest complete version
+    lacks, also ones older than those applied; the merge doesn't depend on batch order or
+    repeats, so they are merged in one pass. A stopped run leaves the version before it in force.
     """
     t = Tables(spark, base_dir)
     state_dir = state_dir or new_run_dir(spark, "upsert_profiles")
     enabled = t.dataset_registry.filter("upsert_enabled").select("dataset_id")
     frags = t.profile_fragments.join(enabled, "dataset_id", "left_semi").filter(F.col("crm_id").isNotNull())
-    order = (
-        frags.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-        .join(t.ingest_batches.select("batch_id", "created_at"), "batch_id", "left")
-        .orderBy(F.col("created_at").asc_nulls_last(), "batch_id")
-        .collect()
-    )  # one row per batch: the apply order of the run and its size
-    steps: list[list] = []
-    applied = step_rows = 0
-    for r in order:
-        if not steps or step_rows >= max(min_step_rows, applied):
-            steps.append([])
-            applied += step_rows
-            step_rows = 0
-        steps[-1].append(r["batch_id"])
-        step_rows += r["rows"]
-    stored = None
-    done = -1
-    for i in range(len(steps)):
-        if path_exists(spark, f"{state_dir}/step={i}/_SUCCESS"):
-            done = i
-    if done >= 0:
-        stored = spark.read.parquet(f"{state_dir}/step={done}")
-    for i in range(done + 1, len(steps)):
-        chunk = frags.filter(F.col("batch_id").isin(steps[i]))
-        nxt = prof.upsert(stored, chunk, UPSERT_ATTRIBUTES)
-        stored = write_and_read(spark, nxt, f"{state_dir}/step={i}", key="crm_id")
-    if stored is None:
-        return spark.createDataFrame([], "crm_id string, first_name string, last_name string, email string, phone string, "
-                                     "country_code string, loyalty_tier string, loyalty_points bigint, last_updated timestamp")
+    versions = sorted(v for v in list_dir(spark, state_dir) if v.startswith("version-") and path_exists(spark, f"{state_dir}/{v}/batches/_SUCCESS"))
+    stored, number = None, 0
+    if versions:
+        stored, number = spark.read.parquet(f"{state_dir}/{versions[-1]}/profiles"), int(versions[-1].split("-")[1]) + 1
+        applied = spark.read.parquet(f"{state_dir}/{versions[-1]}/batches")
+        new = frags.select("batch_id").distinct().join(applied, F.col("batch_id").eqNullSafe(F.col("applied_id")), "left_anti")
+        frags = frags.join(new.select(F.col("batch_id").alias("_new")), F.col("batch_id").eqNullSafe(F.col("_new")), "left_semi")
+    if stored is None or frags.limit(1).count():
+        version = f"{state_dir}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+        stored = write_and_read(spark, prof.upsert(stored, frags, UPSERT_ATTRIBUTES), f"{version}/profiles", key="crm_id")
+        batches = frags.select(F.col("batch_id").alias("applied_id")).distinct()
+        (batches.unionByName(applied) if versions else batches).write.parquet(f"{version}/batches")
     return prof.upsert_values(stored, UPSERT_ATTRIBUTES)
 
 
@@ -420,7 +402,7 @@ def flatten_profiles(spark: SparkSession, base_dir: str, max_items: int = 3) ->
 def profile_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON document of each fragment (dates as YYYY-MM-DD, timestamps ISO-8601)."""
     f = Tables(spark, base_dir).profile_fragments
-    return f.select("fragment_id", F.to_json(F.struct(*[F.col(c) for c in f.columns])).alias("doc"))
+    return f.select("fragment_id", F.to_json(F.struct(*[F.col(c) for c in f.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("doc"))
 
 
 SELECT_PATHS_SQL = "SELECT crm_id, person.first_name AS first_name, contact.email AS email, home.country_code AS country_code FROM profile_fragments"

@@ -209,7 +209,7 @@ def stream_audience_evaluation(spark: SparkSession, base_dir: str, as_of: str =
                 F.explode(F.filter("identities", lambda x: x["namespace"] == "CRMID")).alias("_c"))
         .select(F.col("_c.id").alias("crm_id"), "event_id", "event_type", "ts", "received_at")
         .withWatermark("received_at", delay)
-        .dropDuplicatesWithinWatermark(["crm_id", "event_id"])
+        .dropDuplicatesWithinWatermark(["crm_id", "event_id", "event_type"])
     )
     events_log = f"{run}/qualifying_events"
     membership = f"{run}/membership"

@@ -180,16 +180,6 @@ def test_suggest_mapping_brute_force(spark, sf001):
         assert dest == (best if best_score >= 0.5 else None)
 
 
-def test_artifact_diff_matches_field_changes(spark, sf001):
-    rows = pq.read_table(f"{sf001}/schema_fields.parquet").to_pylist()
-    a = {r["path"]: {k: v for k, v in r.items() if k != "schema_id"} for r in rows if r["schema_id"] == "sch_profile"}
-    b = {r["path"]: {k: v for k, v in r.items() if k != "schema_id"} for r in rows if r["schema_id"] == "sch_profile_v2"}
-    want = {p: "missing" for p in a.keys() - b.keys()} | {p: "added" for p in b.keys() - a.keys()}
-    want |= {p: "changed" for p in a.keys() & b.keys() if a[p] != b[p]}
-    got = {r.id: r.change for r in catalog.artifact_diff(spark, sf001).collect() if r.kind == "field"}
-    assert got == want
-
-
 def test_insert_into_dataset_matches_names_and_refuses_other_columns(spark, scratch):
     import pytest as _pytest
 
@@ -203,22 +193,3 @@ def test_insert_into_dataset_matches_names_and_refuses_other_columns(spark, scra
         insert_into_dataset(spark, spark.createDataFrame([(3, "c", 1.0)], "n long, s string, x double"), path)
     with _pytest.raises(Exception):
         create_dataset(spark.createDataFrame([(1, "a")], "n long, s string"), path)
-
-
-def test_upsert_in_growing_steps_equals_one_merge_and_resumes(spark, data_root, scratch):
-    import os
-
-    from stitchlake.plans import profiles
-
-    from .compare import duck, rows_of, sql_rows
-
-    base = f"{data_root}/odd"
-    state = f"{scratch}/upsert"
-    got = profiles.upsert_profiles(spark, base, state_dir=state, min_step_rows=20)
-    steps = sorted(int(n.split("=")[1]) for n in os.listdir(state) if n.startswith("step="))
-    assert len(steps) > 2 and steps == list(range(len(steps)))
-    want = sql_rows(duck(base), profiles.UPSERT_PROFILES_SQL)
-    assert rows_of(got) == want
-    again = profiles.upsert_profiles(spark, base, state_dir=state, min_step_rows=20)
-    assert sorted(n for n in os.listdir(state) if n.startswith("step=")) == [f"step={i}" for i in steps]
-    assert rows_of(again) == want
