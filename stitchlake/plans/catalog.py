@@ -157,7 +157,7 @@ def schema_diff(spark: SparkSession, base_dir: str, a: str = "sch_profile", b: s
 
 
 QUERY_PATH_SQL = """
-SELECT schema_id, path, replace(replace(replace(path, '[]{}', ''), '[]', ''), '/', '.') AS query_path,
+SELECT DISTINCT schema_id, path, replace(replace(replace(path, '[]{}', ''), '[]', ''), '/', '.') AS query_path,
        CAST(length(replace(replace(replace(path, '[]{}', ''), '[]', ''), '/', '.'))
           - length(replace(replace(replace(replace(path, '[]{}', ''), '[]', ''), '/', '.'), '.', '')) AS INTEGER) AS depth
 FROM schema_fields
