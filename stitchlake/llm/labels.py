@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                   limits: dict[int, int], extra: tuple[str, ...] = ()) -> dict[str, list]:
+                   limits: dict[int, int], extra: tuple[str, ...] = (), prepare: Callable[[Column], Column] = lambda text: text) -> dict[str, list]:
     """Texts and labels of at most ``limits[value]`` documents of each label value, as lists by column.
 
     The ids are drawn by hash, so the sample doesn't depend on the order of rows. An id with
     several labels counts with the largest. The sample is bounded by ``limits``, so its ids
-    can be broadcast and its texts fit the driver.
+    can be broadcast and its texts fit the driver. ``prepare`` turns the drawn texts into what the
+    classifier needs of them, before they leave the executors.
     """
     known = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
              .filter("_id IS NOT NULL AND _label IS NOT NULL").groupBy("_id").agg(F.max("_label").alias("_label")))
@@ -25,5 +28,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
             .join(F.broadcast(drawn), "_id").groupBy("_id").agg(
                 F.first("_label").alias("label"), F.min_by(F.struct("_text", *[f"_x_{c}" for c in extra]), F.xxhash64("_text")).alias("d"))
             .orderBy(F.xxhash64("_id"), "_id")
-            .select("label", F.col("d._text").alias("text"), *[F.col(f"d._x_{c}").alias(c) for c in extra]).toArrow())
-    return {c: rows[c].to_pylist() for c in rows.column_names}
+            .select("label", prepare(F.col("d._text")).alias("text"), *[F.col(f"d._x_{c}").alias(c) for c in extra]).toArrow())
+    out = {}
+    for c in rows.column_names:
+        out[c] = rows[c].to_pylist()
+        rows = rows.drop_columns(c)
+    return out

@@ -47,6 +47,16 @@ def text_features(text: str | None) -> np.ndarray:
     return np.concatenate((np.sqrt(shares), np.sqrt(steps), rest))
 
 
+def packed_features(text: Column) -> Column:
+    """The content view of a text column as the bytes of its numbers."""
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_features(t).tobytes() for t in texts], dtype=object)
+
+    return pack(text)
+
+
 def page_features(lang: str | None, source: str | None, length: float | None) -> np.ndarray:
     """Metadata view: hashed language and source, and the stated length on a log scale; nulls are values of their own."""
     out = np.zeros(2 * _SLOTS + 4)
@@ -115,18 +125,18 @@ def quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     None when the labels hold fewer than two classes: every document then scores 1.
     """
     pages = (lang_col, source_col, length_col)
-    rows = labelled_texts(docs, labels, id_col, text_col, label_col, {1: max_labelled, 0: max_labelled}, pages)
+    rows = labelled_texts(docs, labels, id_col, text_col, label_col, {1: max_labelled, 0: max_labelled}, pages, packed_features)
     y = np.array(rows["label"], dtype=float)
     held = np.arange(len(y)) % 4 == 0
     if min(len(set(y[held])), len(set(y[~held]))) < 2:
         return None
     unlabelled = docs.select(id_col).join(labels.select(id_col), id_col, "left_anti").select(id_col, F.lit(0).alias(label_col))
-    pool = labelled_texts(docs, unlabelled, id_col, text_col, label_col, {0: max_pool}, pages)
-    view = lambda r: (np.array([text_features(t) for t in r["text"]]).reshape(len(r["text"]), -1),
+    pool = labelled_texts(docs, unlabelled, id_col, text_col, label_col, {0: max_pool}, pages, packed_features)
+    view = lambda r: (np.frombuffer(b"".join(r["text"])).reshape(len(r["text"]), len(text_features(""))),
                       np.array([page_features(*p) for p in zip(*[r[c] for c in pages], strict=True)]).reshape(len(r["text"]), -1))
     text, page = view(rows)
     pool_text, pool_page = view(pool)
-    return co_train(text, page, y, pool_text.reshape(-1, text.shape[1]), pool_page.reshape(-1, page.shape[1]))
+    return co_train(text, page, y, pool_text, pool_page.reshape(-1, page.shape[1]))
 
 
 def quality_score(model: dict[str, np.ndarray] | None, text: Column, lang: Column, source: Column, length: Column) -> Column:

@@ -76,13 +76,14 @@ def train(texts: list[str], labels: np.ndarray, dims: int = 4, steps: int = 250,
     At scoring time softmax(W . mean of vectors) needs only W . vector of every n-gram.
     """
     rows = []
-    for a, b, doc, bucket, weight in word_grams(texts):
-        order = np.argsort(doc, kind="stable")
-        cuts = np.searchsorted(doc[order], np.arange(b - a + 1))
-        for i in range(b - a):
-            mine = order[cuts[i]:cuts[i + 1]]
-            ids, inverse = np.unique(bucket[mine], return_inverse=True)
-            rows.append((ids, np.bincount(inverse, weights=weight[mine], minlength=len(ids)).astype(np.float32)))
+    for at in range(0, len(texts), 32):  # few at a time: a group of n-grams takes about a hundred times its text
+        for a, b, doc, bucket, weight in word_grams(texts[at:at + 32]):
+            order = np.argsort(doc, kind="stable")
+            cuts = np.searchsorted(doc[order], np.arange(b - a + 1))
+            for i in range(b - a):
+                mine = order[cuts[i]:cuts[i + 1]]
+                ids, inverse = np.unique(bucket[mine], return_inverse=True)
+                rows.append((ids.astype(np.uint16), np.bincount(inverse, weights=weight[mine], minlength=len(ids)).astype(np.float32)))
     r = np.random.default_rng(seed)
     params = [r.normal(0, 0.1, (BUCKETS, dims)).astype(np.float32), r.normal(0, 0.5, (dims, 2)).astype(np.float32),
               np.zeros(2, np.float32)]
