@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stitchlake.llm.labels import labelled_texts
+from stitchlake.llm.labels import fit_on_sample
 from stitchlake.sources.tables import read_table
 
 # Byte classes: control, space, line feed, digit, lower case, upper case, beyond ASCII, then each mark of its own.
@@ -30,6 +30,7 @@ for _b in range(256):
 _KINDS = 7 + len(_MARKS)
 _COARSE = np.minimum(np.arange(_KINDS), 7)
 _SLOTS = 64  # hashed values of language and source
+UNLABELLED = -1  # stands for the label of a document that has none
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -125,18 +126,21 @@ def quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     None when the labels hold fewer than two classes: every document then scores 1.
     """
     pages = (lang_col, source_col, length_col)
-    rows = labelled_texts(docs, labels, id_col, text_col, label_col, {1: max_labelled, 0: max_labelled}, pages, packed_features)
-    y = np.array(rows["label"], dtype=float)
-    held = np.arange(len(y)) % 4 == 0
-    if min(len(set(y[held])), len(set(y[~held]))) < 2:
-        return None
-    unlabelled = docs.select(id_col).join(labels.select(id_col), id_col, "left_anti").select(id_col, F.lit(0).alias(label_col))
-    pool = labelled_texts(docs, unlabelled, id_col, text_col, label_col, {0: max_pool}, pages, packed_features)
-    view = lambda r: (np.frombuffer(b"".join(r["text"])).reshape(len(r["text"]), len(text_features(""))),
-                      np.array([page_features(*p) for p in zip(*[r[c] for c in pages], strict=True)]).reshape(len(r["text"]), -1))
-    text, page = view(rows)
-    pool_text, pool_page = view(pool)
-    return co_train(text, page, y, pool_text, pool_page.reshape(-1, page.shape[1]))
+
+    def fit(rows: dict[str, list]) -> dict[str, np.ndarray] | None:
+        y = np.array(rows["label"], dtype=float)
+        text = np.frombuffer(b"".join(rows["text"])).reshape(len(y), -1)
+        page = np.array([page_features(*p) for p in zip(*[rows[c] for c in pages], strict=True)])
+        pool = y == UNLABELLED
+        held = np.arange(np.sum(~pool)) % 4 == 0
+        if min(len(set(y[~pool][held])), len(set(y[~pool][~held]))) < 2:
+            return None
+        return co_train(text[~pool], page[~pool], y[~pool], text[pool], page[pool])
+
+    known = labels.select(id_col, F.col(label_col).cast("int").alias(label_col))
+    others = docs.select(id_col).join(labels.select(id_col), id_col, "left_anti").select(id_col, F.lit(UNLABELLED).alias(label_col))
+    limits = {1: max_labelled, 0: max_labelled, UNLABELLED: max_pool}
+    return fit_on_sample(docs, known.unionByName(others), id_col, text_col, label_col, limits, fit, pages, packed_features)
 
 
 def quality_score(model: dict[str, np.ndarray] | None, text: Column, lang: Column, source: Column, length: Column) -> Column:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stitchlake.llm.labels import labelled_texts
+from stitchlake.llm.labels import fit_on_sample
 from stitchlake.llm.shingles import grouped, hash_words
 from stitchlake.sources.tables import read_table
 
@@ -126,10 +126,9 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     Rows without a usable label are passed over. With no labelled document every score is 0.5.
     """
-    sample = labelled_texts(docs, labels, id_col, text_col, label_col, {1: max_toxic, 0: max_clean})
-    if not sample["label"]:
-        return np.zeros(BUCKETS, np.float32), 0.0
-    return train(sample["text"], np.array(sample["label"]))
+    model = fit_on_sample(docs, labels, id_col, text_col, label_col, {1: max_toxic, 0: max_clean},
+                          lambda rows: train(rows["text"], np.array(rows["label"])))
+    return model or (np.zeros(BUCKETS, np.float32), 0.0)
 
 
 def toxicity_score(text: Column, model: tuple[np.ndarray, float]) -> Column:
