@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from stitchlake.operators import graph
 from stitchlake.operators.profiles import merge_timestamp
 from stitchlake.plans.common import DEFAULT_AS_OF
 from stitchlake.session import new_run_dir
-from stitchlake.sources.storage import write_and_read, write_keyed
+from stitchlake.sources.storage import list_dir, path_exists, write_and_read, write_keyed
 from stitchlake.sources.tables import Tables
 
 _CONDITION_PATHS = ("loyalty.tier", "consents.email_marketing", "home.country_code", "loyalty.points")
@@ -129,15 +130,38 @@ WHERE NOT (NOT is_now AND d.ttl_days IS NOT NULL AND 30 > d.ttl_days)
 
 
 def update_membership(spark: SparkSession, base_dir: str, as_of_prev: str = "2025-06-01 00:00:00",
-                      as_of_now: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Transitions between two evaluations, merged into the stored membership table."""
+                      as_of_now: str = DEFAULT_AS_OF, table_dir: str | None = None) -> DataFrame:
+    """Transitions between two evaluations, merged into the stored membership table.
+
+    Every merge writes a new version of the table beside those before it; a stopped one leaves the
+    newest complete version in force (``stored_membership``). Transitions replace the stored rows of
+    their member. Other stored rows stay if they tell of an exit; a stored member that was in the
+    audience at neither time has left it, and the exit has expired.
+    """
     t = Tables(spark, base_dir)
     defs = aud.load_audiences(t.audience_definitions)
     prev = aud.evaluate(t.profile_fragments, t.experience_events, defs, as_of_prev)
     now = aud.evaluate(t.profile_fragments, t.experience_events, defs, as_of_now)
     days = (aud.as_timestamp(as_of_now) - aud.as_timestamp(as_of_prev)) / dt.timedelta(days=1)
     changes = aud.transitions(prev, now, defs, days)
-    return write_and_read(spark, changes, out_dir or new_run_dir(spark, "membership_transitions"), key="crm_id")
+    table_dir = table_dir or new_run_dir(spark, "membership")
+    versions = _membership_versions(spark, table_dir)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 0
+    table = changes.withColumn("version", F.lit(number))
+    if versions:
+        exits = spark.read.parquet(f"{table_dir}/{versions[-1]}").filter("status = 'exited'")
+        table = table.unionByName(exits.join(changes, ["audience_id", "crm_id"], "left_anti"))
+    table = write_and_read(spark, table, f"{table_dir}/version-{number:08d}-{uuid.uuid4().hex[:8]}", key="crm_id")
+    return table.filter(F.col("version") == number).drop("version")
+
+
+def _membership_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    return sorted(v for v in list_dir(spark, table_dir) if v.startswith("version-") and path_exists(spark, f"{table_dir}/{v}/_SUCCESS"))
+
+
+def stored_membership(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The membership table as of its last merge: audience_id, crm_id, status and the last change."""
+    return spark.read.parquet(f"{table_dir}/{_membership_versions(spark, table_dir)[-1]}").drop("version")
 
 
 def audience_estimate(spark: SparkSession, base_dir: str, audience_id: str = "aud_newsletter", fraction: float = 0.1,

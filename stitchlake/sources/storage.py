@@ -30,17 +30,18 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def dir_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(data files, bytes) under a folder, hidden and marker files left out."""
+    """(data files, bytes) under a folder, hidden and marker files and folders left out."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files = 0
     size = 0
+    root = fs.makeQualified(hpath).toUri().getPath()
     it = fs.listFiles(hpath, True)
     while it.hasNext():
         st = it.next()
-        name = st.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
+        below = st.getPath().toUri().getPath()[len(root):].split("/")
+        if any(part.startswith(("_", ".")) for part in below):
             continue
         files += 1
         size += st.getLen()

@@ -23,41 +23,11 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int |
     return reader.parquet(path)
 
 
-def stream_folder(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(path)
-
-
 def run_available_now(stream: DataFrame, checkpoint: str, mode: str = "append",
                       batch_fn: Callable[[DataFrame, int], None] | None = None, sink: str | None = None,
-                      fmt: str = "parquet", options: dict | None = None, name: str | None = None,
-                      watermark_policy: str | None = None, settings: dict | None = None) -> None:
-    """Process everything available, then stop. The checkpoint makes a rerun continue where the last run ended.
-
-    ``watermark_policy`` ('min' or 'max') chooses how the watermarks of several
-    inputs combine; the query records it in its checkpoint on first start.
-    ``settings`` are session settings applied while the query runs and restored after.
-    """
-    spark = stream.sparkSession
-    wanted = dict(settings or {})
-    if watermark_policy:
-        wanted["spark.sql.streaming.multipleWatermarkPolicy"] = watermark_policy
-    previous = {k: spark.conf.get(k, None) for k in wanted}
-    for k, v in wanted.items():
-        spark.conf.set(k, v)
-    try:
-        _start(stream, checkpoint, mode, batch_fn, sink, fmt, options, name)
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
-def _start(stream, checkpoint, mode, batch_fn, sink, fmt, options, name) -> None:
+                      fmt: str = "parquet", options: dict | None = None) -> None:
+    """Process everything available, then stop. The checkpoint makes a rerun continue where the last run ended."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
     else:
@@ -80,7 +50,11 @@ def latest_by_epoch(spark: SparkSession, path: str, keys: list[str], empty_schem
     """Current rows of an upsert log written by ``epoch_writer``: per key, the row of the newest epoch."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], empty_schema)
-    log = spark.read.parquet(path)
+    return newest_rows(spark.read.parquet(path), keys)
+
+
+def newest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the newest epoch of an upsert log."""
     cols = [c for c in log.columns if c not in keys and c != "epoch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "epoch").alias("_r"))
     return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])

@@ -9,8 +9,6 @@ the sink's current content.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +18,10 @@ from stitchlake.functions.rules import broken_rules, rules_from_catalog
 from stitchlake.operators.audiences import load_audiences
 from stitchlake.plans.common import DEFAULT_AS_OF
 from stitchlake.session import new_run_dir
+from stitchlake.sources.files import DELIMITED_OPTIONS
 from stitchlake.sources.storage import dir_size, path_exists
-from stitchlake.sources.tables import Tables, table_path
-from stitchlake.streaming.common import epoch_writer, latest_by_epoch, run_available_now, stream_folder, stream_table
+from stitchlake.sources.tables import Tables
+from stitchlake.streaming.common import epoch_writer, latest_by_epoch, newest_rows, run_available_now, stream_table
 
 
 def stream_event_metrics(spark: SparkSession, base_dir: str, delay: str = "10 days", run_dir: str | None = None) -> DataFrame:
@@ -46,99 +45,85 @@ def stream_event_metrics(spark: SparkSession, base_dir: str, delay: str = "10 da
 
 SESSION_SCHEMA = "device_id string, session_start timestamp, session_end timestamp, events bigint, purchases bigint"
 
-# sessions are merged inside each partition before the shuffle, so a device with a large share of
-# the events reaches the shuffle as a few partial sessions rather than all of its rows
-SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+def _runs(parts: DataFrame, *keys: str) -> DataFrame:
+    """``parts`` with the number of the session each belongs to: a part joins those before it while it starts before they end."""
+    w = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    return (parts.withColumn("_reach", F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_run", F.sum(F.when(F.col("session_start") < F.col("_reach"), 0).otherwise(1))
+                        .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_reach"))
+
+
+def _merged(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                                    F.sum("events").alias("events"), F.sum("purchases").alias("purchases"))
 
-def stream_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes", delay: str = "1 hour",
-                    run_dir: str | None = None) -> DataFrame:
-    """Sessions per device: a session closes after ``gap`` without events (session windows, append mode).
 
-    A session is emitted once the watermark passes its end. At the end of the
-    available input the job writes end-of-input marker rows (null device, time
-    past every session) into its own marker folder, a second input of the same
-    stream; with the 'max' watermark policy they move the watermark so every
-    open session closes.
+def stream_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes", run_dir: str | None = None,
+                    max_files: int | None = 1000) -> DataFrame:
+    """Sessions per device: a session ends after ``gap`` without events.
+
+    Each micro-batch of at most ``max_files`` files is reduced to sessions, first per device and day, so that a
+    device with a large share of the events is spread over tasks. They are merged with the stored
+    sessions of the same devices in the span of the batch, and the sessions that changed are upserted by
+    device and start; one absorbed by an earlier session is stored again with no events. So rows
+    may arrive at any time and in any order, also between runs. Rows without a time belong to no session.
     """
     run = run_dir or new_run_dir(spark, "stream_sessions")
-    ev = stream_table(spark, base_dir, "experience_events").select("device_id", "ts", "event_type")
-    markers_path = f"{run}/end_markers"
-    schema = ev.schema
-    if not path_exists(spark, markers_path):
-        spark.createDataFrame([], schema).write.parquet(markers_path)
-    markers = stream_folder(spark, markers_path, schema)
-    sessions = (
-        ev.unionByName(markers)
-        .withWatermark("ts", delay)
-        .groupBy(F.session_window("ts", gap).alias("s"), "device_id")
-        .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "commerce.purchases").alias("purchases"))
-        .select("device_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "events", "purchases")
-    )
-    sink = f"{run}/sessions"
-    checkpoint = f"{run}/checkpoint"
-    write_epoch = epoch_writer(sink)
-
-    def write_sessions(batch: DataFrame, epoch: int) -> None:
-        # marker sessions are dropped here: a filter in the stream would be pushed below the watermark
-        write_epoch(batch.filter(F.col("device_id").isNotNull()), epoch)
-
-    run_available_now(sessions, checkpoint, "append", write_sessions, watermark_policy="max", settings=SESSION_SETTINGS)
-    # end of input: a marker beyond the last event time closes every open session
-    last = spark.read.parquet(table_path(base_dir, "experience_events")).agg(F.max("ts")).first()[0]
-    if last is not None:
-        # two marker batches: the first moves the watermark, the second evicts the sessions it closed
-        for step in (1, 2):
-            far = last + dt.timedelta(days=3650 + step)
-            spark.createDataFrame([(None, far, None)], schema).write.mode("append").parquet(markers_path)
-            run_available_now(sessions, checkpoint, "append", write_sessions, watermark_policy="max", settings=SESSION_SETTINGS)
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    return spark.read.parquet(sink).drop("epoch")
-
-
-def stream_dedupe_events(spark: SparkSession, base_dir: str, delay: str = "366 days", run_dir: str | None = None) -> DataFrame:
+    ev = stream_table(spark, base_dir, "experience_events", max_files).select("device_id", "ts", "event_type")
+    sink, key = f"{run}/sessions", ["device_id", "session_start"]
+
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        low, high = batch.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros(F.col("ts") + F.expr(f"INTERVAL {gap}")))).first()
+        if low is None:
+            return
+        single = batch.filter("ts IS NOT NULL").select(
+            "device_id", F.to_date("ts").alias("_day"), F.col("ts").alias("session_start"), (F.col("ts") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
+            F.lit(1).alias("events"), F.when(F.col("event_type") == "commerce.purchases", 1).otherwise(0).alias("purchases"))
+        parts = _merged(_runs(single, "device_id", "_day"), "device_id", "_day", "_run").drop("_day", "_run").withColumn("_new", F.lit(True))
+        if path_exists(spark, sink):
+            # a session only grows, so the newest state of each one that reaches into the span is among these rows
+            log = spark.read.parquet(sink).filter((F.col("epoch") < epoch) & (F.col("session_end") > F.timestamp_micros(F.lit(low)))
+                                                  & (F.col("session_start") < F.timestamp_micros(F.lit(high))))
+            touched = batch.select(F.col("device_id").alias("_device")).distinct()
+            stored = newest_rows(log.join(touched, F.col("device_id").eqNullSafe(F.col("_device")), "left_semi"), key).filter("events > 0")
+            parts = parts.unionByName(stored.withColumn("_new", F.lit(False)))
+        whole = Window.partitionBy("device_id", "_run")
+        changed = (_runs(parts, "device_id").withColumn("_changed", F.max("_new").over(whole))
+                   .withColumn("_first", F.min("session_start").over(whole)).filter("_changed"))
+        absorbed = changed.filter("NOT _new AND session_start > _first").select(
+            *key, "session_end", F.lit(0).cast("long").alias("events"), F.lit(0).cast("long").alias("purchases"))
+        _merged(changed, "device_id", "_run").drop("_run").unionByName(absorbed).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+
+    run_available_now(ev, f"{run}/checkpoint", "append", upsert)
+    return latest_by_epoch(spark, sink, key, SESSION_SCHEMA).filter("events > 0")
+
+
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Per event id the row that arrived first; among rows of the same arrival, known fields first, then the smallest values."""
+    cols = ["ts", "received_at", "device_id", "event_type"]
+    arrival = F.struct(*[x for c in ("received_at", "event_type", "device_id", "ts") for x in (F.col(c).isNull(), F.col(c))])
+    return rows.groupBy("event_id").agg(F.min_by(F.struct(*cols), arrival).alias("_r")).select("event_id", "_r.*")
+
+
+def stream_dedupe_events(spark: SparkSession, base_dir: str, run_dir: str | None = None, max_files: int | None = 1000) -> DataFrame:
     """One row per event_id: of repeated deliveries the first to arrive (smallest received_at) is kept;
     rows tied on arrival are decided by known fields first, then the smallest values, so reruns agree.
 
-    Each micro-batch is reduced to the earliest arrival of every event id it holds
-    (a partial ``min_by`` aggregate, so a hot id is combined map-side), and ids
-    already written by earlier micro-batches within ``delay`` of the batch's
-    arrivals are dropped with an anti join. The filter on ``received_at`` reaches
-    the parquet scan of the written table, so only files of that time range are
-    read. Micro-batch N is written to ``epoch=N``; a replayed batch overwrites
-    itself and compares only against earlier epochs. Each epoch is partitioned by
-    arrival day, so the lookback reads only the folders of days within ``delay``.
+    Each micro-batch of at most ``max_files`` files is reduced to the first arrival of every event id it holds
+    (a partial aggregate, so a hot id is combined map-side) and written to ``epoch=N``; a replayed
+    batch overwrites itself. Reading the event table keeps the first arrival over all epochs, so
+    a row that arrived earlier counts even when its file comes later, however long the delay. A
+    micro-batch costs in proportion to its own rows, not to what was written before.
     """
     run = run_dir or new_run_dir(spark, "stream_dedupe_events")
-    cols = ["ts", "received_at", "device_id", "event_type"]
-    ev = stream_table(spark, base_dir, "experience_events").select("event_id", *cols)
-    sink = f"{run}/events"
-
-    def append_first_arrivals(batch: DataFrame, epoch: int) -> None:
-        # earliest arrival first; among rows of the same arrival, known fields first, then the smallest values
-        arrival = F.struct(
-            F.col("received_at").isNull(), F.col("received_at"),
-            F.col("event_type").isNull(), F.col("event_type"), F.col("device_id").isNull(), F.col("device_id"),
-            F.col("ts").isNull(), F.col("ts"),
-        )
-        first = batch.groupBy("event_id").agg(F.min_by(F.struct(*cols), arrival).alias("_r")).select("event_id", "_r.*")
-        if path_exists(spark, sink):
-            earliest = batch.agg(F.min("received_at")).first()[0]
-            if earliest is not None:
-                since = F.lit(earliest) - F.expr(f"INTERVAL {delay}")
-                # arrival_day prunes whole folders; the received_at filter trims the first day
-                written = spark.read.parquet(sink).filter((F.col("epoch") < epoch) & (F.col("arrival_day") >= F.to_date(since)))
-                seen = written.filter(F.col("received_at") >= since)
-                first = first.join(seen.select("event_id"), first["event_id"].eqNullSafe(seen["event_id"]), "left_anti")
-        (first.withColumn("arrival_day", F.to_date("received_at")).write.mode("overwrite").partitionBy("arrival_day")
-         .parquet(f"{sink}/epoch={epoch}"))
-
-    run_available_now(ev, f"{run}/checkpoint", "append", append_first_arrivals)
-    if not path_exists(spark, sink):
+    ev = stream_table(spark, base_dir, "experience_events", max_files).select("event_id", "ts", "received_at", "device_id", "event_type")
+    write = epoch_writer(f"{run}/events")
+    run_available_now(ev, f"{run}/checkpoint", "append", lambda batch, epoch: write(_first_arrivals(batch), epoch))
+    if not path_exists(spark, f"{run}/events"):
         return spark.createDataFrame([], "event_id string, ts timestamp, received_at timestamp, device_id string, "
                                          "event_type string")
-    return spark.read.parquet(sink).drop("epoch", "arrival_day")
+    return _first_arrivals(spark.read.parquet(f"{run}/events"))
 
 
 def stream_profile_state(spark: SparkSession, base_dir: str, delay: str = "30 days", run_dir: str | None = None) -> DataFrame:
@@ -255,7 +240,10 @@ def _stream_members(seen: DataFrame, rules: DataFrame, excludes: DataFrame, end,
 
 
 def stream_export_events(spark: SparkSession, base_dir: str, file_type: str = "parquet", run_dir: str | None = None) -> DataFrame:
-    """Continuous export to files with a file sink; its commit log makes the output exactly once."""
+    """Continuous export to files with a file sink; its commit log makes the output exactly once.
+
+    Text files keep microseconds and quoted line breaks.
+    """
     run = run_dir or new_run_dir(spark, "stream_export_events")
     ev = stream_table(spark, base_dir, "experience_events")
     fmt = {"delimited": "csv"}.get(file_type, file_type)
@@ -265,12 +253,11 @@ def stream_export_events(spark: SparkSession, base_dir: str, file_type: str = "p
         for f in ev.schema.fields:
             if f.dataType.typeName() in ("array", "struct", "map"):
                 out = out.withColumn(f.name, F.to_json(f.name))
-        options = {"header": "true"}
+        options = dict(DELIMITED_OPTIONS)
+    if fmt in ("csv", "json"):
+        options["timestampFormat"] = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
     run_available_now(out, f"{run}/checkpoint", "append", sink=f"{run}/files", fmt=fmt, options=options)
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    rows = reader.load(f"{run}/files").count()
+    rows = spark.read.format(fmt).options(**options).schema(out.schema).load(f"{run}/files").count()
     files, _ = dir_size(spark, f"{run}/files")
     return spark.createDataFrame([(rows, files)], "rows_exported bigint, files_written bigint")
 
@@ -279,10 +266,10 @@ INLET_EVENT_SCHEMA = ("message_id bigint, inlet_id string, received_at timestamp
                       "event_type string, device_id string, crm_id string, revenue double")
 
 
-def stream_ingest_messages(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_ingest_messages(spark: SparkSession, base_dir: str, run_dir: str | None = None, max_files: int | None = 1000) -> DataFrame:
     """Decode arriving inlet messages; usable ones become event rows, the rest go to a quarantine with their payload."""
     run = run_dir or new_run_dir(spark, "stream_ingest_messages")
-    msgs = entity_fields(decode_messages(stream_table(spark, base_dir, "stream_messages")))
+    msgs = entity_fields(decode_messages(stream_table(spark, base_dir, "stream_messages", max_files)))
     rows = msgs.select(
         "message_id", "inlet_id", "received_at", "usable", "payload", "event_id", "ts", "event_type", "device_id", "crm_id",
         F.col("price_total_text").try_cast("double").alias("revenue"),
@@ -301,12 +288,13 @@ def stream_ingest_messages(spark: SparkSession, base_dir: str, run_dir: str | No
     return spark.read.parquet(f"{run}/events").drop("epoch")
 
 
-def stream_validate_events(spark: SparkSession, base_dir: str, schema_id: str = "sch_event", run_dir: str | None = None) -> DataFrame:
+def stream_validate_events(spark: SparkSession, base_dir: str, schema_id: str = "sch_event", run_dir: str | None = None,
+                           max_files: int | None = 1000) -> DataFrame:
     """Validate arriving events against the schema rules; good rows to one sink, bad rows with broken rules to another."""
     run = run_dir or new_run_dir(spark, "stream_validate_events")
     t = Tables(spark, base_dir)
     rules = rules_from_catalog(t.schema_fields, schema_id)
-    ev = stream_table(spark, base_dir, "experience_events")
+    ev = stream_table(spark, base_dir, "experience_events", max_files)
     checked = ev.withColumn("broken", broken_rules(ev, rules))
 
     def route(batch: DataFrame, epoch: int) -> None:

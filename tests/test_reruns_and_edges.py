@@ -11,7 +11,7 @@ from stitchlake.operators import audiences as aud
 from stitchlake.operators.batches import follow_successors
 from stitchlake.operators.catalog import diff_environments
 from stitchlake.operators.graph import reachable
-from stitchlake.plans import events, profiles
+from stitchlake.plans import audiences, events, governance, profiles
 
 from .compare import duck, rows_of, sql_rows
 
@@ -99,3 +99,31 @@ def test_incremental_export_after_a_stop_keeps_text_and_time(spark, scratch):
     assert events.export_incremental(spark, df, target, "csv").first().rows_exported == 0
     stored = spark.read.schema(df.schema).options(header=True, multiLine=True, quote='"', escape='"').csv([f"{target}/{d}" for d in os.listdir(target) if d[0] != "_"])
     assert sorted(tuple(r) for r in stored.collect()) == rows
+
+
+def test_membership_table_after_two_merges(spark, data_root, scratch):
+    base, table = f"{data_root}/sf0.01", f"{scratch}/membership"
+    pairs = lambda df, what="true": {(r.audience_id, r.crm_id) for r in df.filter(what).collect()}
+    first = audiences.update_membership(spark, base, "2025-03-01 00:00:00", "2025-05-01 00:00:00", table)
+    exits = pairs(first, "status = 'exited'")
+    second = audiences.update_membership(spark, base, "2025-05-01 00:00:00", "2025-07-01 00:00:00", table)
+    stored = audiences.stored_membership(spark, table)
+    assert stored.count() == len(pairs(stored)) == len(pairs(second) | exits)
+    assert pairs(stored, "status = 'realized'") == pairs(second, "status = 'realized'")
+    assert exits - pairs(second) <= pairs(stored, "status = 'exited'")
+
+
+def test_access_extracts_hold_the_records_and_may_be_empty(spark, scratch):
+    base, t = f"{scratch}/tables", dt.datetime(2025, 1, 1, 0, 0, 0, 123456)
+    who = "identities array<struct<namespace: string, id: string>>"
+    tables = {"profile_fragments": ([(1, [("Email", "A@x.org")], t), (2, [("Email", "b@x.org")], t)], f"fragment_id long, {who}, ts timestamp"),
+              "experience_events": ([("e", [("Email", "a@x.org")], t), ("e", [("Email", "a@x.org")], None), ("e", [], t)], f"event_id string, {who}, ts timestamp"),
+              "consumer_requests": ([(7, "access", "Email", " a@X.org ", None, "open")], "request_id long, kind string, namespace string, value string, dataset_id string, status string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{base}/{name}.parquet")
+    got = governance.privacy_access(spark, base, f"{scratch}/extracts")
+    assert sorted(map(tuple, got.collect())) == [(7, "event", "e"), (7, "fragment", "1")]
+    records = [r.record for r in spark.read.parquet(f"{scratch}/extracts/request_id=7").collect()]
+    assert len(records) == 3 and any("A@x.org" in r and ".123456" in r for r in records)
+    spark.createDataFrame([], tables["consumer_requests"][1]).write.mode("overwrite").parquet(f"{base}/consumer_requests.parquet")
+    assert governance.privacy_access(spark, base, f"{scratch}/none").count() == 0

@@ -1,5 +1,7 @@
 """Streaming jobs on an event folder that grows between runs (files split from the stored events)."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +77,43 @@ def test_audiences_over_growing_folder_equal_batch_result(spark, sf001, scratch)
     con = duck(base)
     con.execute(f"CREATE OR REPLACE VIEW experience_events AS SELECT * FROM read_parquet('{base}/experience_events.parquet/*.parquet')")
     assert rows_of(got) == sql_rows(con, streaming.STREAM_AUDIENCE_EVALUATION_SQL)
+
+
+def add_events(spark, base, rows):
+    """One more file of events made up for the test: (event_id, minute of the day, minute of arrival, device, type)."""
+    at = lambda m: dt.datetime(2025, 3, 1) + dt.timedelta(minutes=m)
+    data = [(e, at(m), at(r), d, t) for e, m, r, d, t in rows]
+    spark.createDataFrame(data, "event_id string, ts timestamp, received_at timestamp, device_id string, event_type string").coalesce(1).write.mode(
+        "append").parquet(f"{base}/experience_events.parquet")
+    return at
+
+
+def test_sessions_grow_and_join_when_rows_come_later(spark, scratch):
+    base, run = f"{scratch}/tables", f"{scratch}/run"
+    buy = "commerce.purchases"
+    at = add_events(spark, base, [("1", 0, 0, "a", buy), ("2", 20, 0, "a", "x"), ("3", 70, 0, "a", None), ("4", 0, 0, None, "x"), ("5", 1430, 0, "b", "x")])
+    sessions = lambda: sorted(((r.device_id or "", r.session_start, r.session_end, r.events, r.purchases)
+                               for r in streaming.stream_sessions(spark, base, run_dir=run, max_files=1).collect()))
+    assert sessions() == [("", at(0), at(30), 1, 0), ("a", at(0), at(50), 2, 1), ("a", at(70), at(100), 1, 0), ("b", at(1430), at(1460), 1, 0)]
+    # a late row joins two sessions, one starts earlier, one goes on after midnight, one keeps its distance of 30 minutes
+    add_events(spark, base, [("6", 45, 0, "a", buy), ("7", 1450, 0, "b", "x"), ("8", 30, 0, None, "x")])
+    add_events(spark, base, [("9", -10, 0, "a", "x"), ("9", -10, 0, "a", "x")])
+    want = [("", at(0), at(30), 1, 0), ("", at(30), at(60), 1, 0), ("a", at(-10), at(100), 6, 2), ("b", at(1430), at(1480), 2, 0)]
+    assert sessions() == want
+    assert sessions() == want
+
+
+def test_dedupe_takes_an_earlier_arrival_from_a_later_file(spark, scratch):
+    base, run = f"{scratch}/tables", f"{scratch}/run"
+    at = add_events(spark, base, [("1", 5, 9, "late", "x"), ("2", 5, 1, "first", "x")])
+    streaming.stream_dedupe_events(spark, base, run_dir=run)
+    add_events(spark, base, [("1", 5, 3, "early", "x"), ("2", 5, 2, "second", "x")])
+    got = streaming.stream_dedupe_events(spark, base, run_dir=run).collect()
+    assert sorted((r.event_id, r.device_id, r.received_at) for r in got) == [("1", "early", at(3)), ("2", "first", at(1))]
+
+
+@pytest.mark.parametrize("file_type", ["json", "delimited"])
+def test_text_export_counts_rows_and_data_files(spark, scratch, file_type):
+    base, run = f"{scratch}/tables", f"{scratch}/run"
+    add_events(spark, base, [("1", 0, 0, "two\nlines", "x"), ("2", 0, 0, "b", "x")])
+    assert tuple(streaming.stream_export_events(spark, base, file_type, run_dir=run).first()) == (2, 1)
