@@ -352,7 +352,7 @@ def activate_audiences(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_
     )
     path = out_dir or new_run_dir(spark, "activations")
     write_keyed(out, path, partition_by=["flow_id"])
-    return spark.read.parquet(path).select("flow_id", "audience_id", "crm_id", "email_sha256")
+    return spark.read.schema(out.schema).parquet(path).select("flow_id", "audience_id", "crm_id", "email_sha256")  # folder names stay text
 
 
 EXPORT_PROFILES_SQL = "WITH " + evaluation_sql() + """,
@@ -380,4 +380,4 @@ def export_profiles(spark: SparkSession, base_dir: str, audiences: list[str] | N
     out = members.join(profiles.select("crm_id", *fields), "crm_id").select("audience_id", "crm_id", *fields)
     path = out_dir or new_run_dir(spark, "profile_exports")
     write_keyed(out, path, partition_by=["audience_id"])
-    return spark.read.parquet(path).select("audience_id", "crm_id", *fields)
+    return spark.read.schema(out.schema).parquet(path).select("audience_id", "crm_id", *fields)  # folder names stay text

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stitchlake.operators import batches as bops
 from stitchlake.operators.profiles import latest_per_key
-from stitchlake.operators.sizing import broadcast_if_small
 from stitchlake.plans.common import DEFAULT_AS_OF
 from stitchlake.session import new_run_dir
 from stitchlake.sources.storage import write_and_read
@@ -90,7 +89,7 @@ def delete_batch(spark: SparkSession, base_dir: str, batch_ids: list[int] | None
         gone = t.ingest_batches.filter(bops.normalized_status() == "aborted").select("batch_id")
     else:
         gone = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
-    kept = write_and_read(spark, events.join(broadcast_if_small(gone), "batch_id", "left_anti"),
+    kept = write_and_read(spark, events.join(gone, "batch_id", "left_anti"),
                           out_dir or new_run_dir(spark, "events_without_batches"))
     before = events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_before"))
     after = kept.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_after"))

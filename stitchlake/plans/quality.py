@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stitchlake.functions.rules import broken_rules, rules_from_catalog
-from stitchlake.operators.sizing import broadcast_if_small
 from stitchlake.session import new_run_dir
 from stitchlake.sources.storage import path_exists, write_and_read
 from stitchlake.sources.tables import Tables
@@ -94,7 +93,7 @@ def ingest_batches(spark: SparkSession, events: DataFrame, schema_fields: DataFr
     # one row per batch of this run, kept as the run's report
     report = write_and_read(spark, stats, new_run_dir(spark, "ingest_report"))
     kind = F.when(is_bad, "quarantine").when(F.col("status") == "success", "event").otherwise("rejected")
-    rows = validated.join(broadcast_if_small(report.select("batch_id", "status")), "batch_id").withColumn(
+    rows = validated.join(report.select("batch_id", "status"), "batch_id").withColumn(
         "kind", kind).drop("status")
     (rows.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(f"{table_dir}/batches"))
@@ -148,7 +147,7 @@ FROM broken GROUP BY rule
 def validate_profiles(spark: SparkSession, base_dir: str, default_schema: str = "sch_profile") -> DataFrame:
     """Per fragment, the sorted 'path:rule' names broken under the schema of its dataset."""
     t = Tables(spark, base_dir)
-    f = t.profile_fragments.join(broadcast_if_small(t.dataset_registry.select("dataset_id", "schema_id")), "dataset_id", "left").withColumn(
+    f = t.profile_fragments.join(t.dataset_registry.select("dataset_id", "schema_id"), "dataset_id", "left").withColumn(
         "schema_id", F.coalesce("schema_id", F.lit(default_schema))
     )
     schemas = sorted({r["schema_id"] for r in t.dataset_registry.select("schema_id").distinct().collect()} | {default_schema})

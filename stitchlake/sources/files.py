@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stitchlake.sources.storage import is_dir, list_dir
+
 # Options of the delimited files the platform exchanges: header line, comma, double quotes doubled inside values.
 DELIMITED_OPTIONS = {"header": "true", "sep": ",", "quote": "\"", "escape": "\"", "multiLine": "true", "encoding": "UTF-8",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -28,7 +32,8 @@ def read_landing(spark: SparkSession, path: str, file_type: str = "delimited", r
         reader = reader.option("recursiveFileLookup", "true")
         df = reader.load(path)
     else:
-        df = reader.load(f"{path.rstrip('/')}/*.*")
+        files = [f"{path.rstrip('/')}/{name}" for name in list_dir(spark, path) if name[0] not in "._"]
+        df = reader.load([re.sub(r"([\[\]{}*?\\])", r"\\\1", f) for f in files if not is_dir(spark, f)])
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 

@@ -12,6 +12,7 @@ from stitchlake.operators.batches import follow_successors
 from stitchlake.operators.catalog import diff_environments
 from stitchlake.operators.graph import reachable
 from stitchlake.plans import audiences, events, governance, profiles
+from stitchlake.sources.files import read_landing
 
 from .compare import duck, rows_of, sql_rows
 
@@ -127,3 +128,12 @@ def test_access_extracts_hold_the_records_and_may_be_empty(spark, scratch):
     assert len(records) == 3 and any("A@x.org" in r and ".123456" in r for r in records)
     spark.createDataFrame([], tables["consumer_requests"][1]).write.mode("overwrite").parquet(f"{base}/consumer_requests.parquet")
     assert governance.privacy_access(spark, base, f"{scratch}/none").count() == 0
+
+
+def test_landing_folder_without_subfolders(spark, scratch):
+    for name, value in (("no_ending", "a"), ("part 1.csv", "b"), ("_hidden", "c"), ("deep.er/x.csv", "d")):
+        os.makedirs(os.path.dirname(f"{scratch}/in/{name}"), exist_ok=True)
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write(f"v\n{value}\n")
+    assert sorted(r.v for r in read_landing(spark, f"{scratch}/in", recursive=False).collect()) == ["a", "b"]
+    assert sorted(r.v for r in read_landing(spark, f"{scratch}/in").collect()) == ["a", "b", "d"]
