@@ -29,8 +29,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that don't score as toxic."""
-    return docs.filter(toxicity_score(F.col("text"), toxicity_model(docs, read_table(spark, base_dir, "labels"))) < 0.5)
+    """Documents that don't score as toxic; all of them when the labels don't tell toxic texts from clean ones."""
+    model = toxicity_model(docs, read_table(spark, base_dir, "labels"))
+    return docs if model is None else docs.filter(toxicity_score(F.col("text"), model) < 0.5)
 
 
 def _rows_of(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:

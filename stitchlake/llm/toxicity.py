@@ -121,18 +121,23 @@ def score_texts(texts: list[str | None], parts: np.ndarray, bias: float) -> np.n
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_toxic: int = 1500, max_clean: int = 4500) -> tuple[np.ndarray, float]:
+                   label_col: str = "toxic", max_toxic: int = 1500, max_clean: int = 4500) -> tuple[np.ndarray, float] | None:
     """Train on the labelled documents, at most ``max_toxic`` and ``max_clean`` of either class.
 
-    Rows without a usable label are passed over. With no labelled document every score is 0.5.
+    Rows without a usable label are passed over. None when the labelled documents are not of both
+    classes: nothing then tells toxic texts from clean ones.
     """
-    model = fit_on_sample(docs, labels, id_col, text_col, label_col, {1: max_toxic, 0: max_clean},
-                          lambda rows: train(rows["text"], np.array(rows["label"])))
-    return model or (np.zeros(BUCKETS, np.float32), 0.0)
+    return fit_on_sample(docs, labels, id_col, text_col, label_col, {1: max_toxic, 0: max_clean},
+                         lambda rows: train(rows["text"], np.array(rows["label"])) if len(set(rows["label"])) == 2 else None)
 
 
-def toxicity_score(text: Column, model: tuple[np.ndarray, float]) -> Column:
-    """Column of scores from 0 to 1 for a text column; null, empty and wordless texts get the model's prior."""
+def toxicity_score(text: Column, model: tuple[np.ndarray, float] | None) -> Column:
+    """Column of scores from 0 to 1 for a text column; null, empty and wordless texts get the model's prior.
+
+    Without a model every score is 0.5, which says nothing about a text.
+    """
+    if model is None:
+        return F.lit(0.5)
     parts, bias = model
 
     @F.pandas_udf("double")
@@ -144,10 +149,13 @@ def toxicity_score(text: Column, model: tuple[np.ndarray, float]) -> Column:
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Toxicity score of every document; a fifth of the ids, chosen by checksum, is held out from training."""
+    """Toxicity score of every document; a fifth of the ids, chosen by checksum, is held out from training.
+
+    Without labels of both classes no document is predicted to be toxic.
+    """
     docs = read_table(spark, base_dir, "documents")
     labels = read_table(spark, base_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = toxicity_model(docs, labels.filter(~held_out))
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
-            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+            .withColumn("predicted", (F.lit(model is not None) & (F.col("score") >= 0.5)).cast("int")))

@@ -1,5 +1,6 @@
 """The cleaning pipeline over tables with nulls, repeated rows and repeated keys."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
@@ -22,3 +23,11 @@ def test_runs_over_stored_tables(spark, data_root):
     out = pipeline.run(spark, f"{data_root}/sf0.01")
     assert 0 < out.count() < docs.count()
     assert out.filter(F.col("n_tokens") * 4 != F.octet_length("token_ids")).count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1, None), (2, 0, None)], [(1, 1, 1)], [(1, 1, 0)]])
+def test_without_labels_of_both_classes_no_document_counts_as_toxic(spark, scratch, labels):
+    rows = [(1, "plain words"), (2, "other words"), (3, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert sorted(map(tuple, pipeline.drop_toxic(spark, docs, scratch).collect()), key=str) == sorted(rows, key=str)
