@@ -126,51 +126,67 @@ def stream_dedupe_events(spark: SparkSession, base_dir: str, run_dir: str | None
     return _first_arrivals(spark.read.parquet(f"{run}/events"))
 
 
-def stream_profile_state(spark: SparkSession, base_dir: str, delay: str = "30 days", run_dir: str | None = None) -> DataFrame:
-    """Running per-customer attributes, upserted by crm_id from an update-mode aggregate.
-
-    Every event row yields up to three facts, each deduplicated on its own key
-    before the aggregate: ``event`` once per (crm_id, event_id) counts events,
-    ``purchase`` once per (crm_id, event_id) of a purchase row counts purchases and
-    revenue, and ``latest`` once per distinct (crm_id, event_id, ts, event_type)
-    feeds the newest event (a maximum is unchanged by repeats, and a repeated
-    event id with another time still counts toward it).
+PROFILE_STATE_SCHEMA = ("crm_id string, events bigint, purchases bigint, revenue double, last_event_ts timestamp, "
+                        "last_event_type string")
+
+
+def _event_facts(rows: DataFrame) -> DataFrame:
+    """Per customer and event id: whether it is a purchase, the revenue that arrived first, the newest time and its type."""
+    purchase = F.coalesce(F.col("event_type") == "commerce.purchases", F.lit(False))
+    arrival = (F.col("received_at").isNull().alias("unknown"), F.col("received_at").alias("at"))
+    paid = F.struct(*arrival, (-F.col("revenue")).alias("minus"))
+    newest = F.struct(F.col("ts").isNull().alias("no_ts"), (-F.unix_micros("ts")).alias("minus_ts"), *arrival,
+                      F.col("event_type").isNull().alias("no_type"), "event_type")
+    return rows.groupBy("crm_id", "event_id").agg(
+        F.max(purchase).alias("purchase"), F.min(F.when(purchase & F.col("revenue").isNotNull(), paid)).alias("paid"),
+        F.max("ts").alias("ts"), F.min(newest).alias("newest"))
+
+
+def _customer_state(facts: DataFrame) -> DataFrame:
+    """Attributes per customer from the facts of all micro-batches, in which an event id may come several times."""
+    events = facts.groupBy("crm_id", "event_id").agg(
+        F.max("purchase").alias("purchase"), F.min("paid").alias("paid"), F.max("ts").alias("ts"), F.min("newest").alias("newest"))
+    # of events at the same time the one with the largest id is the last
+    return events.groupBy("crm_id").agg(
+        F.count("event_id").alias("events"), F.count(F.when(F.col("purchase"), F.col("event_id"))).alias("purchases"),
+        F.sum(-F.col("paid.minus")).alias("revenue"), F.max("ts").alias("last_event_ts"),
+        F.max_by("newest.event_type", F.struct("ts", "event_id")).alias("last_event_type"))
+
+
+def stream_profile_state(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Running per-customer attributes, upserted by crm_id.
+
+    Each micro-batch is reduced to facts per customer and event id and written to ``epoch=N``; then the
+    customers it touched are computed anew from their facts of all epochs. So repeated event ids
+    count once and a row counts however late it arrives, also between runs.
     """
     run = run_dir or new_run_dir(spark, "stream_profile_state")
-    ev = stream_table(spark, base_dir, "experience_events")
-    rows = ev.select(
+    facts, state = f"{run}/facts", f"{run}/customers"
+    rows = stream_table(spark, base_dir, "experience_events").select(
         first_id("identities", "CRMID").alias("crm_id"), "event_id", "event_type", "ts", "received_at",
         F.col("commerce.revenue").alias("revenue"),
     ).filter(F.col("crm_id").isNotNull())
-    purchase = F.col("event_type") == "commerce.purchases"
-    latest_key = F.concat_ws("|", F.lit("latest"), F.col("ts").cast("string"), F.col("event_type"))
-    facts = rows.withColumn(
-        "fact", F.explode(F.array(F.lit("event"), F.when(purchase, F.lit("purchase")), latest_key))
-    ).filter(F.col("fact").isNotNull())
-    unique = facts.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["crm_id", "event_id", "fact"])
-    is_latest = F.col("fact").startswith("latest")
-    state = unique.groupBy("crm_id").agg(
-        F.count_if(F.col("fact") == "event").alias("events"),
-        F.count_if(F.col("fact") == "purchase").alias("purchases"),
-        F.sum(F.when(F.col("fact") == "purchase", F.col("revenue"))).alias("revenue"),
-        F.max(F.when(is_latest, F.col("ts"))).alias("last_event_ts"),
-        F.max(F.when(is_latest, F.struct("ts", "event_id", "event_type"))).alias("_last"),
-    ).select("crm_id", "events", "purchases", "revenue", "last_event_ts", F.col("_last.event_type").alias("last_event_type"))
-    run_available_now(state, f"{run}/checkpoint", "update", epoch_writer(f"{run}/state"))
-    return latest_by_epoch(spark, f"{run}/state", ["crm_id"],
-                           "crm_id string, events bigint, purchases bigint, revenue double, last_event_ts timestamp, "
-                           "last_event_type string")
+
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        _event_facts(batch).write.mode("overwrite").parquet(f"{facts}/epoch={epoch}")
+        log = spark.read.parquet(facts).filter(F.col("epoch") <= epoch)
+        touched = log.filter(F.col("epoch") == epoch).select("crm_id").distinct()
+        _customer_state(log.join(touched, "crm_id", "left_semi")).write.mode("overwrite").parquet(f"{state}/epoch={epoch}")
+
+    run_available_now(rows, f"{run}/progress", "append", upsert)
+    return latest_by_epoch(spark, state, ["crm_id"], PROFILE_STATE_SCHEMA)
 
 
 MEMBERSHIP_SCHEMA = "audience_id string, crm_id string, qualified_at timestamp"
 
 
-def stream_audience_evaluation(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, delay: str = "30 days",
+def stream_audience_evaluation(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
                                run_dir: str | None = None) -> DataFrame:
     """Streaming audiences: qualifying events are collected from the stream; after each micro-batch the
     memberships of the customers that batch touched are recomputed from their collected events and
     upserted by customer (a touched customer's rows replace its earlier ones), so a micro-batch costs
-    in proportion to the customers it carries, not to everything seen so far."""
+    in proportion to the customers it carries, not to everything seen so far. An event counts however
+    late it arrives, also between runs."""
     run = run_dir or new_run_dir(spark, "stream_audience_evaluation")
     t = Tables(spark, base_dir)
     auds = [a for a in load_audiences(t.audience_definitions)
@@ -190,28 +206,27 @@ def stream_audience_evaluation(spark: SparkSession, base_dir: str, as_of: str =
     qualifying = (
         ev.filter(F.col("event_type").isin(types) & (F.col("ts") < end)
                   & (F.col("ts") >= end - F.make_interval(days=F.lit(longest))))
-        .select("event_id", "event_type", "ts", "received_at",
+        .select("event_id", "event_type", "ts",
                 F.explode(F.filter("identities", lambda x: x["namespace"] == "CRMID")).alias("_c"))
-        .select(F.col("_c.id").alias("crm_id"), "event_id", "event_type", "ts", "received_at")
-        .withWatermark("received_at", delay)
-        .dropDuplicatesWithinWatermark(["crm_id", "event_id", "event_type"])
+        .select(F.col("_c.id").alias("crm_id"), "event_id", "event_type", "ts")
     )
-    events_log = f"{run}/qualifying_events"
-    membership = f"{run}/membership"
+    events_log = f"{run}/events"
+    membership = f"{run}/members"
 
     needed = sorted({max(int(a.min_events or 0), 1) for a in auds})
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        batch.drop("received_at").write.mode("overwrite").parquet(f"{events_log}/epoch={epoch}")
-        touched = batch.select("crm_id").distinct()
-        seen = spark.read.parquet(events_log).filter(F.col("epoch") <= epoch).drop("epoch").join(touched, "crm_id", "left_semi")
+        batch.distinct().write.mode("overwrite").parquet(f"{events_log}/epoch={epoch}")
+        log = spark.read.parquet(events_log).filter(F.col("epoch") <= epoch)
+        touched = log.filter(F.col("epoch") == epoch).select("crm_id").distinct()
+        seen = log.drop("epoch").join(touched, "crm_id", "left_semi")
         members = _stream_members(seen, rules, excludes, end, needed)
         # a row for every touched customer, so one left without memberships replaces its earlier rows
         cleared = touched.select(F.lit(None).cast("string").alias("audience_id"), "crm_id",
                                  F.lit(None).cast("timestamp").alias("qualified_at"))
         members.unionByName(cleared).write.mode("overwrite").parquet(f"{membership}/epoch={epoch}")
 
-    run_available_now(qualifying, f"{run}/checkpoint", "append", upsert)
+    run_available_now(qualifying, f"{run}/progress", "append", upsert)
     if not path_exists(spark, membership):
         return spark.createDataFrame([], MEMBERSHIP_SCHEMA)
     log = spark.read.parquet(membership)
@@ -224,9 +239,10 @@ def _stream_members(seen: DataFrame, rules: DataFrame, excludes: DataFrame, end,
     # per audience: distinct qualifying events inside its own lookback
     # rules hold one row per streaming audience definition (built on the driver): a proven size bound,
     # so they are broadcast instead of shuffling events on their few event types
-    q = seen.dropDuplicates(["crm_id", "event_id", "event_type"]).join(F.broadcast(rules), "event_type").filter(
+    # an event id that came with several times counts once, from its first time inside the lookback
+    q = seen.join(F.broadcast(rules), "event_type").filter(
         F.col("ts") >= end - F.make_interval(days=F.col("lookback_days"))
-    ).withColumn("_k", F.greatest(F.col("min_events"), F.lit(1)))
+    ).groupBy("audience_id", "crm_id", "event_id", F.greatest(F.col("min_events"), F.lit(1)).alias("_k")).agg(F.min("ts").alias("ts"))
     # the k-th event in time order, one window per distinct k: with a literal rank bound Spark
     # keeps at most k rows per (audience, customer) before the shuffle, so a hot customer stays small
     w = Window.partitionBy("audience_id", "crm_id").orderBy("ts", "event_id")
@@ -340,9 +356,10 @@ SELECT event_id, r.ts, r.received_at, r.device_id, r.event_type FROM (
 
 STREAM_PROFILE_STATE_SQL = """
 WITH r AS (SELECT DISTINCT list_filter(identities, lambda x: x.namespace = 'CRMID')[1].id AS crm_id, event_id, event_type, ts,
-                  commerce.revenue AS revenue FROM experience_events),
+                  received_at, commerce.revenue AS revenue FROM experience_events),
 p AS (SELECT crm_id, sum(revenue) AS revenue FROM (
-        SELECT DISTINCT crm_id, event_id, revenue FROM r WHERE event_type = 'commerce.purchases') GROUP BY crm_id)
+        SELECT crm_id, event_id, arg_min(revenue, (received_at, -revenue)) AS revenue FROM r
+        WHERE event_type = 'commerce.purchases' AND revenue IS NOT NULL GROUP BY crm_id, event_id) GROUP BY crm_id)
 SELECT crm_id, count(DISTINCT event_id) AS events,
        count(DISTINCT event_id) FILTER (WHERE event_type = 'commerce.purchases') AS purchases,
        any_value(p.revenue) AS revenue, max(ts) AS last_event_ts,

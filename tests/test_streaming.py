@@ -117,3 +117,41 @@ def test_text_export_counts_rows_and_data_files(spark, scratch, file_type):
     base, run = f"{scratch}/tables", f"{scratch}/run"
     add_events(spark, base, [("1", 0, 0, "two\nlines", "x"), ("2", 0, 0, "b", "x")])
     assert tuple(streaming.stream_export_events(spark, base, file_type, run_dir=run).first()) == (2, 1)
+
+
+def add_customer_events(spark, base, rows):
+    """One more file of events made up for the test: (event_id, day of the event, day of arrival, type, revenue), all of customer c."""
+    day = lambda n: dt.datetime(2025, 3, 1) + dt.timedelta(days=n)
+    data = [(e, day(t), day(r), kind, [("CRMID", "c")], (paid,)) for e, t, r, kind, paid in rows]
+    spark.createDataFrame(data, "event_id string, ts timestamp, received_at timestamp, event_type string, "
+                                "identities array<struct<namespace: string, id: string>>, commerce struct<revenue: double>").coalesce(1).write.mode(
+        "append").parquet(f"{base}/experience_events.parquet")
+    return day
+
+
+BUY = "commerce.purchases"
+
+
+def test_profile_state_counts_rows_that_arrive_months_late(spark, scratch):
+    base, run = f"{scratch}/tables", f"{scratch}/run"
+    state = lambda: [tuple(r) for r in streaming.stream_profile_state(spark, base, run_dir=run).collect()]
+    day = add_customer_events(spark, base, [("1", 90, 90, BUY, 5.0), ("2", 91, 91, "x", None)])
+    assert state() == [("c", 2, 1, 5.0, day(91), "x")]
+    # far behind the newest arrival: a new purchase, and an earlier delivery of a known one with another revenue
+    add_customer_events(spark, base, [("3", 1, 1, BUY, 7.0), ("1", 90, 2, BUY, 4.0)])
+    assert state() == [("c", 3, 2, 11.0, day(91), "x")]
+    assert state() == [("c", 3, 2, 11.0, day(91), "x")]
+
+
+def test_audiences_count_events_that_arrive_months_late(spark, scratch):
+    base, run = f"{scratch}/tables", f"{scratch}/run"
+    row = ("buyers", "streaming", "active", None, None, BUY, 2, 365, None, None)
+    spark.createDataFrame([row], "audience_id string, evaluation string, status string, ttl_days int, conditions array<struct<path: string, op: string, "
+                                 "value: string>>, event_type string, min_events int, lookback_days int, include_audiences array<string>, "
+                                 "exclude_audiences array<string>").write.parquet(f"{base}/audience_definitions.parquet")
+    members = lambda: [tuple(r) for r in streaming.stream_audience_evaluation(spark, base, run_dir=run).collect()]
+    day = add_customer_events(spark, base, [("1", 90, 90, BUY, 5.0), ("1", 91, 91, BUY, 5.0)])
+    assert members() == []  # one event, delivered with two times
+    add_customer_events(spark, base, [("2", 1, 1, BUY, 7.0)])
+    assert members() == [("buyers", "c", day(90))]
+    assert members() == [("buyers", "c", day(90))]
