@@ -1,6 +1,7 @@
 """Classifiers and language-model scores: held-out accuracy, odd rows, a direct computation of token counts."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -58,12 +59,41 @@ def test_loss_difference_prefers_the_target(spark):
     rows, _ = corpus(200)
     docs = spark.createDataFrame(rows, SCHEMA)
     target = docs.filter("doc_id % 4 <> 0")
-    score = lm_score.loss_difference(spark, F.col("text"), lm_score.ngram_counts(target), lm_score.ngram_counts(docs))
-    out = {r.doc_id: r.s for r in docs.select("doc_id", score.alias("s")).collect()}
-    assert out[None] == out[9001] == (0.0, 0)
+    losses = lm_score.loss_table(spark, lm_score.ngram_counts(target), lm_score.ngram_counts(docs))
+    scored = lm_score.loss_difference(docs, losses).collect()
+    out = {r.doc_id: r for r in scored}
+    assert len(scored) == len(rows)
+    assert out[None][1:] == out[9001][1:] == (0.0, 0)
     assert out[5].n_tokens == len(rows[5][1])
     assert max(out[i].score for i in range(200) if i % 4) < min(out[i].score for i in range(200) if i % 4 == 0)
-    assert lm_score.ngram_counts(docs.limit(0)).sum() == 0
+    assert lm_score.ngram_counts(docs.limit(0)).count() == 0
+
+
+def test_loss_difference_equals_a_direct_computation_with_exact_counts(spark):
+    r = random.Random(5)  # characters drawn at random for the test
+    texts = ["".join(chr(r.randrange(0x4E00, 0x9FA0)) for _ in range(4000)) for _ in range(40)] + ["aé漢" * 9, "b", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    padded = [b"\0" * 4 + (t or "").encode() for t in texts]
+
+    def count(chosen):
+        # every n-gram that ends at a token or at the last pad; the empty one counts them all
+        return Counter(t[i - n:i] for t in chosen for i in range(4, len(t) + 1) for n in range(5))
+
+    def loss(counts, gram):
+        p = 1 / 256
+        for n in range(1, 5):
+            seen = counts[gram[-n:]]
+            p = (seen + lm_score.PRIOR * p) / (max(counts[gram[-n:-1]], seen) + lm_score.PRIOR)
+        return -np.log2(p)
+
+    models = count(padded[::2]), count(padded)
+    assert sum(len(g) == 4 for g in models[1]) > 200_000
+    losses = lm_score.loss_table(spark, lm_score.ngram_counts(docs.filter("doc_id % 2 = 0")), lm_score.ngram_counts(docs))
+    got = {x.doc_id: x.score for x in lm_score.loss_difference(docs, losses).collect()}
+    for i in (0, 1, 40, 41, 42, 43):
+        grams = [padded[i][e - 4:e] for e in range(5, len(padded[i]) + 1)]
+        want = np.mean([loss(models[0], g) - loss(models[1], g) for g in grams]) if grams else 0
+        assert abs(got[i] - want) < 1e-9
 
 
 def test_token_counts_equal_a_direct_forward_pass(spark):
