@@ -119,13 +119,18 @@ def best_of(rows: pd.DataFrame, searches: pd.DataFrame, k: int) -> pd.DataFrame:
     found = []
     for at in range(0, len(searches), 256):
         part = searches.iloc[at:at + 256]
-        scores = vectors @ _vectors(part["v"]).T
-        fits = (labels[:, None] == part["own"].to_numpy()) == part["same"].to_numpy()
-        fits &= (ids[:, None] != part["anchor"].to_numpy()) & (scores >= part["low"].to_numpy()) & (scores <= part["high"].to_numpy())
-        for j, (anchor, positive, high) in enumerate(zip(part["anchor"], part["positive"], part["high"], strict=True)):
-            open_rows = np.flatnonzero(fits[:, j])
-            pick = open_rows[np.argsort(-scores[open_rows, j], kind="stable")[:k]]
-            found.append(pd.DataFrame({"anchor": anchor, "positive": positive, "high": high, "id": ids[pick], "score": scores[pick, j]}))
+        anchor, own, same, low, high = (part[c].to_numpy()[:, None] for c in ("anchor", "own", "same", "low", "high"))
+        scores = _vectors(part["v"]) @ vectors.T
+        fits = (scores >= low) & (scores <= high)
+        fits &= ((labels == own) == same) & (ids != anchor)
+        search, row = np.nonzero(fits)
+        score = scores[search, row]
+        order = np.lexsort((row, -score, search))
+        place = np.arange(len(order)) - np.searchsorted(search, search)  # within the search; sorting keeps each search's stretch
+        order = order[place < k]
+        search, row = search[order], row[order]
+        found.append(pd.DataFrame({"anchor": anchor[search, 0], "positive": part["positive"].to_numpy()[search], "high": high[search, 0],
+                                   "id": ids[row], "score": score[order]}))
     return pd.concat(found)
 
 
