@@ -5,7 +5,8 @@ the 256 byte values of UTF-8. The background is counted over every document, the
 over the documents wanted more of. A document's score is the mean over its tokens of
 (target loss - background loss) in bits: negative scores read more like the target than
 the corpus does. Every n-gram is counted exactly, in a stored table that grows with the
-corpus; the documents' distinct n-grams are joined with it, so no process holds a model.
+corpus. A bounded number of the most frequent ones is sent to the tasks that hold the documents and
+scored there; the documents' rarer n-grams are joined with the table.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _PAD = b"\x00" * (ORDER - 1)
 PRIOR = 4.0  # tokens that the shorter context's estimate counts for
 _DOC_BITS = 22  # texts handled together are fewer than 2^22
 _HELD = 1 << 21  # sums that a task holds before it passes them on
+FREQUENT = 1 << 20  # n-grams at most whose losses every task holds, 16 bytes each
 
 
 def _ngrams(texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -95,7 +97,10 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def loss_table(spark: SparkSession, target: DataFrame, background: DataFrame) -> DataFrame:
-    """(gram, more): target loss less background loss, in bits, of the last token of every n-gram counted in either; stored."""
+    """(gram, more, n), stored: target loss less background loss, in bits, of the last token of every n-gram counted in either.
+
+    ``n`` is how often both counted it.
+    """
     folder = new_run_dir(spark, "language-models")
     both = target.select("gram", F.col("n").alias("t"), F.lit(0).cast("long").alias("b")).unionByName(
         background.select("gram", F.lit(0).cast("long").alias("t"), F.col("n").alias("b")))
@@ -121,37 +126,59 @@ def loss_table(spark: SparkSession, target: DataFrame, background: DataFrame) ->
             seen = F.col(f"s{n}_{m}" if n < ORDER else m)
             p = (seen + PRIOR * p) / (F.greatest(F.coalesce(F.col(f"c{n - 1}_{m}"), F.lit(0)), seen) + PRIOR)
         loss[m] = -F.log2(p)
-    rows.select("gram", (loss["t"] - loss["b"]).alias("more")).write.parquet(f"{folder}/losses")
+    rows.select("gram", (loss["t"] - loss["b"]).alias("more"), (F.col("t") + F.col("b")).alias("n")).write.parquet(f"{folder}/losses")
     return spark.read.parquet(f"{folder}/losses")
 
 
-def loss_difference(docs: DataFrame, losses: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def split_by_frequency(losses: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """At most ``most`` of the n-grams, all more frequent than the others: (their grams in order, their losses, the other rows)."""
+    size = F.floor(8 * F.log2("n"))
+    cut, taken = 0, 0
+    for row in losses.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # a few hundred rows
+        taken += row["count"]
+        if taken > most:
+            cut = row["size"] + 1
+            break
+    frequent = losses.filter(size >= cut).select("gram", "more").toArrow().sort_by("gram")
+    return frequent["gram"].to_numpy(), frequent["more"].to_numpy(), losses.filter(size < cut).select("gram", "more")
+
+
+def loss_difference(docs: DataFrame, losses: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
     """(id, score, n_tokens) for every row of ``docs``; null and empty texts score 0 over 0 tokens.
 
-    ``losses`` must come from counts that include these documents. The n-grams of about 2 MB of texts
+    ``losses`` must come from counts that include these documents. The rarer n-grams of about 2 MB of texts
     are joined together, each with the list of the texts it occurs in.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
+    grams_known, more_known, rare = split_by_frequency(losses, frequent)
+    shared = docs.sparkSession.sparkContext.broadcast((grams_known, more_known))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["gram", "row", "found", "id", "n_tokens"]
+        names, (known, more) = ["gram", "row", "found", "id", "n_tokens", "total"], shared.value
         for batch in batches:
             texts, row, ids = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("row").to_numpy(), batch.column("id")
-            # the document's own line; its key is no n-gram and differs from line to line, so that the join spreads them
-            yield pa.RecordBatch.from_arrays([pa.array(-1 - row), pa.array(row), pa.nulls(len(row), pa.binary()), ids,
-                                              pa.array([len(t or b"") for t in texts], pa.int64())], names)
+            total = np.zeros(len(row))
             for a, doc, place, code in _ngrams(texts):
                 inside = place >= len(_PAD)
                 key = np.sort(code[inside] << _DOC_BITS | doc[inside])
                 first = _first_of_each(key)
                 times, key = np.diff(np.append(first, len(key))), key[first]
-                gram = key >> _DOC_BITS
+                gram, doc = key >> _DOC_BITS, key & (1 << _DOC_BITS) - 1
+                at = np.searchsorted(known, gram)
+                here = np.zeros(len(gram), dtype=bool)
+                here[at < len(known)] = known[at[at < len(known)]] == gram[at < len(known)]
+                sums = np.bincount(doc[here], weights=more[at[here]] * times[here])
+                total[a:a + len(sums)] += sums
+                gram, found = gram[~here], doc[~here] << 32 | times[~here]
                 begins = _first_of_each(gram)
-                found = (key & (1 << _DOC_BITS) - 1) << 32 | times
                 cuts = (np.append(begins, len(found)) * 8).astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(cuts), pa.py_buffer(found)])
-                yield pa.RecordBatch.from_arrays([pa.array(gram[begins]), pa.array(np.full(len(begins), row[a])), packed,
-                                                  pa.nulls(len(begins), ids.type), pa.nulls(len(begins), pa.int64())], names)
+                none = lambda kind: pa.nulls(len(begins), kind)
+                yield pa.RecordBatch.from_arrays([pa.array(gram[begins]), pa.array(np.full(len(begins), row[a])), packed, none(ids.type),
+                                                  none(pa.int64()), none(pa.float64())], names)
+            # the document's own line; its key is no n-gram and differs from line to line, so that the join spreads them
+            yield pa.RecordBatch.from_arrays([pa.array(-1 - row), pa.array(row), pa.nulls(len(row), pa.binary()), ids,
+                                              pa.array([len(t or b"") for t in texts], pa.int64()), pa.array(total)], names)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, names, id_of = _Sums(), ["row", "id", "n_tokens", "total"], None
@@ -160,7 +187,7 @@ def loss_difference(docs: DataFrame, losses: DataFrame, id_col: str = "doc_id",
         for batch in batches:
             id_of = batch.column("id").type
             own = batch.filter(batch.column("n_tokens").is_valid())
-            yield pa.RecordBatch.from_arrays([own.column("row"), own.column("id"), own.column("n_tokens"), pa.nulls(len(own), pa.float64())], names)
+            yield pa.RecordBatch.from_arrays([own.column("row"), own.column("id"), own.column("n_tokens"), own.column("total")], names)
             grams = batch.filter(batch.column("n_tokens").is_null())
             lists = grams.column("found").to_pylist()
             found = np.frombuffer(b"".join(lists), dtype=np.int64)
@@ -170,8 +197,8 @@ def loss_difference(docs: DataFrame, losses: DataFrame, id_col: str = "doc_id",
         yield from out(sums.rest())
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    grams = rows.mapInArrow(occurrences, f"gram long, row long, found binary, id {id_type}, n_tokens long")
-    totals = grams.join(losses, "gram", "left").drop("gram").mapInArrow(add_up, f"row long, id {id_type}, n_tokens long, total double")
+    grams = rows.mapInArrow(occurrences, f"gram long, row long, found binary, id {id_type}, n_tokens long, total double")
+    totals = grams.join(rare, "gram", "left").drop("gram").mapInArrow(add_up, f"row long, id {id_type}, n_tokens long, total double")
     return totals.groupBy("row").agg(F.max("id").alias(id_col), F.sum("total").alias("total"), F.sum("n_tokens").alias("n_tokens")).select(
         id_col, (F.coalesce("total", F.lit(0.0)) / F.greatest("n_tokens", F.lit(1))).alias("score"), "n_tokens")
 

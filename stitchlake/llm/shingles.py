@@ -62,12 +62,12 @@ def hash_words(buffer: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix(hashes)
 
 
-def grouped(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about GROUP_BYTES together."""
+def grouped(texts: list[bytes | None], together: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about so many bytes together."""
     start = size = 0
     for i, t in enumerate(texts):
         size += len(t) + 1 if t else 1
-        if size >= GROUP_BYTES:
+        if size >= together:
             yield start, i + 1
             start, size = i + 1, 0
     if start < len(texts):

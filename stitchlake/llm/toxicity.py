@@ -23,6 +23,7 @@ from stitchlake.sources.tables import read_table
 BUCKETS = 1 << 15
 GRAMS = (3, 4, 5)
 NEUTRAL = 20  # words of zero weight added to every document's mean
+TOGETHER = 1 << 18  # bytes of text whose n-grams are held at once; they take about a hundred times their text
 
 # What separates words: every ASCII byte that is neither a letter nor a digit.
 _APART = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -31,7 +32,7 @@ _APART = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 def word_grams(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """For texts ``a`` to ``b``: (a, b, document of each n-gram, its bucket, its share in the document's mean)."""
     encoded = [(t or "").lower().encode("utf-8", "replace") for t in texts]
-    for a, b in grouped(encoded):
+    for a, b in grouped(encoded, TOGETHER):
         part = encoded[a:b]
         data = np.frombuffer(b" " + b" ".join(part) + b"  ", dtype=np.uint8)
         apart = _APART[data]
@@ -76,14 +77,13 @@ def train(texts: list[str], labels: np.ndarray, dims: int = 4, steps: int = 250,
     At scoring time softmax(W . mean of vectors) needs only W . vector of every n-gram.
     """
     rows = []
-    for at in range(0, len(texts), 32):  # few at a time: a group of n-grams takes about a hundred times its text
-        for a, b, doc, bucket, weight in word_grams(texts[at:at + 32]):
-            order = np.argsort(doc, kind="stable")
-            cuts = np.searchsorted(doc[order], np.arange(b - a + 1))
-            for i in range(b - a):
-                mine = order[cuts[i]:cuts[i + 1]]
-                ids, inverse = np.unique(bucket[mine], return_inverse=True)
-                rows.append((ids.astype(np.uint16), np.bincount(inverse, weights=weight[mine], minlength=len(ids)).astype(np.float32)))
+    for a, b, doc, bucket, weight in word_grams(texts):
+        order = np.argsort(doc, kind="stable")
+        cuts = np.searchsorted(doc[order], np.arange(b - a + 1))
+        for i in range(b - a):
+            mine = order[cuts[i]:cuts[i + 1]]
+            ids, inverse = np.unique(bucket[mine], return_inverse=True)
+            rows.append((ids.astype(np.uint16), np.bincount(inverse, weights=weight[mine], minlength=len(ids)).astype(np.float32)))
     r = np.random.default_rng(seed)
     params = [r.normal(0, 0.1, (BUCKETS, dims)).astype(np.float32), r.normal(0, 0.5, (dims, 2)).astype(np.float32),
               np.zeros(2, np.float32)]
@@ -134,10 +134,10 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 def toxicity_score(text: Column, model: tuple[np.ndarray, float] | None) -> Column:
     """Column of scores from 0 to 1 for a text column; null, empty and wordless texts get the model's prior.
 
-    Without a model every score is 0.5, which says nothing about a text.
+    Without a model every score is 0: nothing says that a text is toxic.
     """
     if model is None:
-        return F.lit(0.5)
+        return F.lit(0.0)
     parts, bias = model
 
     @F.pandas_udf("double")
@@ -158,4 +158,4 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = toxicity_model(docs, labels.filter(~held_out))
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
-            .withColumn("predicted", (F.lit(model is not None) & (F.col("score") >= 0.5)).cast("int")))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

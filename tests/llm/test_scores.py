@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stitchlake.llm import lm_score, quality, toxicity
@@ -50,7 +51,7 @@ def test_classifiers_without_labels_and_documents(spark):
     docs = spark.createDataFrame(corpus(10)[0], SCHEMA)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model = toxicity.toxicity_model(docs, none)
-    assert {r[0] for r in docs.select(toxicity.toxicity_score(F.col("text"), model)).collect()} == {0.5}
+    assert {r[0] for r in docs.select(toxicity.toxicity_score(F.col("text"), model)).collect()} == {0.0}
     assert quality.quality_model(docs, none) is None
     assert docs.limit(0).select(toxicity.toxicity_score(F.col("text"), model)).count() == 0
 
@@ -69,7 +70,8 @@ def test_loss_difference_prefers_the_target(spark):
     assert lm_score.ngram_counts(docs.limit(0)).count() == 0
 
 
-def test_loss_difference_equals_a_direct_computation_with_exact_counts(spark):
+@pytest.mark.parametrize("frequent", [0, 5000, lm_score.FREQUENT])
+def test_loss_difference_equals_a_direct_computation_with_exact_counts(spark, frequent):
     r = random.Random(5)  # characters drawn at random for the test
     texts = ["".join(chr(r.randrange(0x4E00, 0x9FA0)) for _ in range(4000)) for _ in range(40)] + ["aé漢" * 9, "b", "", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -89,7 +91,7 @@ def test_loss_difference_equals_a_direct_computation_with_exact_counts(spark):
     models = count(padded[::2]), count(padded)
     assert sum(len(g) == 4 for g in models[1]) > 200_000
     losses = lm_score.loss_table(spark, lm_score.ngram_counts(docs.filter("doc_id % 2 = 0")), lm_score.ngram_counts(docs))
-    got = {x.doc_id: x.score for x in lm_score.loss_difference(docs, losses).collect()}
+    got = {x.doc_id: x.score for x in lm_score.loss_difference(docs, losses, frequent=frequent).collect()}
     for i in (0, 1, 40, 41, 42, 43):
         grams = [padded[i][e - 4:e] for e in range(5, len(padded[i]) + 1)]
         want = np.mean([loss(models[0], g) - loss(models[1], g) for g in grams]) if grams else 0
