@@ -23,7 +23,7 @@ from stitchlake.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents of good quality by their text and metadata."""
+    """Documents of good quality by their text and metadata, nulls included; all of them when the labels don't tell good from poor."""
     model = quality_model(docs, read_table(spark, base_dir, "labels"))
     return docs.filter(quality_score(model, F.col("text"), F.col("lang"), F.col("source"), F.col("n_chars")) >= 0.5)
 
@@ -57,14 +57,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without a passage of the benchmark; null and empty texts have none. An empty benchmark takes nothing out."""
     return _rows_of(docs, leaked_passages(docs, read_table(spark, base_dir, "benchmark")).distinct(), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of the documents, with the columns that describe them."""
+    """Token ids of the documents and the text decoded from them, with the columns that describe them.
+
+    Null and empty texts have no tokens and decode to an empty text.
+    """
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return encode_documents(docs, vocabulary, decoded_col=None).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    return encode_documents(docs, vocabulary).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 STAGES = [
