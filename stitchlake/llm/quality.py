@@ -1,9 +1,9 @@
 """Document quality from two views of a page, trained by co-training.
 
 One classifier sees the text's content (how its characters, words and lines are made up),
-the other the page's metadata (language, source, length). In every round each scores a pool
-of unlabelled documents, and those it is confident about join the other's training rows
-under the label it gave them. Both views are then calibrated on labelled documents neither
+the other the page's metadata (language, source, length). In every round each scores all
+unlabelled documents, and the ones it is most confident about, of each class and group of sources,
+join the other's training rows under the label it gave them. Both views are then calibrated on labelled documents neither
 was trained on, and a last regression over the two calibrated log-odds scores every document.
 """
 
@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stitchlake.llm.labels import fit_on_sample
+from stitchlake.session import new_run_dir
 from stitchlake.sources.tables import read_table
 
 # Byte classes: control, space, line feed, digit, lower case, upper case, beyond ASCII, then each mark of its own.
@@ -30,7 +31,10 @@ for _b in range(256):
 _KINDS = 7 + len(_MARKS)
 _COARSE = np.minimum(np.arange(_KINDS), 7)
 _SLOTS = 64  # hashed values of language and source
-UNLABELLED = -1  # stands for the label of a document that has none
+ROUNDS = 3
+PER_GROUP = 8  # documents that a view passes on per round, class and hashed source
+SURE = float(np.log(0.98 / 0.02))  # log-odds from which a view is confident
+_VIEWS = ("text", "page")
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -48,16 +52,6 @@ def text_features(text: str | None) -> np.ndarray:
     return np.concatenate((np.sqrt(shares), np.sqrt(steps), rest))
 
 
-def packed_features(text: Column) -> Column:
-    """The content view of a text column as the bytes of its numbers."""
-
-    @F.pandas_udf("binary")
-    def pack(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_features(t).tobytes() for t in texts], dtype=object)
-
-    return pack(text)
-
-
 def page_features(lang: str | None, source: str | None, length: float | None) -> np.ndarray:
     """Metadata view: hashed language and source, and the stated length on a log scale; nulls are values of their own."""
     out = np.zeros(2 * _SLOTS + 4)
@@ -88,27 +82,12 @@ def log_odds(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return x @ w[:-1] + w[-1]
 
 
-def co_train(text: np.ndarray, page: np.ndarray, labels: np.ndarray, pool_text: np.ndarray, pool_page: np.ndarray,
-             rounds: int = 4, per_round: int = 200, confidence: float = 0.98) -> dict[str, np.ndarray]:
-    """Both views' weights, their calibration (slope and offset) and the weights of the combination."""
-    held = np.arange(len(labels)) % 4 == 0
-    views = {"text": (text, pool_text), "page": (page, pool_page)}
-    rows = {v: (x[~held], labels[~held]) for v, (x, _) in views.items()}
-    open_rows = np.ones(len(pool_text), dtype=bool)
-    model: dict[str, np.ndarray] = {}
-    for turn in range(rounds + 1):
-        for v in views:
-            model[v] = fit_logistic(*rows[v])
-            model[f"{v}_scale"] = fit_logistic(log_odds(views[v][0][held], model[v])[:, None], labels[held], 0.01)
-        if turn == rounds or not open_rows.any():
-            break
-        for v, other in (("text", "page"), ("page", "text")):
-            odds = log_odds(log_odds(views[v][1], model[v])[:, None], model[f"{v}_scale"])
-            sure = np.flatnonzero(open_rows & (np.abs(odds) >= np.log(confidence / (1 - confidence))))
-            sure = sure[np.argsort(-np.abs(odds[sure]), kind="stable")[:per_round]]
-            open_rows[sure] = False
-            rows[other] = (np.vstack((rows[other][0], views[other][1][sure])), np.concatenate((rows[other][1], odds[sure] > 0)))
-    model["both"] = fit_logistic(calibrated(model, text[held], page[held]), labels[held], 0.1)
+def fit_views(rows: dict[str, tuple[np.ndarray, np.ndarray]], held: dict[str, np.ndarray], held_labels: np.ndarray) -> dict[str, np.ndarray]:
+    """Weights of each view and their calibration (slope and offset) on labelled rows it was not trained on."""
+    model = {}
+    for v in _VIEWS:
+        model[v] = fit_logistic(*rows[v])
+        model[f"{v}_scale"] = fit_logistic(log_odds(held[v], model[v])[:, None], held_labels, 0.01)
     return model
 
 
@@ -118,29 +97,90 @@ def calibrated(model: dict[str, np.ndarray], text: np.ndarray, page: np.ndarray)
                             for v, x in (("text", text), ("page", page))])
 
 
+def document_views(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, page_cols: tuple[str, str, str], label_col: str) -> DataFrame:
+    """(row, label, text, page): every document's number, its label if it has one, and its features in both views, packed."""
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pack = lambda rows: pa.array([f.astype(np.float32).tobytes() for f in rows], pa.binary())
+            pages = zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "length")), strict=True)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("label"), pack(text_features(t.as_py()) for t in batch.column("text")),
+                                              pack(page_features(*p) for p in pages)], ["row", "label", "text", "page"])
+
+    known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("id IS NOT NULL AND label IS NOT NULL")
+             .groupBy("id").agg(F.max("label").alias("label")))
+    lang, source, length = page_cols
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"),
+                        F.col(source).cast("string").alias("source"), F.col(length).cast("double").alias("length"))
+            .join(known, "id", "left").drop("id").withColumn("row", F.monotonically_increasing_id())
+            .mapInArrow(features, "row long, label int, text binary, page binary"))
+
+
+def confident(views: DataFrame, model: dict[str, np.ndarray], taken: np.ndarray) -> pd.DataFrame:
+    """(view, good, row, text, page): the unlabelled documents that each view is surest about, all of them scored.
+
+    At most PER_GROUP for each view, class and hashed source; ``taken`` are rows chosen before.
+    """
+    best = lambda found: found.sort_values(["sure", "row"], ascending=[False, True], kind="stable").groupby(["view", "good", "slot"]).head(PER_GROUP)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            text, page = (_matrix(batch.column(v)) for v in _VIEWS)
+            odds = calibrated(model, text, page)
+            for i, view in enumerate(_VIEWS):
+                sure = np.flatnonzero((np.abs(odds[:, i]) >= SURE) & ~np.isin(batch.column("row").to_numpy(), taken))
+                found = batch.take(pa.array(sure)).to_pandas().assign(
+                    view=view, good=odds[sure, i] > 0, slot=page[sure, _SLOTS:2 * _SLOTS].argmax(axis=1).astype(np.int32), sure=np.abs(odds[sure, i]))
+                kept = best(found if kept is None else pd.concat((kept, found)))
+        if kept is not None and len(kept):
+            yield pa.RecordBatch.from_pandas(kept[["view", "good", "slot", "sure", "row", "text", "page"]], preserve_index=False)
+
+    found = views.filter("label IS NULL").select("row", "text", "page").mapInArrow(
+        choose, "view string, good boolean, slot int, sure double, row long, text binary, page binary")
+    ranked = found.withColumn("n", F.row_number().over(Window.partitionBy("view", "good", "slot").orderBy(F.desc("sure"), "row")))
+    return ranked.filter(F.col("n") <= PER_GROUP).select("view", "good", "row", "text", "page").toPandas()
+
+
+def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
+    values = column.to_pylist() if isinstance(column, pa.Array) else column.tolist()
+    return np.frombuffer(b"".join(values), dtype=np.float32).reshape(len(values), -1).astype(np.float64) if values else np.zeros((0, 2 * _SLOTS + 4))
+
+
 def quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   source_col: str = "source", length_col: str = "n_chars", label_col: str = "quality",
-                  max_labelled: int = 4000, max_pool: int = 4000) -> dict[str, np.ndarray] | None:
-    """Co-train on at most ``max_labelled`` labelled documents of either class and ``max_pool`` unlabelled ones.
+                  max_labelled: int = 4000) -> dict[str, np.ndarray] | None:
+    """Co-train on at most ``max_labelled`` labelled documents of either class and on all unlabelled ones.
 
-    None when the labels hold fewer than two classes: every document then scores 1.
+    An id with several labels counts with the largest. None when the labels hold fewer than two classes, as with an
+    empty table: every document then scores 1.
     """
-    pages = (lang_col, source_col, length_col)
-
-    def fit(rows: dict[str, list]) -> dict[str, np.ndarray] | None:
-        y = np.array(rows["label"], dtype=float)
-        text = np.frombuffer(b"".join(rows["text"])).reshape(len(y), -1)
-        page = np.array([page_features(*p) for p in zip(*[rows[c] for c in pages], strict=True)])
-        pool = y == UNLABELLED
-        held = np.arange(np.sum(~pool)) % 4 == 0
-        if min(len(set(y[~pool][held])), len(set(y[~pool][~held]))) < 2:
-            return None
-        return co_train(text[~pool], page[~pool], y[~pool], text[pool], page[pool])
-
-    known = labels.select(id_col, F.col(label_col).cast("int").alias(label_col))
-    others = docs.select(id_col).join(labels.select(id_col), id_col, "left_anti").select(id_col, F.lit(UNLABELLED).alias(label_col))
-    limits = {1: max_labelled, 0: max_labelled, UNLABELLED: max_pool}
-    return fit_on_sample(docs, known.unionByName(others), id_col, text_col, label_col, limits, fit, pages, packed_features)
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "document-views")
+    document_views(docs, labels, id_col, text_col, (lang_col, source_col, length_col), label_col).write.parquet(folder)
+    views = spark.read.parquet(folder)
+    drawn = pd.concat([views.filter(F.col("label") == value).orderBy(F.xxhash64("text", "page"), "row").limit(max_labelled).toPandas() for value in (0, 1)])
+    drawn = drawn.sample(frac=1, random_state=7)
+    labelled, y = {v: _matrix(drawn[v]) for v in _VIEWS}, drawn["label"].to_numpy(dtype=float)
+    held = np.arange(len(y)) % 4 == 0
+    if min(len(set(y[held])), len(set(y[~held]))) < 2:
+        return None
+    rows = {v: (labelled[v][~held], y[~held]) for v in _VIEWS}
+    aside = {v: labelled[v][held] for v in _VIEWS}
+    model = fit_views(rows, aside, y[held])
+    taken = np.zeros(0, dtype=np.int64)
+    for _ in range(ROUNDS):
+        found = confident(views, model, taken)
+        if found.empty:
+            break
+        taken = np.union1d(taken, found["row"].to_numpy())
+        for v, other in (_VIEWS, _VIEWS[::-1]):
+            new = found[found["view"] == v]
+            if len(new):
+                rows[other] = (np.vstack((rows[other][0], _matrix(new[other]))), np.concatenate((rows[other][1], new["good"])))
+        model = fit_views(rows, aside, y[held])
+    model["both"] = fit_logistic(calibrated(model, aside["text"], aside["page"]), y[held], 0.1)
+    return model
 
 
 def quality_score(model: dict[str, np.ndarray] | None, text: Column, lang: Column, source: Column, length: Column) -> Column:

@@ -47,12 +47,29 @@ def test_classifiers_on_held_out_rows(spark):
     assert np.mean([(x.good >= 0.5) == (x.doc_id % 4 != 0) for x in held]) > 0.95
 
 
+def test_every_view_passes_on_unlabelled_documents_of_each_source(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PER_GROUP", 3)
+    rows, labels = corpus(900)
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    marks = spark.createDataFrame([x for x in labels if x[0] is None or x[0] < 300], "doc_id long, quality int, toxic int")
+    views = quality.document_views(docs, marks, "doc_id", "text", ("lang", "source", "n_chars"), "quality").toPandas()
+    assert len(views) == len(rows) and views["label"].notna().sum() == 301  # one labelled id stands twice
+    model = quality.quality_model(docs, marks)
+    stored = spark.createDataFrame(views.astype({"label": "Int32"}).astype({"label": object}).where(lambda v: v.notna(), None), "row long, label int, text binary, page binary")
+    first = quality.confident(stored, model, np.zeros(0, dtype=np.int64))
+    chosen = first[first["view"] == "text"]
+    assert len(chosen) >= 2 * 5 * 3  # both classes and all five sources
+    again = quality.confident(stored, model, first["row"].to_numpy())
+    assert not set(again["row"]) & set(first["row"]) and set(first["row"]) <= set(views[views["label"].isna()]["row"])
+
+
 def test_classifiers_without_labels_and_documents(spark):
     docs = spark.createDataFrame(corpus(10)[0], SCHEMA)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model = toxicity.toxicity_model(docs, none)
     assert {r[0] for r in docs.select(toxicity.toxicity_score(F.col("text"), model)).collect()} == {0.0}
     assert quality.quality_model(docs, none) is None
+    assert quality.quality_model(docs.limit(0), none) is None
     assert docs.limit(0).select(toxicity.toxicity_score(F.col("text"), model)).count() == 0
 
 
