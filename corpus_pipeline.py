@@ -36,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def _rows_of(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Rows of ``docs`` whose id and text stand in ``keys(doc_id, text_key)``, or don't; a null id equals a null id."""
-    keys = keys.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    keys = keys.select(*[F.col(c).alias(a) for c, a in (("doc_id", "_id"), ("text_key", "_key"), ("times", "_times")) if c in keys.columns])
     return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), how)
 
 
@@ -44,16 +44,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
     """Of every group of linked documents the one with the smallest id; texts without words have no duplicates."""
     folder = new_run_dir(spark, "near-duplicates")
     linked_documents(docs).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    groups = found.filter("n_shingles > 0").groupBy("group_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"))
-    kept = groups.select("first.*").withColumn("rows_kept", F.lit(1))
+    texts = spark.read.parquet(folder).groupBy("doc_id", "text_key").agg(
+        F.count("*").alias("times"), F.min("n_shingles").alias("n_shingles"), F.min("group_id").alias("group_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "times")).alias("first")
+    kept = texts.filter("n_shingles > 0").groupBy("group_id").agg(first).select("first.doc_id", "first.text_key", "first.times")
+    wordless = texts.filter("n_shingles = 0").select("doc_id", "text_key", F.lit(1).cast("long").alias("times"))
+    # what is kept grows with the documents, so both sides are joined alike at every size
+    rows = _rows_of(docs, kept.unionByName(wordless).hint("merge"), "inner")
     # the kept row itself may be repeated in the table
-    times = found.groupBy("doc_id", "text_key").agg(F.count("*").alias("times"), F.min("n_shingles").alias("n_shingles"))
-    repeated = times.filter("times > 1 AND n_shingles > 0")
-    once = _rows_of(_rows_of(docs, kept, "left_semi"), repeated, "left_anti")
-    many = _rows_of(_rows_of(docs, kept, "left_semi"), repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(many).unionByName(_rows_of(docs, times.filter("n_shingles = 0"), "left_semi"))
+    repeated = rows.filter("_times > 1").dropDuplicates(["doc_id", "text"])
+    return rows.filter("_times = 1").unionByName(repeated).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
