@@ -207,5 +207,6 @@ def target_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score of every document between the documents labelled good and the whole corpus (lower: more like the good ones)."""
     docs = read_table(spark, base_dir, "documents")
     good = read_table(spark, base_dir, "labels").filter("quality = 1").select("doc_id")
-    losses = loss_table(spark, ngram_counts(docs.join(good, "doc_id", "left_semi")), ngram_counts(docs))
+    target = docs.join(good.hint("merge"), "doc_id", "left_semi")  # the labels grow with the documents: joined alike at every size
+    losses = loss_table(spark, ngram_counts(target), ngram_counts(docs))
     return loss_difference(docs, losses)
