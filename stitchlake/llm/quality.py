@@ -97,29 +97,36 @@ def calibrated(model: dict[str, np.ndarray], text: np.ndarray, page: np.ndarray)
                             for v, x in (("text", text), ("page", page))])
 
 
-def document_views(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, page_cols: tuple[str, str, str], label_col: str) -> DataFrame:
-    """(row, label, text, page): every document's number, its label if it has one, and its features in both views, packed."""
+def document_views(docs: DataFrame, id_col: str, text_col: str, page_cols: tuple[str, str, str]) -> DataFrame:
+    """(row, id, text, page): every document's number, its id, and its features in both views, packed."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pack = lambda rows: pa.array([f.astype(np.float32).tobytes() for f in rows], pa.binary())
             pages = zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "length")), strict=True)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("label"), pack(text_features(t.as_py()) for t in batch.column("text")),
-                                              pack(page_features(*p) for p in pages)], ["row", "label", "text", "page"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), pack(text_features(t.as_py()) for t in batch.column("text")),
+                                              pack(page_features(*p) for p in pages)], ["row", "id", "text", "page"])
 
+    lang, source, length = page_cols
+    return (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                        F.col(lang).cast("string").alias("lang"), F.col(source).cast("string").alias("source"), F.col(length).cast("double").alias("length"))
+            .mapInArrow(features, f"row long, id {docs.schema[id_col].dataType.simpleString()}, text binary, page binary"))
+
+
+def drawn_labels(views: DataFrame, labels: DataFrame, id_col: str, label_col: str, most: int) -> pd.DataFrame:
+    """(row, label, text, page) of at most ``most`` labelled documents of either class, drawn by the hash of their ids."""
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("id IS NOT NULL AND label IS NOT NULL")
              .groupBy("id").agg(F.max("label").alias("label")))
-    lang, source, length = page_cols
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"),
-                        F.col(source).cast("string").alias("source"), F.col(length).cast("double").alias("length"))
-            .join(known, "id", "left").drop("id").withColumn("row", F.monotonically_increasing_id())
-            .mapInArrow(features, "row long, label int, text binary, page binary"))
+    by_hash = [F.xxhash64("id"), F.col("id")]
+    drawn = known.filter("label = 0").orderBy(*by_hash).limit(most).unionByName(known.filter("label = 1").orderBy(*by_hash).limit(most))
+    return (views.join(F.broadcast(drawn), "id").groupBy("id").agg(F.min(F.struct("row", "label", "text", "page")).alias("d"))
+            .orderBy(*by_hash).select("d.*").toPandas())
 
 
 def confident(views: DataFrame, model: dict[str, np.ndarray], taken: np.ndarray) -> pd.DataFrame:
-    """(view, good, row, text, page): the unlabelled documents that each view is surest about, all of them scored.
+    """(view, good, row, text, page): the documents that each view is surest about, all of them scored.
 
-    At most PER_GROUP for each view, class and hashed source; ``taken`` are rows chosen before.
+    At most PER_GROUP for each view, class and hashed source; rows in ``taken`` are passed over.
     """
     best = lambda found: found.sort_values(["sure", "row"], ascending=[False, True], kind="stable").groupby(["view", "good", "slot"]).head(PER_GROUP)
 
@@ -136,7 +143,7 @@ def confident(views: DataFrame, model: dict[str, np.ndarray], taken: np.ndarray)
         if kept is not None and len(kept):
             yield pa.RecordBatch.from_pandas(kept[["view", "good", "slot", "sure", "row", "text", "page"]], preserve_index=False)
 
-    found = views.filter("label IS NULL").select("row", "text", "page").mapInArrow(
+    found = views.select("row", "text", "page").mapInArrow(
         choose, "view string, good boolean, slot int, sure double, row long, text binary, page binary")
     ranked = found.withColumn("n", F.row_number().over(Window.partitionBy("view", "good", "slot").orderBy(F.desc("sure"), "row")))
     return ranked.filter(F.col("n") <= PER_GROUP).select("view", "good", "row", "text", "page").toPandas()
@@ -150,17 +157,16 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
 def quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   source_col: str = "source", length_col: str = "n_chars", label_col: str = "quality",
                   max_labelled: int = 4000) -> dict[str, np.ndarray] | None:
-    """Co-train on at most ``max_labelled`` labelled documents of either class and on all unlabelled ones.
+    """Co-train on at most ``max_labelled`` labelled documents of either class; the views label all others for one another.
 
     An id with several labels counts with the largest. None when the labels hold fewer than two classes, as with an
     empty table: every document then scores 1.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "document-views")
-    document_views(docs, labels, id_col, text_col, (lang_col, source_col, length_col), label_col).write.parquet(folder)
+    document_views(docs, id_col, text_col, (lang_col, source_col, length_col)).write.parquet(folder)
     views = spark.read.parquet(folder)
-    drawn = pd.concat([views.filter(F.col("label") == value).orderBy(F.xxhash64("text", "page"), "row").limit(max_labelled).toPandas() for value in (0, 1)])
-    drawn = drawn.sample(frac=1, random_state=7)
+    drawn = drawn_labels(views, labels, id_col, label_col, max_labelled)
     labelled, y = {v: _matrix(drawn[v]) for v in _VIEWS}, drawn["label"].to_numpy(dtype=float)
     held = np.arange(len(y)) % 4 == 0
     if min(len(set(y[held])), len(set(y[~held]))) < 2:
@@ -168,7 +174,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     rows = {v: (labelled[v][~held], y[~held]) for v in _VIEWS}
     aside = {v: labelled[v][held] for v in _VIEWS}
     model = fit_views(rows, aside, y[held])
-    taken = np.zeros(0, dtype=np.int64)
+    taken = drawn["row"].to_numpy(dtype=np.int64)
     for _ in range(ROUNDS):
         found = confident(views, model, taken)
         if found.empty:

@@ -52,15 +52,15 @@ def test_every_view_passes_on_unlabelled_documents_of_each_source(spark, monkeyp
     rows, labels = corpus(900)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(7)
     marks = spark.createDataFrame([x for x in labels if x[0] is None or x[0] < 300], "doc_id long, quality int, toxic int")
-    views = quality.document_views(docs, marks, "doc_id", "text", ("lang", "source", "n_chars"), "quality").toPandas()
-    assert len(views) == len(rows) and views["label"].notna().sum() == 301  # one labelled id stands twice
-    model = quality.quality_model(docs, marks)
-    stored = spark.createDataFrame(views.astype({"label": "Int32"}).astype({"label": object}).where(lambda v: v.notna(), None), "row long, label int, text binary, page binary")
-    first = quality.confident(stored, model, np.zeros(0, dtype=np.int64))
-    chosen = first[first["view"] == "text"]
-    assert len(chosen) >= 2 * 5 * 3  # both classes and all five sources
-    again = quality.confident(stored, model, first["row"].to_numpy())
-    assert not set(again["row"]) & set(first["row"]) and set(first["row"]) <= set(views[views["label"].isna()]["row"])
+    stored = quality.document_views(docs, "doc_id", "text", ("lang", "source", "n_chars")).persist()
+    drawn = quality.drawn_labels(stored, marks, "doc_id", "quality", 4000)
+    assert stored.count() == len(rows) and len(drawn) == 300
+    assert len(quality.drawn_labels(stored, marks, "doc_id", "quality", 20)) == 40
+    model, taken = quality.quality_model(docs, marks), drawn["row"].to_numpy()
+    first = quality.confident(stored, model, taken)
+    assert len(first[first["view"] == "text"]) >= 2 * 5 * 3  # both classes and all five sources
+    again = quality.confident(stored, model, np.union1d(taken, first["row"]))
+    assert not set(again["row"]) & set(first["row"]) and not set(taken) & set(first["row"])
 
 
 def test_classifiers_without_labels_and_documents(spark):
