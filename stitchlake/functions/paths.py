@@ -115,6 +115,39 @@ def set_path(df: DataFrame, path: str, value: Column, override: bool = False) ->
     return df.withColumn(top, target)
 
 
+def record(**fields: Column) -> dict[str, Column]:
+    """A record to assign to a path; fields that it doesn't name are null."""
+    return fields
+
+
+def _assigned(column: Column, dtype: DataType, parts: list[str], value: Column | dict[str, Column]) -> Column:
+    """``column`` with ``value`` at the rest of a path."""
+    if not parts:
+        if isinstance(value, dict):
+            return F.struct(*[value.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in dtype.fields])
+        return value.cast(dtype)
+    head, rest = parts[0], parts[1:]
+    if isinstance(dtype, ArrayType):
+        position = int(head.strip("[]"))
+        items = F.coalesce(column, F.array().cast(dtype))
+        inner = lambda x: _assigned(x, dtype.elementType, rest, value)
+        replaced = F.transform(items, lambda x, i: F.when(i == position, inner(x)).otherwise(x))
+        return F.when(F.size(items) > position, replaced).otherwise(F.concat(items, F.array(inner(F.lit(None).cast(dtype.elementType)))))
+    if head not in dtype.fieldNames():
+        raise ValueError(f"no field {head} in {dtype.simpleString()}")
+    return F.struct(*[(_assigned(column[f.name], f.dataType, rest, value) if f.name == head else column[f.name]).alias(f.name) for f in dtype.fields])
+
+
+def assign_path(df: DataFrame, path: str, value: Column | dict[str, Column]) -> DataFrame:
+    """Set a value, or a ``record``, at a dot path that may hold list positions such as ``orders.[0].items.[2]``.
+
+    A position inside the list replaces that element, or only its named field; a position past the end appends one element
+    without filling the gap. Null lists count as empty, null records as records of nulls. All else stays as it is.
+    """
+    top, *rest = path.split(".")
+    return df.withColumn(top, _assigned(F.col(top), df.schema[top].dataType, rest, value))
+
+
 def drop_field(df: DataFrame, path: str) -> DataFrame:
     """Remove a struct field at a dot path, or a whole top-level column."""
     parts = path.split(".")

@@ -150,6 +150,44 @@ def with_cluster_size(clusters: DataFrame) -> DataFrame:
     return clusters.join(sizes, "cluster_id").select("node", "cluster_id", "cluster_size")
 
 
+def add_links(spark: SparkSession, stored: DataFrame, links: DataFrame, state_dir: str) -> DataFrame:
+    """Clusters ``(node, cluster_id, cluster_size)`` after new ``links(src, dst)``, from the stored ones.
+
+    Only the clusters that the links touch are stitched: each is one node of a small graph, named by its
+    cluster id, which is its smallest node. Nodes not stored yet start as clusters of their own.
+    """
+    ends = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct().join(stored, "node", "left")
+    ends.select("node", F.coalesce("cluster_id", "node").alias("part"), F.coalesce("cluster_size", F.lit(1)).alias("size"),
+                F.col("cluster_id").isNull().alias("new")).write.parquet(f"{state_dir}/ends")
+    ends = spark.read.parquet(f"{state_dir}/ends")
+    part = lambda side: ends.select(F.col("node").alias(side), F.col("part").alias(f"{side}_part"))
+    edges = links.join(part("src"), "src").join(part("dst"), "dst").select(F.col("src_part").alias("src"), F.col("dst_part").alias("dst"))
+    joined = connected_components(spark, edges, f"{state_dir}/rounds").withColumnRenamed("node", "part")
+    joined = joined.join(ends.groupBy("part").agg(F.max("size").alias("size")), "part")
+    sizes = joined.groupBy("cluster_id").agg(F.sum("size").alias("_size"))
+    moved = joined.join(sizes, "cluster_id").select(F.col("part"), F.col("cluster_id").alias("_id"), "_size")
+    kept = stored.join(moved, stored["cluster_id"] == moved["part"], "left").select(
+        "node", F.coalesce("_id", "cluster_id").alias("cluster_id"), F.coalesce("_size", "cluster_size").alias("cluster_size"))
+    return kept.unionByName(ends.filter("new").join(moved, "part").select("node", F.col("_id").alias("cluster_id"), F.col("_size").alias("cluster_size")))
+
+
+def remove_links(spark: SparkSession, stored: DataFrame, links: DataFrame, state_dir: str) -> DataFrame:
+    """(node, cluster_id) after taking out some of ``links(src, dst, removed)``, from the clusters over all of them.
+
+    Only clusters that lost a link are stitched again, over the links they have left. A node without links is
+    a cluster of its own.
+    """
+    ids = stored.select(F.col("node").alias("src"), "cluster_id")
+    touched = links.filter("removed").select("src").distinct().join(ids, "src").select("cluster_id").distinct()
+    touched.write.parquet(f"{state_dir}/touched")
+    touched = spark.read.parquet(f"{state_dir}/touched")
+    nodes = stored.join(touched, "cluster_id", "left_semi").select("node")
+    left = links.filter("NOT removed").join(ids, "src").join(touched, "cluster_id", "left_semi").select("src", "dst")
+    # a link to itself keeps a node without others in the graph
+    again = connected_components(spark, left.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))), f"{state_dir}/rounds")
+    return stored.join(touched, "cluster_id", "left_anti").select("node", "cluster_id").unionByName(again)
+
+
 def cluster_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two clusterings ``(node, cluster_id)`` of a graph at two times, per cluster of ``after``.
 

@@ -381,3 +381,61 @@ def export_profiles(spark: SparkSession, base_dir: str, audiences: list[str] | N
     path = out_dir or new_run_dir(spark, "profile_exports")
     write_keyed(out, path, partition_by=["audience_id"])
     return spark.read.schema(out.schema).parquet(path).select("audience_id", "crm_id", *fields)  # folder names stay text
+
+
+CAMPAIGN_SEND_LIST_SQL = "WITH " + evaluation_sql() + """,
+fl AS (SELECT DISTINCT unnest(audiences) AS audience_id FROM dataflows WHERE flow_id = 'flw-audience-email'),
+ad AS (SELECT crm_id, lower(trim(arg_max(contact.email, (ts, dataset_id, fragment_id)) FILTER (WHERE contact.email IS NOT NULL))) AS email,
+         arg_max(consents.email_marketing, (ts, dataset_id, fragment_id)) FILTER (WHERE consents.email_marketing IS NOT NULL) AS consent
+       FROM profile_fragments WHERE crm_id IS NOT NULL GROUP BY crm_id),
+rq AS (SELECT kind, namespace, lower(trim(value)) AS v FROM consumer_requests WHERE kind IN ('suppress', 'allow')),
+hit AS (SELECT DISTINCT rq.kind, ad.email FROM ad JOIN rq ON (rq.namespace = 'Email' AND rq.v = ad.email) OR (rq.namespace = 'Domain' AND rq.v = split_part(ad.email, '@', 2))),
+d AS (SELECT m.audience_id, m.crm_id, ad.email, CASE
+    WHEN ad.email IS NULL OR length(ad.email) - length(replace(ad.email, '@', '')) <> 1 OR contains(ad.email, ' ') THEN 'no_address'
+    WHEN ad.consent IS DISTINCT FROM 'y' THEN 'no_consent'
+    WHEN ad.email IN (SELECT email FROM hit WHERE kind = 'suppress') AND ad.email NOT IN (SELECT email FROM hit WHERE kind = 'allow') THEN 'suppressed' END AS why
+  FROM fl JOIN members m USING (audience_id) LEFT JOIN ad USING (crm_id)),
+w AS (SELECT *, min(crm_id) FILTER (WHERE why IS NULL) OVER (PARTITION BY audience_id, email) AS first_id FROM d)
+SELECT audience_id, crm_id, coalesce(why, CASE WHEN crm_id = first_id THEN 'send' ELSE 'duplicate' END) AS decision,
+       CASE WHEN why IS NULL AND crm_id = first_id THEN email END AS email FROM w
+"""
+
+
+def send_decisions(members: DataFrame, contacts: DataFrame, requests: DataFrame) -> DataFrame:
+    """(audience_id, crm_id, decision, email) for members of audiences, by the first rule that holds.
+
+    ``contacts(crm_id, email, consent)`` has normalised addresses; ``requests(kind, namespace, value)`` suppress or allow
+    addresses and domains. Of members with one address who pass all other rules, only the smallest crm_id is sent to.
+    """
+    email = F.col("email")
+    usable = email.isNotNull() & (F.size(F.split("email", "@", -1)) == 2) & ~email.contains(" ")
+    listed = requests.groupBy("namespace", F.lower(F.trim("value")).alias("value")).agg(
+        F.max(F.col("kind") == "suppress").alias("stop"), F.max(F.col("kind") == "allow").alias("go"))
+    rules = lambda namespace, key: listed.filter(F.col("namespace") == namespace).select(F.col("value").alias(key), F.col("stop").alias(f"stop_{key}"), F.col("go").alias(f"go_{key}"))
+    either = lambda word: F.coalesce(f"{word}_email", F.lit(False)) | F.coalesce(f"{word}_domain", F.lit(False))
+    people = (contacts.withColumn("domain", F.when(usable, F.split("email", "@")[1])).join(rules("Email", "email"), "email", "left")
+              .join(rules("Domain", "domain"), "domain", "left"))
+    why = (F.when(~usable, "no_address").when(~F.col("consent").eqNullSafe("y"), "no_consent").when(either("stop") & ~either("go"), "suppressed"))
+    checked = members.select("audience_id", "crm_id").join(people.select("crm_id", "email", why.alias("why")), "crm_id", "left").withColumn(
+        "why", F.when(email.isNull(), "no_address").otherwise(F.col("why")))  # members without any contact included
+    # an aggregate, not a window: an address that a third of the members share is reduced before the shuffle
+    first = checked.filter("why IS NULL").groupBy("audience_id", "email").agg(F.min("crm_id").alias("first_id"))
+    out = checked.join(first, ["audience_id", "email"], "left")
+    sent = F.col("why").isNull() & (F.col("crm_id") == F.col("first_id"))
+    return out.select("audience_id", "crm_id", F.coalesce("why", F.when(sent, "send").otherwise("duplicate")).alias("decision"), F.when(sent, email).alias("email"))
+
+
+def campaign_send_list(spark: SparkSession, base_dir: str, flow_id: str = "flw-audience-email", as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Who of a destination flow's audiences gets the campaign's email, and why the others don't.
+
+    The rows to send are stored, one folder per audience.
+    """
+    t = Tables(spark, base_dir)
+    chosen = sorted({a for r in t.dataflows.filter(F.col("flow_id") == flow_id).select("audiences").collect() for a in r.audiences})
+    contacts = merge_timestamp(t.profile_fragments, attributes=(("email", "contact.email"), ("consent", "consents.email_marketing"))).select(
+        "crm_id", normalize_email("email").alias("email"), "consent")
+    requests = t.consumer_requests.filter(F.col("kind").isin("suppress", "allow"))
+    run = new_run_dir(spark, "campaign_send_list")
+    out = write_and_read(spark, send_decisions(_members(spark, base_dir, as_of, chosen), contacts, requests), f"{run}/decisions")
+    write_keyed(out.filter("decision = 'send'"), out_dir or f"{run}/send", partition_by=["audience_id"])
+    return out

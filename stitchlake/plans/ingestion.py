@@ -408,3 +408,67 @@ def dataset_freshness(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_A
     status = (F.when(F.col("last_success_at").isNull(), "never").when(F.col("schedule_hours").isNull(), "unscheduled")
               .when(F.col("hours_since") > F.col("schedule_hours"), "stale").otherwise("fresh"))
     return out.select("dataset_id", "last_success_at", "hours_since", "schedule_hours", status.alias("status"))
+
+
+BATCH_RECONCILIATION_SQL = """
+WITH l AS (SELECT batch_id, sum(n) AS n FROM (
+    SELECT batch_id, count(DISTINCT event_id) AS n FROM experience_events GROUP BY batch_id UNION ALL
+    SELECT batch_id, count(*) FROM profile_fragments GROUP BY batch_id UNION ALL SELECT batch_id, count(*) FROM identity_links GROUP BY batch_id) GROUP BY batch_id),
+b AS (SELECT batch_id, dataset_id, coalesce(lower(trim(status)), 'unknown') AS status_norm, records_in - records_failed AS expected,
+        CAST(coalesce(n, 0) AS BIGINT) AS landed FROM ingest_batches LEFT JOIN l USING (batch_id))
+SELECT *, CASE WHEN expected IS NULL THEN 'unreported' WHEN landed = expected THEN 'complete' WHEN landed < expected THEN 'short' ELSE 'surplus' END AS result FROM b
+"""
+
+
+def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that each ingestion batch reports against the rows that arrived with its id, repeated deliveries counted once."""
+    t = Tables(spark, base_dir)
+    # per event first, so that a batch with a third of all events is counted map-side
+    events = t.experience_events.select("batch_id", "event_id").distinct().groupBy("batch_id").agg(F.count("*").alias("n"))
+    counted = events.unionByName(t.profile_fragments.groupBy("batch_id").agg(F.count("*").alias("n"))).unionByName(
+        t.identity_links.groupBy("batch_id").agg(F.count("*").alias("n")))
+    landed = counted.groupBy("batch_id").agg(F.sum("n").alias("landed"))
+    out = t.ingest_batches.join(landed, "batch_id", "left").select(
+        "batch_id", "dataset_id", F.coalesce(F.lower(F.trim("status")), F.lit("unknown")).alias("status_norm"),
+        (F.col("records_in") - F.col("records_failed")).alias("expected"), F.coalesce("landed", F.lit(0)).alias("landed"))
+    gap = F.col("landed") - F.col("expected")
+    return out.withColumn("result", F.when(gap.isNull(), "unreported").when(gap == 0, "complete").when(gap < 0, "short").otherwise("surplus"))
+
+
+CONVERSION_REPORT_SQL = """
+SELECT batch_id, dataset_id, lower(trim(status)) AS status_norm, created_at, records_in - records_failed AS records_converted,
+       list_sort(list_distinct(list_filter(list_transform(errors, lambda x: x.code), lambda c: c IS NOT NULL))) AS error_codes
+FROM ingest_batches WHERE dataset_id = 'ds_crm_profiles' AND lower(trim(status)) = 'success'
+"""
+
+
+def conversion_report(spark: SparkSession, base_dir: str, dataset_id: str | None = "ds_crm_profiles", batch_id: int | None = None,
+                      status: str | None = "success") -> DataFrame:
+    """Conversions of incoming batches that meet all given filters, with converted records and distinct error codes."""
+    b = Tables(spark, base_dir).ingest_batches
+    known = F.lower(F.trim("status"))
+    for value, column in ((dataset_id, F.col("dataset_id")), (batch_id, F.col("batch_id")), (status and status.strip().lower(), known)):
+        if value is not None:
+            b = b.filter(column == value)
+    codes = F.filter(F.transform("errors", lambda x: x["code"]), lambda c: c.isNotNull())
+    return b.select("batch_id", "dataset_id", F.coalesce(known, F.lit("unknown")).alias("status_norm"), "created_at",
+                    (F.col("records_in") - F.col("records_failed")).alias("records_converted"), F.array_sort(F.array_distinct(codes)).alias("error_codes"))
+
+
+DATASET_POLICY_NAMES_SQL = """
+WITH t AS (SELECT dataset_id, list_filter(tags, lambda x: starts_with(x, 'mergePolicyId:')) AS p FROM dataset_registry),
+d AS (SELECT DISTINCT dataset_id, substr(tag, 15) AS merge_policy_id FROM (SELECT dataset_id, unnest(CASE WHEN len(p) = 0 THEN [NULL] ELSE p END) AS tag FROM t))
+SELECT dataset_id, merge_policy_id, m.name AS policy_name,
+       CASE WHEN merge_policy_id IS NULL THEN 'none' WHEN m.policy_id IS NULL THEN 'missing' ELSE 'found' END AS state
+FROM d LEFT JOIN merge_policies m ON m.policy_id = d.merge_policy_id
+"""
+
+
+def dataset_policy_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The merge policy that each dataset is tagged with, by name; tags without a policy and datasets without a tag are marked."""
+    t = Tables(spark, base_dir)
+    tags = F.filter("tags", lambda x: x.startswith("mergePolicyId:"))
+    named = t.dataset_registry.select("dataset_id", F.explode_outer(F.transform(tags, lambda x: F.substring(x, 15, 1 << 30))).alias("merge_policy_id")).distinct()
+    policies = t.merge_policies.select(F.col("policy_id").alias("merge_policy_id"), F.col("name").alias("policy_name"), F.lit("found").alias("state"))
+    state = F.when(F.col("merge_policy_id").isNull(), "none").otherwise(F.coalesce("state", F.lit("missing")))
+    return named.join(policies, "merge_policy_id", "left").select("dataset_id", "merge_policy_id", "policy_name", state.alias("state"))

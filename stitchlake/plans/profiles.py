@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stitchlake.functions import paths
 from stitchlake.functions.identity import first_id, normalize_email
 from stitchlake.operators import profiles as prof
 from stitchlake.plans.common import DEFAULT_AS_OF
+from stitchlake.plans.identity import CLUSTERS_CTE, clusters as stitched_clusters
 from stitchlake.session import new_run_dir
-from stitchlake.sources.storage import list_dir, path_exists, write_and_read
+from stitchlake.sources.storage import list_dir, path_exists, write_and_read, write_keyed
 from stitchlake.sources.tables import Tables
 
 _MERGED_COLUMNS = """
@@ -531,3 +532,136 @@ def profile_changes(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_
                                F.col(f"a_{name}").alias("after")) for name, _ in prof.PROFILE_ATTRIBUTES])
     return snapshots.select("crm_id", F.explode(pairs).alias("c")).select("crm_id", "c.*").filter(
         ~F.col("before").eqNullSafe(F.col("after")))
+
+
+ASSIGN_LIST_ITEMS_SQL = """
+WITH a AS (SELECT fragment_id, dataset_id, CASE WHEN coalesce(len(identities), 0) = 0
+    THEN [struct_pack(namespace := NULL::VARCHAR, id := NULL::VARCHAR, is_primary := NULL::BOOLEAN, auth_state := 'authenticated')]
+    ELSE list_transform(range(1, len(identities) + 1), lambda i: CASE WHEN i = 1
+      THEN struct_pack(namespace := identities[1].namespace, id := identities[1].id, is_primary := identities[1].is_primary, auth_state := 'authenticated')
+      ELSE identities[i] END) END AS ids FROM profile_fragments),
+b AS (SELECT *, struct_pack(namespace := 'Source', id := dataset_id, is_primary := false, auth_state := NULL::VARCHAR) AS src FROM a)
+SELECT fragment_id, CASE WHEN len(ids) > 9 THEN list_transform(range(1, len(ids) + 1), lambda i: CASE WHEN i = 10 THEN src ELSE ids[i] END)
+                         ELSE list_append(ids, src) END AS identities FROM b
+"""
+
+
+def assign_list_items(spark: SparkSession, base_dir: str, assignments: list[tuple[str, Column | dict[str, Column]]] | None = None) -> DataFrame:
+    """Identity lists of all fragments after assignments to list positions, applied in order.
+
+    By default the first entry is marked as authenticated, and the fragment's dataset is added as an entry of its own.
+    """
+    f = Tables(spark, base_dir).profile_fragments
+    source = paths.record(namespace=F.lit("Source"), id=F.col("dataset_id"), is_primary=F.lit(False))
+    for path, value in assignments or [("identities.[0].auth_state", F.lit("authenticated")), ("identities.[9]", source)]:
+        f = paths.assign_path(f, path, value)
+    return f.select("fragment_id", "identities")
+
+
+SWITCH_PRIMARY_IDENTITY_SQL = """
+WITH c AS (SELECT fragment_id, identities, contact.email AS email,
+  CAST(len(list_filter(identities, lambda x: coalesce(x.id = contact.email, false))) AS INTEGER) AS chosen FROM profile_fragments)
+SELECT fragment_id, CASE WHEN chosen = 0 THEN identities ELSE list_transform(identities, lambda x: struct_pack(namespace := x.namespace, id := x.id,
+   is_primary := coalesce(x.id = email, false), auth_state := x.auth_state)) END AS identities, chosen FROM c
+"""
+
+
+def switch_primary_identity(spark: SparkSession, base_dir: str, namespace: str | None = None, identity: str | Column | None = None) -> DataFrame:
+    """Move each fragment's primary flag to the identity chosen by id, by namespace (its first entry), or by both.
+
+    ``identity`` is a text or a column; without either argument it is the fragment's email. Lists without a chosen
+    entry stay as they are.
+    """
+    if namespace is None and identity is None:
+        identity = F.col("contact.email")
+    f = Tables(spark, base_dir).profile_fragments
+    if identity is None:
+        first = F.array_position(F.transform("identities", lambda x: x["namespace"]), namespace)
+        hits = F.transform("identities", lambda x, i: F.coalesce(i + 1 == first, F.lit(False)))
+    else:
+        ident = F.lit(identity) if isinstance(identity, str) else identity
+        same = lambda x: (x["id"] == ident) & (F.lit(True) if namespace is None else x["namespace"] == namespace)
+        hits = F.transform("identities", lambda x: F.coalesce(same(x), F.lit(False)))
+    out = f.select("fragment_id", "identities", hits.alias("hits")).withColumn("chosen", F.size(F.filter("hits", lambda h: h)))
+    moved = F.transform("identities", lambda x, i: x.withField("is_primary", F.get(F.col("hits"), i)))
+    return out.select("fragment_id", F.when(F.col("chosen") > 0, moved).otherwise(F.col("identities")).alias("identities"), "chosen")
+
+
+_SNAPSHOT_ATTRIBUTES = (("first_name", "person.first_name"), ("last_name", "person.last_name"), ("email", "contact.email"),
+                        ("country_code", "home.country_code"), ("loyalty_tier", "loyalty.tier"))
+PROFILE_SNAPSHOTS_SQL = "WITH RECURSIVE " + CLUSTERS_CTE + """,
+x AS (SELECT p.policy_id, p.name AS policy_name, f.*,
+    CASE WHEN p.identity_graph = 'pdg' THEN coalesce(cl.cluster_id, 'CRMID:' || crm_id) ELSE 'CRMID:' || crm_id END AS person_id,
+    CASE WHEN p.merge_type = 'dataSetPrecedence' THEN -coalesce(nullif(list_position(p.dataset_order, f.dataset_id), 0), 1000000) ELSE 0 END AS r
+  FROM profile_fragments f CROSS JOIN merge_policies p LEFT JOIN cl ON cl.node = 'CRMID:' || f.crm_id WHERE crm_id IS NOT NULL)
+SELECT policy_id, any_value(policy_name) AS policy_name, person_id,
+""" + "".join(f"arg_max({path}, (r, ts, dataset_id, fragment_id)) FILTER (WHERE {path} IS NOT NULL) AS {name},\n" for name, path in _SNAPSHOT_ATTRIBUTES) + """
+  count(DISTINCT crm_id) AS customers, count(*) AS fragments FROM x GROUP BY policy_id, person_id
+"""
+
+
+def profile_snapshots(spark: SparkSession, base_dir: str, state_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Unified profiles under every merge policy at once, one stored dataset per policy.
+
+    The fragments are read once: every customer gets each policy's best value per attribute, and only these
+    rows are then brought together by policy, for policies over the identity graph also by cluster.
+    """
+    t = Tables(spark, base_dir)
+    fragments = t.profile_fragments.filter(F.col("crm_id").isNotNull())
+    aggs, rows = [F.count("*").alias("fragments")], []
+    for n, p in enumerate(t.merge_policies.orderBy("policy_id").collect()):  # policies are configuration
+        listed = {d: i for i, d in reversed(list(enumerate(p.dataset_order)))} if p.merge_type == "dataSetPrecedence" else {}
+        rank = F.lit(-len(p.dataset_order))
+        for dataset, place in listed.items():
+            rank = F.when(F.col("dataset_id") == dataset, -place).otherwise(rank)
+        order = F.struct(rank.alias("r"), "ts", "dataset_id", "fragment_id")
+        for name, path in _SNAPSHOT_ATTRIBUTES:
+            value = F.col(path)
+            aggs.append(F.max(F.when(value.isNotNull(), F.struct(order.alias("o"), value.alias("v")))).alias(f"{name}_{n}"))
+        rows.append(F.struct(F.lit(p.policy_id).alias("policy_id"), F.lit(p.name).alias("policy_name"), F.lit(p.identity_graph == "pdg").alias("stitched"),
+                             *[F.col(f"{name}_{n}").alias(name) for name, _ in _SNAPSHOT_ATTRIBUTES]))
+    path = out_dir or new_run_dir(spark, "profile_snapshots")
+    if not rows:
+        return spark.createDataFrame([], "policy_id string, policy_name string, person_id string, first_name string, last_name string, email string, "
+                                         "country_code string, loyalty_tier string, customers bigint, fragments bigint")
+    customer = F.concat(F.lit("CRMID:"), F.col("crm_id"))
+    each = fragments.groupBy("crm_id").agg(*aggs).select(customer.alias("node"), "fragments", F.explode(F.array(*rows)).alias("p")).select("node", "fragments", "p.*")
+    clusters = stitched_clusters(spark, base_dir, state_dir)
+    people = each.join(clusters, "node", "left").withColumn("person_id", F.when(F.col("stitched"), F.coalesce("cluster_id", "node")).otherwise(F.col("node")))
+    out = people.groupBy("policy_id", "policy_name", "person_id").agg(
+        *[F.max(name)["v"].alias(name) for name, _ in _SNAPSHOT_ATTRIBUTES], F.count("*").alias("customers"), F.sum("fragments").alias("fragments"))
+    write_keyed(out, path, partition_by=["policy_id"])
+    return spark.read.schema(out.schema).parquet(path).select(out.columns)  # folder names stay text
+
+
+EXPORT_PROFILE_EVENTS_SQL = """
+WITH p AS (SELECT crm_id, arg_max(contact.email, (ts, dataset_id, fragment_id)) FILTER (WHERE contact.email IS NOT NULL) AS email,
+    arg_max(home.country_code, (ts, dataset_id, fragment_id)) FILTER (WHERE home.country_code IS NOT NULL) AS country_code,
+    arg_max(loyalty.tier, (ts, dataset_id, fragment_id)) FILTER (WHERE loyalty.tier IS NOT NULL) AS loyalty_tier
+  FROM profile_fragments WHERE crm_id IS NOT NULL GROUP BY crm_id),
+e AS (SELECT i.id AS crm_id, event_id, ts, event_type, received_at FROM (SELECT *, unnest(identities) AS i FROM experience_events)
+      WHERE i.namespace = 'CRMID' AND received_at >= TIMESTAMPTZ '2025-06-01 00:00:00+00'),
+o AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY crm_id, event_id ORDER BY received_at, ts, event_type NULLS LAST) = 1),
+l AS (SELECT crm_id, list(struct_pack(event_id := event_id, ts := ts, event_type := event_type) ORDER BY ts, event_id) AS events, count(*) AS n FROM o GROUP BY crm_id)
+SELECT crm_id, email, country_code, loyalty_tier, coalesce(events, []) AS events, coalesce(n, 0) AS event_count FROM p LEFT JOIN l USING (crm_id)
+"""
+
+
+def export_profile_events(spark: SparkSession, base_dir: str, events_after: str = "2025-06-01 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """Each customer's profile with the events received since a time, as one nested document; stored.
+
+    Repeated deliveries are reduced to the earliest before the lists are built, so a list holds each event once,
+    and only three short fields of it.
+    """
+    t = Tables(spark, base_dir)
+    profile = prof.merge_timestamp(t.profile_fragments, attributes=(("email", "contact.email"), ("country_code", "home.country_code"), ("loyalty_tier", "loyalty.tier")))
+    known = F.filter("identities", lambda x: x["namespace"] == "CRMID")
+    events = t.experience_events.filter(F.col("received_at") >= F.lit(events_after).cast("timestamp")).select(
+        F.explode(F.array_distinct(F.transform(known, lambda x: x["id"]))).alias("crm_id"), "event_id",
+        F.struct("received_at", "ts", F.col("event_type").isNull().alias("unknown"), "event_type").alias("row"))
+    once = events.groupBy("crm_id", "event_id").agg(F.min("row").alias("row"))
+    entry = F.struct(F.col("row.ts").alias("ts"), "event_id", F.col("row.event_type").alias("event_type"))
+    lists = once.groupBy("crm_id").agg(F.array_sort(F.collect_list(entry)).alias("found"))
+    found = F.transform(F.coalesce("found", F.array()), lambda x: F.struct(x["event_id"].alias("event_id"), x["ts"].alias("ts"), x["event_type"].alias("event_type")))
+    out = profile.join(lists, "crm_id", "left").select("crm_id", "email", "country_code", "loyalty_tier", found.alias("events"))
+    return write_and_read(spark, out.withColumn("event_count", F.size("events").cast("long")), out_dir or new_run_dir(spark, "profile_documents"))

@@ -19,6 +19,8 @@ PLATFORM_TABLES = (
     "schema_fields",
     "audience_definitions",
     "usage_policies",
+    "link_removals",
+    "merge_policies",
 )
 
 

@@ -10,6 +10,7 @@ import duckdb
 TABLES = (
     "experience_events", "profile_fragments", "identity_links", "ingest_batches", "flow_runs", "stream_messages",
     "consumer_requests", "dataset_registry", "dataflows", "schema_fields", "audience_definitions", "usage_policies", "events",
+    "link_removals", "merge_policies",
 )
 
 
