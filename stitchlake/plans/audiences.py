@@ -135,8 +135,8 @@ def update_membership(spark: SparkSession, base_dir: str, as_of_prev: str = "202
 
     Every merge writes a new version of the table beside those before it; a stopped one leaves the
     newest complete version in force (``stored_membership``). Transitions replace the stored rows of
-    their member. Other stored rows stay if they tell of an exit; a stored member that was in the
-    audience at neither time has left it, and the exit has expired.
+    their member. Other stored rows stay if they tell of an exit, until the audience's ttl has passed since; a stored
+    member that was in the audience at neither time has left it, and the exit has expired.
     """
     t = Tables(spark, base_dir)
     defs = aud.load_audiences(t.audience_definitions)
@@ -147,12 +147,16 @@ def update_membership(spark: SparkSession, base_dir: str, as_of_prev: str = "202
     table_dir = table_dir or new_run_dir(spark, "membership")
     versions = _membership_versions(spark, table_dir)
     number = int(versions[-1].split("-")[1]) + 1 if versions else 0
-    table = changes.withColumn("version", F.lit(number))
+    at = F.lit(as_of_now).cast("timestamp")
+    table = changes.withColumn("version", F.lit(number)).withColumn("exited_at", F.when(F.col("status") == "exited", at))
     if versions:
         exits = spark.read.parquet(f"{table_dir}/{versions[-1]}").filter("status = 'exited'")
+        for a in defs:
+            if a.ttl_days is not None:
+                exits = exits.filter((F.col("audience_id") != a.audience_id) | (F.col("exited_at") + F.make_interval(days=F.lit(a.ttl_days)) >= at))
         table = table.unionByName(exits.join(changes, ["audience_id", "crm_id"], "left_anti"))
     table = write_and_read(spark, table, f"{table_dir}/version-{number:08d}-{uuid.uuid4().hex[:8]}", key="crm_id")
-    return table.filter(F.col("version") == number).drop("version")
+    return table.filter(F.col("version") == number).drop("version", "exited_at")
 
 
 def _membership_versions(spark: SparkSession, table_dir: str) -> list[str]:
@@ -160,7 +164,7 @@ def _membership_versions(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def stored_membership(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The membership table as of its last merge: audience_id, crm_id, status and the last change."""
+    """The membership table as of its last merge: audience_id, crm_id, status, the last change, and when an exit was found."""
     return spark.read.parquet(f"{table_dir}/{_membership_versions(spark, table_dir)[-1]}").drop("version")
 
 
@@ -439,3 +443,48 @@ def campaign_send_list(spark: SparkSession, base_dir: str, flow_id: str = "flw-a
     out = write_and_read(spark, send_decisions(_members(spark, base_dir, as_of, chosen), contacts, requests), f"{run}/decisions")
     write_keyed(out.filter("decision = 'send'"), out_dir or f"{run}/send", partition_by=["audience_id"])
     return out
+
+
+MEMBERSHIP_TIMES = tuple(f"2025-{month:02d}-01 00:00:00" for month in range(2, 8))
+UPDATE_MEMBERSHIP_STATE_SQL = "WITH " + ", ".join(evaluation_sql(t, f"t{k}_") for k, t in enumerate(MEMBERSHIP_TIMES)) + """,
+every AS (""" + " UNION ALL ".join(f"SELECT {k} AS k, TIMESTAMPTZ '{t}+00' AS seen, * FROM t{k}_members" for k, t in enumerate(MEMBERSHIP_TIMES)) + """),
+runs AS (SELECT *, k - row_number() OVER (PARTITION BY audience_id, crm_id ORDER BY k) AS run FROM every),
+per AS (SELECT audience_id, crm_id, max(k) AS k, min(seen) AS entered_at, max(seen) AS last_member_at FROM runs GROUP BY audience_id, crm_id, run),
+latest AS (SELECT * FROM per QUALIFY row_number() OVER (PARTITION BY audience_id, crm_id ORDER BY k DESC) = 1)
+SELECT audience_id, crm_id, CASE WHEN k = 5 THEN 'realized' ELSE 'exited' END AS status, entered_at, last_member_at
+FROM latest JOIN audience_definitions USING (audience_id)
+WHERE k = 5 OR ttl_days IS NULL OR epoch(TIMESTAMPTZ '2025-07-01 00:00:00+00' - last_member_at) <= ttl_days * 86400
+"""
+
+
+def merge_evaluation(stored: DataFrame | None, members: DataFrame, at: str, ttl_days: dict[str, int]) -> DataFrame:
+    """(audience_id, crm_id, status, entered_at, last_member_at) after one more evaluation.
+
+    A member keeps the time it entered while it was one at the last evaluation too. Those no longer members have exited, and
+    the row goes once more than the audience's ttl has passed since they were last seen; without a ttl it stays.
+    """
+    now = F.lit(at).cast("timestamp")
+    seen = members.select("audience_id", "crm_id", F.lit(True).alias("member"))
+    if stored is None:
+        return seen.select("audience_id", "crm_id", F.lit("realized").alias("status"), now.alias("entered_at"), now.alias("last_member_at"))
+    both = stored.join(seen, ["audience_id", "crm_id"], "full").withColumn("member", F.coalesce("member", F.lit(False)))
+    out = both.select(
+        "audience_id", "crm_id", F.when(F.col("member"), "realized").otherwise("exited").alias("status"),
+        F.when(F.col("member") & ~F.col("status").eqNullSafe("realized"), now).otherwise(F.col("entered_at")).alias("entered_at"),
+        F.when(F.col("member"), now).otherwise(F.col("last_member_at")).alias("last_member_at"))
+    age = F.unix_micros(now) - F.unix_micros("last_member_at")
+    for audience_id, days in ttl_days.items():
+        out = out.filter((F.col("audience_id") != audience_id) | (age <= days * 86_400_000_000))
+    return out
+
+
+def update_membership_state(spark: SparkSession, base_dir: str, times: tuple[str, ...] = MEMBERSHIP_TIMES, table_dir: str | None = None) -> DataFrame:
+    """The stored membership table after evaluations at several times, merged in turn; every merge is a version of its own."""
+    table_dir = table_dir or new_run_dir(spark, "membership_state")
+    ttl_days = {a.audience_id: a.ttl_days for a in aud.load_audiences(Tables(spark, base_dir).audience_definitions) if a.ttl_days is not None}
+    versions = _membership_versions(spark, table_dir)
+    table = spark.read.parquet(f"{table_dir}/{versions[-1]}") if versions else None
+    for n, at in enumerate(times, len(versions)):
+        merged = merge_evaluation(table, _members(spark, base_dir, at), at, ttl_days)
+        table = write_and_read(spark, merged, f"{table_dir}/version-{n:08d}-{uuid.uuid4().hex[:8]}", key="crm_id")
+    return table

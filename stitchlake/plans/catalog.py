@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from stitchlake.functions.messages import decode_messages
 from stitchlake.operators import catalog as cat
@@ -173,26 +176,25 @@ def query_path(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _leaf_keys(dtype, prefix: str = "") -> list[str]:
-    if isinstance(dtype, StructType):
-        out = []
-        for f in dtype.fields:
-            out += _leaf_keys(f.dataType, f"{prefix}{f.name}.")
-        return out
-    if isinstance(dtype, ArrayType):
-        return _leaf_keys(dtype.elementType, prefix)
-    return [prefix.rstrip(".")]
+def _leaf_keys(value: object, prefix: str = "") -> set[str]:
+    """Key paths of a JSON value's leaves; the records of a list share their keys."""
+    if isinstance(value, dict):
+        return set().union(*(_leaf_keys(v, f"{prefix}.{k}" if prefix else k) for k, v in value.items()))
+    if isinstance(value, list) and value:
+        return set().union(*(_leaf_keys(v, prefix) for v in value))
+    return {prefix}
 
 
 def message_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct leaf key paths of the decoded message entities (the merged schema of all of them)."""
+    """Distinct leaf key paths of the decoded message entities; a key may be a record in one message and text in another."""
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = set().union(*(_leaf_keys(json.loads(e)) for e in batch["entity"].dropna()))
+            yield pd.DataFrame({"source_field": sorted(found - {""})}, dtype=object)
+
     m = decode_messages(Tables(spark, base_dir).stream_messages).filter("usable")
-    merged = m.agg(F.schema_of_variant_agg("entity")).first()[0]  # one schema string for the whole table
-    if merged is None:
-        return spark.createDataFrame([], "source_field string")
-    ddl = merged.replace("OBJECT<", "STRUCT<")
-    dtype = spark.createDataFrame([], f"v {ddl}").schema["v"].dataType
-    return spark.createDataFrame([(k,) for k in sorted(set(_leaf_keys(dtype)))], "source_field string")
+    return m.select(F.to_json("entity").alias("entity")).mapInPandas(keys, "source_field string").distinct()
 
 
 def suggest_mapping(spark: SparkSession, base_dir: str, schema_id: str = "sch_event") -> DataFrame:

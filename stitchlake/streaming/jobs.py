@@ -24,23 +24,23 @@ from stitchlake.sources.tables import Tables
 from stitchlake.streaming.common import epoch_writer, latest_by_epoch, newest_rows, run_available_now, stream_table
 
 
-def stream_event_metrics(spark: SparkSession, base_dir: str, delay: str = "10 days", run_dir: str | None = None) -> DataFrame:
+def stream_event_metrics(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Events and revenue per event type in hourly tumbling windows of event time.
 
-    Late rows update their window while it is within ``delay`` of the watermark;
-    update mode upserts changed windows into a table keyed by (window_start, event_type).
+    Every micro-batch stores the counts of its own rows, and they are added up when the table is read, so a row
+    counts however late it arrives and no state has to be kept for it.
     """
     run = run_dir or new_run_dir(spark, "stream_event_metrics")
-    ev = stream_table(spark, base_dir, "experience_events")
-    agg = (
-        ev.withWatermark("ts", delay)
-        .groupBy(F.window("ts", "1 hour").alias("w"), F.coalesce("event_type", F.lit("unknown")).alias("event_type"))
-        .agg(F.count(F.lit(1)).alias("events"), F.sum("commerce.revenue").alias("revenue"))
-        .select(F.col("w.start").alias("window_start"), "event_type", "events", "revenue")
-    )
-    run_available_now(agg, f"{run}/checkpoint", "update", epoch_writer(f"{run}/windows"))
-    return latest_by_epoch(spark, f"{run}/windows", ["window_start", "event_type"],
-                           "window_start timestamp, event_type string, events bigint, revenue double")
+    write = epoch_writer(f"{run}/counts")
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        found = batch.groupBy(F.date_trunc("hour", "ts").alias("window_start"), F.coalesce("event_type", F.lit("unknown")).alias("event_type"))
+        write(found.agg(F.count("*").alias("events"), F.sum("commerce.revenue").alias("revenue")), epoch)
+
+    run_available_now(stream_table(spark, base_dir, "experience_events"), f"{run}/counts-checkpoint", batch_fn=count)
+    if not path_exists(spark, f"{run}/counts"):
+        return spark.createDataFrame([], "window_start timestamp, event_type string, events bigint, revenue double")
+    return spark.read.parquet(f"{run}/counts").groupBy("window_start", "event_type").agg(F.sum("events").alias("events"), F.sum("revenue").alias("revenue"))
 
 
 SESSION_SCHEMA = "device_id string, session_start timestamp, session_end timestamp, events bigint, purchases bigint"

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stitchlake.plans import audiences, catalog, events, ingestion, profiles
+from stitchlake.plans import audiences, catalog, events, governance, ingestion, profiles
 from stitchlake.streaming import jobs as streaming
 
 
@@ -193,3 +193,22 @@ def test_insert_into_dataset_matches_names_and_refuses_other_columns(spark, scra
         insert_into_dataset(spark, spark.createDataFrame([(3, "c", 1.0)], "n long, s string, x double"), path)
     with _pytest.raises(Exception):
         create_dataset(spark.createDataFrame([(1, "a")], "n long, s string"), path)
+
+
+def test_message_fields_keep_a_key_of_two_types(spark, scratch):
+    # made-up messages: ``page`` is a record in one and text in the other
+    entities = ['{"page": {"url": "u", "tags": [{"t": 1}, {"k": null}]}, "n": []}', '{"page": "home", "empty": {}}']
+    rows = [(i, "in", f'{{"header": {{"datasetId": "d"}}, "body": {{"xdmMeta": {{}}, "xdmEntity": {e}}}}}') for i, e in enumerate(entities)]
+    spark.createDataFrame(rows, "message_id long, inlet_id string, payload string").withColumn("received_at", F.current_timestamp()).write.parquet(f"{scratch}/stream_messages.parquet")
+    assert {r.source_field for r in catalog.message_fields(spark, scratch).collect()} == {"page", "page.url", "page.tags.t", "page.tags.k", "n"}
+
+
+def test_denied_parent_hides_its_fields(spark, scratch):
+    fragment = "fragment_id long, dataset_id string, contact struct<email string, phone string>, person struct<birth_date date>, loyalty struct<points long>"
+    spark.createDataFrame([(1, "d", ("a@x.org", "1"), (None,), (5,))], fragment).write.parquet(f"{scratch}/profile_fragments.parquet")
+    labels = "dataset_id string, labels array<string>, field_labels array<struct<path string, labels array<string>>>"
+    spark.createDataFrame([("d", [], [("contact", ["C1"])])], labels).write.parquet(f"{scratch}/dataset_registry.parquet")
+    policy = "policy_id string, name string, action string, deny_labels array<string>, match_mode string, status string"
+    spark.createDataFrame([("p", "n", "export_third_party", ["C1"], "any", "ENABLED")], policy).write.parquet(f"{scratch}/usage_policies.parquet")
+    row = governance.enforce_policy(spark, scratch).first()
+    assert (row.email, row.phone, row.loyalty_points) == (None, None, 5)
