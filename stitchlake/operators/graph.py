@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stitchlake.session import storage_root
@@ -188,6 +188,69 @@ def remove_links(spark: SparkSession, stored: DataFrame, links: DataFrame, state
     return stored.join(touched, "cluster_id", "left_anti").select("node", "cluster_id").unionByName(again)
 
 
+def cluster_history(spark: SparkSession, edges: DataFrame, state_dir: str) -> DataFrame:
+    """(node, cluster_id, from_day) over ``edges(src, dst, day)``, where a link counts from its day on.
+
+    One row for every cluster a node has belonged to; cluster_id is the smallest node of the component on those days.
+    As links only add up, a node's cluster id only gets smaller, so its history is a short list of falling steps. All
+    days are worked out at once: the rounds lower these lists instead of single labels, and the
+    work grows with the changes, not with the days. Rounds are stored as in ``connected_components``.
+    """
+    ends = edges.select(F.col("src").alias("node"), "day").union(edges.select("dst", "day")).groupBy("node").agg(F.min("day").alias("day"))
+    ids = _saved(spark, state_dir, "nodes", lambda: ends.filter(F.col("node").isNotNull()).orderBy("node").withColumn("nid", F.monotonically_increasing_id()))
+
+    def id_edges() -> DataFrame:
+        a = edges.join(ids.select(F.col("node").alias("src"), F.col("nid").alias("s")), "src").join(
+            ids.select(F.col("node").alias("dst"), F.col("nid").alias("d")), "dst").filter("s <> d")
+        both = a.select(F.explode(F.array(F.struct("s", "d"), F.struct(F.col("d").alias("s"), F.col("s").alias("d")))).alias("x"), "day")
+        return both.groupBy(F.col("x.s").alias("src"), F.col("x.d").alias("dst")).agg(F.min("day").alias("day"))
+
+    e = _saved(spark, state_dir, "edges", id_edges)
+    rounds = _completed_rounds(spark, state_dir)
+    if not rounds:
+        rounds[0] = _fresh(spark, f"{state_dir}/round=0")
+        ids.select(F.col("nid").alias("node"), "day", F.col("nid").alias("label"), F.lit(False).alias("hook"), F.lit(True).alias("changed")).write.parquet(rounds[0])
+    rnd = max(rounds)
+    steps = spark.read.parquet(rounds[rnd])
+    changed = steps.filter("changed").limit(1).count()
+    while changed > 0:
+        rnd += 1
+        out = _fresh(spark, f"{state_dir}/round={rnd}")
+        seen = Observation(f"history-{rnd}")
+        _history_round(e, steps).observe(seen, F.count_if(F.col("changed")).alias("changed")).write.parquet(out)
+        changed = seen.get["changed"]
+        steps = spark.read.parquet(out)
+    names = ids.select(F.col("nid").alias("node"), F.col("node").alias("text"))
+    clusters = ids.select(F.col("nid").alias("label"), F.col("node").alias("cluster_id"))
+    return steps.filter("NOT hook").join(names, "node").join(clusters, "label").select(F.col("text").alias("node"), "cluster_id", F.col("day").alias("from_day"))
+
+
+def _history_round(e: DataFrame, stored: DataFrame) -> DataFrame:
+    """One round over the steps (node, day, label): lower labels come from neighbours, from the label's own steps, and from hooks.
+
+    A hook tells the label that a node had before that it is connected to the lower one, as in ``hooking_round``. Candidates meet in a
+    minimum per node and day, which is combined map-side, so a window holds at most one row per day.
+    """
+    steps = stored.filter("NOT hook").select("node", "day", "label")
+    no_label = F.lit(None).cast("long").alias("had")
+    other = steps.select(F.col("node").alias("n"), F.col("day").alias("since"), F.col("label").alias("low"))
+    near = e.join(other, e["dst"] == other["n"]).select(F.col("src").alias("node"), F.greatest("day", "since").alias("day"), "low", no_label)
+    lower = other.filter("low < n")
+    jump = steps.filter("label < node").join(lower, F.col("label") == F.col("n")).select("node", F.greatest("day", "since").alias("day"), "low", no_label)
+    hooks = stored.filter("hook").select("node", "day", F.col("label").alias("low"), no_label)
+    own = steps.select("node", "day", F.col("label").alias("low"), F.col("label").alias("had"))
+    best = own.unionByName(near).unionByName(jump).unionByName(hooks).groupBy("node", "day").agg(F.min("low").alias("low"), F.min("had").alias("had"))
+    w = Window.partitionBy("node").orderBy("day")
+    best = best.select("node", "day", F.min("low").over(w).alias("low"), F.min("had").over(w).alias("had"),
+                       F.min("low").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
+    fell = F.col("low") < F.col("had")
+    step = F.when(F.col("earlier").isNull() | (F.col("low") < F.col("earlier")),
+                  F.struct("node", "day", F.col("low").alias("label"), F.lit(False).alias("hook"), fell.alias("changed")))
+    hook = F.when(fell & (F.col("had") != F.col("node")),
+                  F.struct(F.col("had").alias("node"), "day", F.col("low").alias("label"), F.lit(True).alias("hook"), F.lit(False).alias("changed")))
+    return best.select(F.explode(F.array(step, hook)).alias("x")).filter("x IS NOT NULL").select("x.*")
+
+
 def cluster_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two clusterings ``(node, cluster_id)`` of a graph at two times, per cluster of ``after``.
 

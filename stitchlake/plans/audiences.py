@@ -20,7 +20,7 @@ from stitchlake.sources.tables import Tables
 _CONDITION_PATHS = ("loyalty.tier", "consents.email_marketing", "home.country_code", "loyalty.points")
 
 
-def evaluation_sql(as_of: str = DEFAULT_AS_OF, prefix: str = "") -> str:
+def evaluation_sql(as_of: str = DEFAULT_AS_OF, prefix: str = "", fragments: str = "profile_fragments") -> str:
     """Reference SQL of batch evaluation (references one level deep), as CTEs ending in ``<prefix>members``."""
     attrs = ",\n    ".join(
         f"CAST(arg_max({p}, (ts, dataset_id, fragment_id)) FILTER (WHERE {p} IS NOT NULL) AS VARCHAR) AS \"{p}\""
@@ -31,7 +31,7 @@ def evaluation_sql(as_of: str = DEFAULT_AS_OF, prefix: str = "") -> str:
     return f"""
 {x}prof AS (SELECT crm_id,
     {attrs}
-  FROM profile_fragments WHERE crm_id IS NOT NULL GROUP BY crm_id),
+  FROM {fragments} WHERE crm_id IS NOT NULL GROUP BY crm_id),
 {x}attrs AS (UNPIVOT {x}prof ON COLUMNS(* EXCLUDE crm_id) INTO NAME path VALUE value),
 {x}defs AS (SELECT * FROM audience_definitions),
 {x}conds AS (SELECT audience_id, unnest(conditions) AS c FROM {x}defs),
@@ -339,26 +339,100 @@ FROM fl JOIN members m USING (audience_id) LEFT JOIN em USING (crm_id)
 """
 
 
-def activate_audiences(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Destination payload per enabled destination flow: its audiences' members with hashed email, one folder per flow."""
-    t = Tables(spark, base_dir)
+def _destination_content(t: Tables, fragments: DataFrame, as_of: str) -> DataFrame:
+    """(flow_id, audience_id, crm_id, email_sha256) that the enabled destination flows hold at ``as_of``."""
     flows = t.dataflows.filter((F.col("target_kind") == "destination") & (F.col("state") == "enabled")).select(
         "flow_id", F.explode("audiences").alias("audience_id")
     ).distinct()
     chosen = sorted({r["audience_id"] for r in flows.collect()})  # a few audience ids from the flow configuration
-    members = _members(spark, base_dir, as_of, chosen)
-    email = merge_timestamp(t.profile_fragments, attributes=(("email", "contact.email"),)).select(
+    members = aud.evaluate(fragments, t.experience_events, aud.load_audiences(t.audience_definitions), as_of, chosen)
+    email = merge_timestamp(fragments, attributes=(("email", "contact.email"),)).select(
         "crm_id", normalize_email("email").alias("email")
     )
-    out = flows.join(members, "audience_id").join(email, "crm_id", "left").select(
+    return flows.join(members, "audience_id").join(email, "crm_id", "left").select(
         "flow_id", "audience_id", "crm_id",
         F.when(F.col("email").contains("@"), F.sha2("email", 256)).alias("email_sha256"),
     )
+
+
+def activate_audiences(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Destination payload per enabled destination flow: its audiences' members with hashed email, one folder per flow."""
+    t = Tables(spark, base_dir)
+    out = _destination_content(t, t.profile_fragments, as_of)
     path = out_dir or new_run_dir(spark, "activations")
     write_keyed(out, path, partition_by=["flow_id"])
     return spark.read.schema(out.schema).parquet(path).select("flow_id", "audience_id", "crm_id", "email_sha256")  # folder names stay text
 
 
+def _content_sql(name: str, at: str) -> str:
+    """CTEs ending in ``<name>``: what the destinations hold at a time, from the fragments before it."""
+    before = f"(SELECT * FROM profile_fragments WHERE ts < TIMESTAMPTZ '{at}+00')"
+    return evaluation_sql(at, f"{name}_", before) + f""",
+{name}_em AS (SELECT crm_id, lower(trim(arg_max(contact.email, (ts, dataset_id, fragment_id)) FILTER (WHERE contact.email IS NOT NULL))) AS email
+       FROM {before} WHERE crm_id IS NOT NULL GROUP BY crm_id),
+{name} AS (SELECT fl.flow_id, m.audience_id, m.crm_id, CASE WHEN contains(em.email, '@') THEN sha256(em.email) END AS email_sha256
+  FROM fl JOIN {name}_members m USING (audience_id) LEFT JOIN {name}_em em USING (crm_id))"""
+
+
+DESTINATION_SYNC_SQL = """WITH
+fl AS (SELECT DISTINCT flow_id, unnest(audiences) AS audience_id FROM dataflows WHERE target_kind = 'destination' AND state = 'enabled'),
+""" + _content_sql("was", "2025-06-01 00:00:00") + "," + _content_sql("cur", DEFAULT_AS_OF) + """
+SELECT flow_id, audience_id, crm_id, CASE WHEN w.k IS NULL THEN 'add' WHEN c.k IS NULL THEN 'remove' ELSE 'update' END AS action,
+       CASE WHEN c.k IS NULL THEN w.email_sha256 ELSE c.email_sha256 END AS email_sha256
+FROM (SELECT *, 1 AS k FROM was) w FULL JOIN (SELECT *, 1 AS k FROM cur) c USING (flow_id, audience_id, crm_id)
+WHERE w.k IS NULL OR c.k IS NULL OR w.email_sha256 IS DISTINCT FROM c.email_sha256
+"""
+_SYNC_SCHEMA = "flow_id string, audience_id string, crm_id string, action string, email_sha256 string"
+
+
+def _syncs(spark: SparkSession, sync_dir: str) -> list[str]:
+    return sorted(n for n in list_dir(spark, sync_dir) if n.startswith("sync=") and path_exists(spark, f"{sync_dir}/{n}/_SUCCESS"))
+
+
+def sent_content(spark: SparkSession, sync_dir: str) -> DataFrame:
+    """(flow_id, audience_id, crm_id, email_sha256) that the destinations hold after all changes sent so far."""
+    key = ["flow_id", "audience_id", "crm_id"]
+    done = [f"{sync_dir}/{n}" for n in _syncs(spark, sync_dir)]
+    if not done:
+        return spark.createDataFrame([], "flow_id string, audience_id string, crm_id string, email_sha256 string")
+    log = spark.read.schema(f"{_SYNC_SCHEMA}, sync string").option("basePath", sync_dir).parquet(*done)
+    last = log.groupBy(*key).agg(F.max_by(F.struct("action", "email_sha256"), "sync").alias("last"))
+    return last.filter("last.action <> 'remove'").select(*key, "last.email_sha256")
+
+
+def send_changes(spark: SparkSession, content: DataFrame, sync_dir: str) -> DataFrame:
+    """Bring the destinations to ``content``: the changes against what was sent before, one folder per flow.
+
+    The changes are the only record of what a destination holds, and they count once they are complete. So a run that was stopped
+    has sent nothing, and one that repeats a finished run finds nothing to send.
+    """
+    key = ["flow_id", "audience_id", "crm_id"]
+    now = content.select(*key, F.struct("email_sha256").alias("now"))
+    both = now.join(sent_content(spark, sync_dir).select(*key, F.struct("email_sha256").alias("sent")), key, "full")
+    action = F.when(F.col("sent").isNull(), "add").when(F.col("now").isNull(), "remove").when(~F.col("now").eqNullSafe(F.col("sent")), "update")
+    changes = both.select(*key, action.alias("action"), F.coalesce("now", "sent")["email_sha256"].alias("email_sha256")).filter("action IS NOT NULL")
+    done = _syncs(spark, sync_dir)
+    number = int(done[-1].split("=s")[1].split("-")[0]) + 1 if done else 0
+    path = f"{sync_dir}/sync=s{number:08d}-{uuid.uuid4().hex[:8]}"
+    write_keyed(changes, path, partition_by=["flow_id"])
+    return spark.read.schema(_SYNC_SCHEMA).parquet(path).select(*key, "action", "email_sha256")
+
+
+def destination_sync(spark: SparkSession, base_dir: str, previous: str | None = "2025-06-01 00:00:00", now: str = DEFAULT_AS_OF,
+                     sync_dir: str | None = None) -> DataFrame:
+    """What each destination is sent at ``now``: new members, those who left, and changed addresses.
+
+    ``sync_dir`` records what was sent. While it is empty, the content of ``previous`` is sent in full first; without
+    ``previous`` all content of ``now`` is new. A time's content comes from the fragments before it.
+    """
+    t = Tables(spark, base_dir)
+    sync_dir = sync_dir or new_run_dir(spark, "destination_sync")
+    content = lambda at: _destination_content(t, t.profile_fragments.filter(F.col("ts") < F.lit(at).cast("timestamp")), at)
+    if previous is not None and not _syncs(spark, sync_dir):
+        send_changes(spark, content(previous), sync_dir)
+    return send_changes(spark, content(now), sync_dir)
+
+
 EXPORT_PROFILES_SQL = "WITH " + evaluation_sql() + """,
 p AS (SELECT crm_id,
         arg_max(contact.email, (ts, dataset_id, fragment_id)) FILTER (WHERE contact.email IS NOT NULL) AS email,

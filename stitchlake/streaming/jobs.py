@@ -19,7 +19,7 @@ from stitchlake.operators.audiences import load_audiences
 from stitchlake.plans.common import DEFAULT_AS_OF
 from stitchlake.session import new_run_dir
 from stitchlake.sources.files import DELIMITED_OPTIONS
-from stitchlake.sources.storage import dir_size, path_exists
+from stitchlake.sources.storage import dir_size, list_dir, path_exists
 from stitchlake.sources.tables import Tables
 from stitchlake.streaming.common import epoch_writer, latest_by_epoch, newest_rows, run_available_now, stream_table
 
@@ -99,6 +99,27 @@ def stream_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes",
     return latest_by_epoch(spark, sink, key, SESSION_SCHEMA).filter("events > 0")
 
 
+def stream_session_updates(spark: SparkSession, base_dir: str, run_dir: str, gap: str = "30 minutes", max_files: int | None = 1000) -> DataFrame:
+    """Bring the sessions stored under ``run_dir`` up to date with the files that arrived since, and tell what became of them.
+
+    Every session now stored, with ``new_events`` = its events from this run and ``earlier_sessions`` = the sessions stored before that it
+    contains: none if it is new, several if new events joined them.
+    """
+    sink, key = f"{run_dir}/sessions", ["device_id", "session_start"]
+    last = max((int(n.split("=")[1]) for n in list_dir(spark, sink) if n.startswith("epoch=")), default=-1)
+    now = stream_sessions(spark, base_dir, gap, run_dir, max_files)
+    log = spark.read.schema(f"{SESSION_SCHEMA}, epoch int").parquet(sink) if path_exists(spark, sink) else spark.createDataFrame([], f"{SESSION_SCHEMA}, epoch int")
+    before = newest_rows(log.filter(F.col("epoch") <= last), key).filter("events > 0")
+    none = F.lit(None)
+    both = now.select(*key, F.struct("session_start", "session_end", "events", "purchases").alias("session"), none.cast("long").alias("earlier")).unionByName(
+        before.select(*key, none.cast("struct<session_start:timestamp,session_end:timestamp,events:bigint,purchases:bigint>").alias("session"), F.col("events").alias("earlier")))
+    # a stored session only grows, so an earlier one belongs to the last session that starts no later
+    w = Window.partitionBy("device_id").orderBy("session_start", F.col("session").isNull())
+    owner = both.withColumn("session", F.last("session", ignorenulls=True).over(w))
+    return owner.groupBy("device_id", "session").agg(F.coalesce(F.sum("earlier"), F.lit(0)).alias("known"), F.count("earlier").alias("earlier_sessions")).select(
+        "device_id", "session.*", (F.col("session.events") - F.col("known")).alias("new_events"), "earlier_sessions")
+
+
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     """Per event id the row that arrived first; among rows of the same arrival, known fields first, then the smallest values."""
     cols = ["ts", "received_at", "device_id", "event_type"]

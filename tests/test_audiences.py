@@ -3,6 +3,7 @@
 import datetime as dt
 
 from stitchlake.operators import audiences as aud
+from stitchlake.plans import audiences as plans
 
 FRAG = ("fragment_id bigint, crm_id string, dataset_id string, ts timestamp, "
         "home struct<country_code: string>, loyalty struct<tier: string, points: bigint>")
@@ -69,3 +70,13 @@ def test_split_shares_follow_weights(spark):
     got = aud.split(m, {"a": 50, "b": 30, "c": 20}, "salt").groupBy("split").count().collect()
     share = {r.split: r["count"] / 5000 for r in got}
     assert abs(share["a"] - 0.5) < 0.03 and abs(share["b"] - 0.3) < 0.03 and abs(share["c"] - 0.2) < 0.03
+
+
+def test_a_destination_is_sent_changes_once(spark, scratch):
+    content = lambda rows: spark.createDataFrame([("f", "a", *r) for r in rows], "flow_id string, audience_id string, crm_id string, email_sha256 string")
+    sent = lambda rows: sorted((r.crm_id, r.action, r.email_sha256) for r in plans.send_changes(spark, content(rows), scratch).collect())
+    assert sent([("1", "x"), ("2", None), ("3", "z")]) == [("1", "add", "x"), ("2", "add", None), ("3", "add", "z")]
+    assert sent([("1", "y"), ("2", None), ("4", None)]) == [("1", "update", "y"), ("3", "remove", "z"), ("4", "add", None)]
+    assert sent([("1", "y"), ("2", None), ("4", None)]) == []
+    assert sent([("1", None), ("3", "z")]) == [("1", "update", None), ("2", "remove", None), ("3", "add", "z"), ("4", "remove", None)]
+    assert sorted((r.crm_id, r.email_sha256) for r in plans.sent_content(spark, scratch).collect()) == [("1", None), ("3", "z")]

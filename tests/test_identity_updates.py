@@ -67,3 +67,33 @@ def test_new_links_are_found_on_an_old_state_folder(spark, scratch):
     more = store(spark, f"{scratch}/b", [(1, "N", "a", "N", "b", at), (2, "N", "b", "N", "c", at)])
     assert identity.clusters(spark, first, f"{scratch}/s").count() == 2
     assert {r.node: r.cluster_id for r in identity.clusters(spark, more, f"{scratch}/s").collect()} == dict.fromkeys(["N:a", "N:b", "N:c"], "N:a")
+
+
+def daily_history(links):
+    """What union-find gives for every day, as (node, cluster_id) -> [first day, last day or None]."""
+    days = sorted({x[5].date() for x in links})
+    found, day = {}, days[0]
+    while day <= days[-1]:
+        for pair in brute_force(nodes([x for x in links if x[5].date() <= day])).items():
+            found.setdefault(pair, [day, day])[1] = day
+        day += dt.timedelta(days=1)
+    return {pair: (first, None if last == days[-1] else last) for pair, (first, last) in found.items()}
+
+
+def test_history_equals_stitching_every_day(spark, scratch):
+    at = dt.datetime(2025, 3, 1, 5, tzinfo=dt.timezone.utc)
+    chain = [(500 + i, "C", f"{i:02d}", "C", f"{i + 1:02d}", at + dt.timedelta(days=(i * 7) % 5)) for i in range(25)]
+    links = [*random_links(60, 9), *chain, (900, "S", "1", "S", "1", at), (901, "S", "1", "S", "0", at + dt.timedelta(days=6))]
+    base = store(spark, f"{scratch}/a", links)
+    got = {(r.node, r.cluster_id): (r.from_day, r.to_day) for r in identity.identity_cluster_history(spark, base, f"{scratch}/s").collect()}
+    assert got == daily_history(links)
+    again = identity.identity_cluster_history(spark, base, f"{scratch}/s").count()
+    assert again == len(got)
+
+
+def test_history_ends_in_the_current_clusters(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        rows = identity.identity_cluster_history(spark, f"{data_root}/{folder}").collect()
+        current = {r.node: r.cluster_id for r in rows if r.to_day is None}
+        assert current == {r.node: r.cluster_id for r in identity.clusters(spark, f"{data_root}/{folder}").collect()}
+        assert len({(r.node, r.cluster_id) for r in rows}) == len(rows)

@@ -137,3 +137,15 @@ def test_landing_folder_without_subfolders(spark, scratch):
             f.write(f"v\n{value}\n")
     assert sorted(r.v for r in read_landing(spark, f"{scratch}/in", recursive=False).collect()) == ["a", "b"]
     assert sorted(r.v for r in read_landing(spark, f"{scratch}/in").collect()) == ["a", "b", "d"]
+
+
+def test_landing_files_may_order_their_columns_differently(spark, scratch):
+    import pathlib
+    folder = pathlib.Path(scratch, "in 50%")
+    (folder / "more").mkdir(parents=True)
+    (folder / "one 1%.csv").write_text("a,b\n1,2\n")
+    (folder / "two.csv").write_text("b,a\n20,10\n")
+    (folder / "more" / "three.csv").write_text('a,c\n"x\ny",3\n')
+    got = {(r.a, r.b, r.c) for r in read_landing(spark, str(folder)).collect()}
+    assert got == {("1", "2", None), ("10", "20", None), ("x\ny", None, "3")}
+    assert {(r.a, r.b) for r in read_landing(spark, str(folder), recursive=False).collect()} == {("1", "2"), ("10", "20")}
