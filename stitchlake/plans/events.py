@@ -85,15 +85,17 @@ def computed_attributes(spark: SparkSession, base_dir: str, as_of: str = DEFAULT
     """Per-customer event attributes over [as_of - days, as_of), stored keyed by crm_id."""
     ev = Tables(spark, base_dir).experience_events
     end = F.lit(as_of).cast("timestamp")
-    w = ev.filter((F.col("ts") >= end - F.make_interval(days=F.lit(days))) & (F.col("ts") < end)).distinct()
-    c = w.select(first_id("identities", "CRMID").alias("crm_id"), "event_id", "event_type", "ts", "commerce")
-    c = c.filter(F.col("crm_id").isNotNull())
+    w = ev.filter((F.col("ts") >= end - F.make_interval(days=F.lit(days))) & (F.col("ts") < end))
+    # exact copies count once: a key of the whole row is shuffled in place of its lists
+    row = F.xxhash64(F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
+    c = w.select(first_id("identities", "CRMID").alias("crm_id"), "event_id", "event_type", "ts", F.col("commerce.revenue").alias("revenue"), row.alias("_row"))
+    c = c.filter(F.col("crm_id").isNotNull()).distinct()
     purchase = F.col("event_type") == "commerce.purchases"
     out = c.groupBy("crm_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(purchase).alias("purchases"),
-        F.sum(F.when(purchase, F.col("commerce.revenue"))).alias("revenue_sum"),
-        F.max(F.when(purchase, F.col("commerce.revenue"))).alias("revenue_max"),
+        F.sum(F.when(purchase, F.col("revenue"))).alias("revenue_sum"),
+        F.max(F.when(purchase, F.col("revenue"))).alias("revenue_max"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.max_by("event_type", F.struct("ts", "event_id")).alias("last_event_type"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,26 +186,20 @@ def dataset_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dataset_statistics(spark: SparkSession, base_dir: str, table: str = "ingest_batches", skip: tuple = ("errors",)) -> DataFrame:
-    """Per top-level column: rows, nulls, distinct non-null values, min and max as text — one aggregate pass."""
+    """Per top-level column: rows, nulls, distinct non-null values, min and max as text.
+
+    Each column is counted per value on its own, so its pass reads that column alone and repeats are combined before the shuffle.
+    """
     df = Tables(spark, base_dir).__getattr__(table)
-    cols = [c for c in df.columns if c not in skip]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-            F.count_distinct(F.col(c)).alias(f"d{i}"),
-            F.min(c).cast("string").alias(f"lo{i}"),
-            F.max(c).cast("string").alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("nulls"), F.col(f"d{i}").alias("distinct"),
-                 F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-        for i, c in enumerate(cols)
-    ])
-    return wide.select(F.col("_rows").alias("rows"), F.inline(rows)).select(
-        "column", "rows", "nulls", F.col("distinct").cast("bigint"), "min", "max"
-    )
+
+    def statistics(name: str) -> DataFrame:
+        value = F.col("value")
+        values = df.select(F.col(name).alias("value")).groupBy("value").agg(F.count("*").alias("n"))
+        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                          F.count("value").alias("distinct"), F.min("value").cast("string").alias("min"), F.max("value").cast("string").alias("max")).select(
+            F.lit(name).alias("column"), "rows", "nulls", "distinct", "min", "max")
+
+    return reduce(DataFrame.unionByName, [statistics(c) for c in df.columns if c not in skip])
 
 
 PAGE_RESULTS_SQL = """
