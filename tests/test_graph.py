@@ -109,3 +109,16 @@ def test_components_seeded_with_an_earlier_clustering_give_the_same_result(spark
     seeded = graph.connected_components(spark, spark.createDataFrame(new, "src string, dst string"), str(tmp_path / "new"),
                                         initial=earlier)
     assert {r.node: r.cluster_id for r in seeded.collect()} == brute_force(new)
+
+
+def test_pairs_of_a_large_cluster_are_whole_and_spread_over_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    left = [("big", f"l{i}") for i in range(120)] + [("small", "l"), ("left only", "l"), (None, "l"), ("twice", "l"), ("twice", "l")]
+    right = [("big", f"r{i}") for i in range(90)] + [("small", "r"), ("small", "s"), ("right only", "r"), (None, "r"), ("twice", "r")]
+    pairs = graph.pairs_in_clusters(spark, spark.createDataFrame(left, "cluster_id string, a string"), spark.createDataFrame(right, "cluster_id string, b string"),
+                                    scratch, left_rows=30, right_rows=10)
+    got = pairs.select("cluster_id", "a", "b", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.cluster_id, r.a, r.b) for r in got) == sorted((c, a, b) for c, a in left for d, b in right if c and c == d)
+    tasks = [r.task for r in got if r.cluster_id == "big"]
+    assert max(tasks.count(t) for t in set(tasks)) < len(tasks) / 3
