@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +52,15 @@ def update_lookup(spark: SparkSession, store_dir: str, table_name: str, rows: Da
     number = int(_revisions(spark, store_dir)[-1].split("=r")[1].split("-")[0]) + 1 if _revisions(spark, store_dir) else 0
     revision = f"revision=r{number:08d}-{uuid.uuid4().hex[:8]}"
     if keep_rows:
-        write_keyed(rows, f"{store_dir}/{table_name}/{revision}", partition_by=["batch_id"])
         if batches is None:
-            rows = spark.read.schema(rows.schema).parquet(f"{store_dir}/{table_name}/{revision}")
+            # the lookup needs three columns of all rows: read from one table, not from the files of every batch
+            rows = rows.persist(StorageLevel.DISK_ONLY)
+        write_keyed(rows, f"{store_dir}/{table_name}/{revision}", partition_by=["batch_id"])
     write_keyed(held_identities(rows, table_name), f"{store_dir}/lookup/{revision}", key=["namespace", "id"], hot_keys=True)
     covered = (rows if batches is None else batches).select(F.lit(table_name).alias("table_name"), F.col("batch_id").cast("long").alias("batch_id")).distinct()
     covered.write.parquet(f"{store_dir}/batches/{revision}")
+    if keep_rows and batches is None:
+        rows.unpersist()
 
 
 def identity_lookup(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -82,9 +86,13 @@ def remove_identities(spark: SparkSession, store_dir: str, table_name: str, ids:
     key = match_value(F.col("namespace"), F.col("id")) if ignore_email_case else F.col("id")
     in_scope = (F.col("scope") == "*") | (F.col("scope") == F.col("dataset_id"))
     held = identity_lookup(spark, store_dir).filter(F.col("table_name") == table_name).withColumn("key", key).join(ids, ["namespace", "key"]).filter(in_scope)
-    # stored first, so that Spark knows how few they are and skips the files of all other batches
     named = write_and_read(spark, held.groupBy("revision", "batch_id").agg(F.sum("rows").alias("held")), f"{work}/batches")
-    rows = spark.read.parquet(f"{store_dir}/{table_name}").join(named.filter("held > 0"), ["revision", "batch_id"]).drop("revision", "held")
+    found = named.filter("held > 0").select("revision", "batch_id").collect()
+    if not found:
+        return spark.createDataFrame([], "batch_id int, rows_before long, rows_removed long")
+    # the folders of the named batches alone: listing those of all others takes longer than reading a few
+    base = f"{store_dir}/{table_name}"
+    rows = spark.read.option("basePath", base).parquet(*[f"{base}/revision={r.revision}/batch_id={r.batch_id}" for r in found]).drop("revision")
     # whether a row goes depends on its dataset and identities alone
     carriers = gov.record_identities(rows, ["dataset_id", "identities"], ignore_email_case).join(ids, ["namespace", "key"]).filter(in_scope)
     carriers = carriers.select("dataset_id", "identities", F.lit(True).alias("_gone")).distinct()

@@ -45,3 +45,13 @@ def test_scope_limits_a_removal_to_its_dataset(spark, scratch):
     ids = spark.createDataFrame([("N", "a", "d1")], "namespace string, key string, scope string")
     assert [tuple(r) for r in lookup.remove_identities(spark, scratch, "t", ids).collect()] == [(1, 2, 1)]
     assert state(spark, scratch) == ({(1, *a): 1, (2, *a): 1}, [2, 3])
+
+
+def test_a_removal_looks_into_the_folders_of_named_batches_only(spark, scratch):
+    a, b = ("N", "a"), ("N", "b")
+    lookup.update_lookup(spark, scratch, "t", made(spark, [(1, "d", 1, [a]), (2, "d", 1, [b]), (3, "d", 2, [b])]), keep_rows=True)
+    os.makedirs(f"{scratch}/t/elsewhere=1")
+    with open(f"{scratch}/t/elsewhere=1/part.parquet", "w") as f:
+        f.write("made up for this test: a file that can't be read as a table")
+    ids = spark.createDataFrame([("N", "a", "*")], "namespace string, key string, scope string")
+    assert [tuple(r) for r in lookup.remove_identities(spark, scratch, "t", ids).collect()] == [(1, 2, 1)]
